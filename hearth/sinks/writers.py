@@ -45,9 +45,10 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def message_id(*parts: Column) -> Column:
+def message_id(*parts: Column | str) -> Column:
     """Deterministic message id: the same subject and event always give the same id."""
-    return F.sha2(F.concat_ws("\u001f", *[p.cast("string") for p in parts]), 256)
+    cols = [F.col(p) if isinstance(p, str) else p for p in parts]
+    return F.sha2(F.concat_ws("\u001f", *[c.cast("string") for c in cols]), 256)
 
 
 def outbox_append(spark: SparkSession, messages: DataFrame, path: str) -> None:
