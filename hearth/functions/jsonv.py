@@ -7,7 +7,7 @@ these helpers, which check the JSON type first. A cast alone would accept
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
@@ -30,6 +30,24 @@ def parse(body: Column) -> Column:
     return F.when(closed, v)
 
 
+def with_parsed(df: DataFrame, body: str, out: str = "v") -> DataFrame:
+    """Add ``out``, the variant of ``body`` (see ``parse``), parsed once per row.
+
+    The raw parse is its own column first, so the checks that follow read it
+    instead of parsing the text again.
+    """
+    raw = f"_{out}_raw"
+    staged = df.withColumn(raw, F.try_parse_json(F.col(body)))
+    text = F.trim(F.col(body))
+    kind_ = F.schema_of_variant(F.col(raw))
+    closed = (
+        F.when(kind_.startswith("OBJECT"), text.startswith("{") & text.endswith("}"))
+        .when(kind_.startswith("ARRAY"), text.startswith("[") & text.endswith("]"))
+        .otherwise(F.lit(True))
+    )
+    return staged.withColumn(out, F.when(closed, F.col(raw))).drop(raw)
+
+
 def at(v: Column, path: str) -> Column:
     """The variant at a JSON path such as ``$.main.temp``; null when the path is absent."""
     return F.variant_get(v, path, "variant")

@@ -50,7 +50,7 @@ def usable(payloads: DataFrame, *sources: str) -> DataFrame:
     picked = payloads.filter(F.col("source").isin(*sources)) if sources else payloads
     out = intake(picked).filter("usable").drop("usable", "reason")
     if not set(sources) & set(NON_JSON_SOURCES):
-        out = out.withColumn("v", jsonv.parse(F.col("body")))
+        out = jsonv.with_parsed(out, "body")
     return out
 
 

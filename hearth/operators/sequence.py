@@ -98,3 +98,30 @@ def running_counters(
         )
         out = out.withColumn(c.name, total - last_reset)
     return out.select(*df.columns, *[c.name for c in counters])
+
+
+def next_time(
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    out: str = "next_time",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add the next row's ``time_col`` per ``keys`` in time order (null for the last row).
+
+    Same split as ``running_counters``: a bucket-local ``lead`` covers all but
+    each bucket's last row, and a small per-bucket summary gives that row the
+    first time of the key's next non-empty bucket. No key is sorted whole in
+    one task.
+    """
+    bucket = "_nt_bucket"
+    staged = df.withColumn(bucket, F.floor(F.unix_micros(F.col(time_col)) / (bucket_seconds * 1_000_000)))
+    local = Window.partitionBy(*keys, bucket).orderBy(time_col)
+    staged = staged.withColumn("_nt_local", F.lead(time_col).over(local))
+    summary = staged.groupBy(*keys, bucket).agg(F.min(time_col).alias("_nt_first"))
+    following = Window.partitionBy(*keys).orderBy(bucket)
+    summary = summary.withColumn("_nt_next_bucket", F.lead("_nt_first").over(following)).drop("_nt_first")
+    joined = staged.join(summary, on=[*keys, bucket], how="inner")
+    return joined.withColumn(out, F.coalesce(F.col("_nt_local"), F.col("_nt_next_bucket"))).drop(
+        bucket, "_nt_local", "_nt_next_bucket"
+    )
