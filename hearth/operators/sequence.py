@@ -125,3 +125,90 @@ def next_time(
     return joined.withColumn(out, F.coalesce(F.col("_nt_local"), F.col("_nt_next_bucket"))).drop(
         bucket, "_nt_local", "_nt_next_bucket"
     )
+
+
+@dataclass(frozen=True)
+class Cumulative:
+    """A per-key cumulative value: ``agg`` of ``value`` over the rows before (``preceding``)
+    or after (``following``) each row in walk order, optionally including the row.
+
+    ``agg`` is ``min``, ``max`` or ``nearest`` (the closest non-null value: the latest one
+    looking back, the earliest one looking ahead).
+    """
+
+    name: str
+    value: Column
+    agg: str = "nearest"
+    direction: str = "preceding"
+    include_current: bool = False
+
+
+def cumulative(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    time_col: str,
+    specs: list[Cumulative],
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add one column per spec, computed per ``keys`` in ``order`` (which starts with ``time_col``).
+
+    Split as in ``running_counters``: windows run per (key, time bucket), a
+    per-bucket summary carries values across buckets, and one join brings the
+    carried values back. A hot key spreads over its buckets.
+    """
+    bucket = "_cu_bucket"
+    staged = df.withColumn(bucket, F.floor(F.unix_micros(F.col(time_col)) / (bucket_seconds * 1_000_000)))
+    order_struct = F.struct(*[F.col(c) for c in order])
+    local = Window.partitionBy(*keys, bucket).orderBy(*order)
+    summary_aggs = []
+    for s in specs:
+        v = f"_cu_v_{s.name}"
+        staged = staged.withColumn(v, s.value)
+        if s.direction == "preceding":
+            frame = local.rowsBetween(Window.unboundedPreceding, 0 if s.include_current else -1)
+        else:
+            frame = local.rowsBetween(0 if s.include_current else 1, Window.unboundedFollowing)
+        if s.agg == "min":
+            loc, summ = F.min(v).over(frame), F.min(v)
+        elif s.agg == "max":
+            loc, summ = F.max(v).over(frame), F.max(v)
+        elif s.direction == "preceding":
+            loc = F.last(v, ignorenulls=True).over(frame)
+            summ = F.max_by(F.col(v), F.when(F.col(v).isNotNull(), order_struct))
+        else:
+            loc = F.first(v, ignorenulls=True).over(frame)
+            summ = F.min_by(F.col(v), F.when(F.col(v).isNotNull(), order_struct))
+        staged = staged.withColumn(f"_cu_l_{s.name}", loc)
+        summary_aggs.append(summ.alias(f"_cu_s_{s.name}"))
+    summary = staged.groupBy(*keys, bucket).agg(*summary_aggs)
+    across = Window.partitionBy(*keys).orderBy(bucket)
+    carried = []
+    for s in specs:
+        src = f"_cu_s_{s.name}"
+        frame = (
+            across.rowsBetween(Window.unboundedPreceding, -1)
+            if s.direction == "preceding"
+            else across.rowsBetween(1, Window.unboundedFollowing)
+        )
+        if s.agg == "min":
+            c = F.min(src).over(frame)
+        elif s.agg == "max":
+            c = F.max(src).over(frame)
+        elif s.direction == "preceding":
+            c = F.last(src, ignorenulls=True).over(frame)
+        else:
+            c = F.first(src, ignorenulls=True).over(frame)
+        carried.append(c.alias(f"_cu_c_{s.name}"))
+    summary = summary.select(*keys, bucket, *carried)
+    out = staged.join(summary, on=[*keys, bucket], how="inner")
+    for s in specs:
+        loc, car = F.col(f"_cu_l_{s.name}"), F.col(f"_cu_c_{s.name}")
+        if s.agg == "min":
+            val = F.least(loc, car)
+        elif s.agg == "max":
+            val = F.greatest(loc, car)
+        else:
+            val = F.coalesce(loc, car)
+        out = out.withColumn(s.name, val)
+    return out.select(*df.columns, *[s.name for s in specs])
