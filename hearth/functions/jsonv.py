@@ -19,33 +19,42 @@ def parse(body: Column) -> Column:
     The variant parser stops after the first complete value, so text after
     an object or array is caught by checking the closing delimiter.
     """
+    return parsed(body)
+
+
+def parsed(body: Column, objects_only: bool = False) -> Column:
+    """Variant of a text holding exactly one JSON document (an object, if ``objects_only``).
+
+    The parse is bound once (``let``), so checks on it never parse the text again.
+    """
     text = F.trim(body)
-    v = F.try_parse_json(body)
-    kind = F.schema_of_variant(v)
-    closed = (
-        F.when(kind.startswith("OBJECT"), text.startswith("{") & text.endswith("}"))
-        .when(kind.startswith("ARRAY"), text.startswith("[") & text.endswith("]"))
-        .otherwise(F.lit(True))
-    )
-    return F.when(closed, v)
+
+    def check(raw: Column) -> Column:
+        kind_ = F.schema_of_variant(raw)
+        closed = (
+            F.when(kind_.startswith("OBJECT"), text.startswith("{") & text.endswith("}"))
+            .when(kind_.startswith("ARRAY"), F.lit(not objects_only) & text.startswith("[") & text.endswith("]"))
+            .otherwise(F.lit(not objects_only))
+        )
+        return F.when(closed, raw)
+
+    return let(F.try_parse_json(body), check)
 
 
 def with_parsed(df: DataFrame, body: str, out: str = "v") -> DataFrame:
-    """Add ``out``, the variant of ``body`` (see ``parse``), parsed once per row.
+    """Add ``out``, the variant of column ``body`` (see ``parsed``)."""
+    return df.withColumn(out, parsed(F.col(body)))
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a function of one Column).
 
-    The raw parse is its own column first, so the checks that follow read it
-    instead of parsing the text again.
+    Catalyst copies a column's whole expression into every filter it pushes
+    below the projection that made it; binding through a one-element
+    ``transform`` keeps an expensive value (a parsed document) computed once
+    per copy instead of once per reference.
     """
-    raw = f"_{out}_raw"
-    staged = df.withColumn(raw, F.try_parse_json(F.col(body)))
-    text = F.trim(F.col(body))
-    kind_ = F.schema_of_variant(F.col(raw))
-    closed = (
-        F.when(kind_.startswith("OBJECT"), text.startswith("{") & text.endswith("}"))
-        .when(kind_.startswith("ARRAY"), text.startswith("[") & text.endswith("]"))
-        .otherwise(F.lit(True))
-    )
-    return staged.withColumn(out, F.when(closed, F.col(raw))).drop(raw)
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def at(v: Column, path: str) -> Column:

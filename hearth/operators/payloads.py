@@ -95,65 +95,99 @@ STOCK_QUOTE_SCHEMA = obj(pc=NUMBER, o=NUMBER, l=NUMBER, dp=NUMBER)
 SCHEMAS = {"weather_current": WEATHER_SCHEMA, "air_quality": AIR_QUALITY_SCHEMA, "stock_quote": STOCK_QUOTE_SCHEMA}
 
 
-def _type_ok(node: Node, v: Column, path: str) -> Column:
-    t = jsonv.kind(v, path)
-    if node.kind == "object":
-        return t.startswith("OBJECT")
-    if node.kind == "array":
-        return t.startswith("ARRAY")
-    if node.kind == "string":
-        return t == "STRING"
-    if node.kind == "number":
-        return jsonv.is_number(t)
-    return jsonv.is_integer_at(v, path)
-
-
-def _checks(node: Node, v: Column, path: str, shown: str, reached: Column) -> list[Column]:
-    """Violation structs (or nulls) for ``node`` at ``path`` and everything below it."""
-    t = jsonv.kind(v, path)
-    ok = _type_ok(node, v, path)
-    out = [
-        F.when(reached & t.isNull(), F.struct(F.lit(shown).alias("path"), F.lit("missing").alias("rule")))
-        .when(reached & (t == "VOID"), F.struct(F.lit(shown).alias("path"), F.lit("null").alias("rule")))
-        .when(reached & ~ok, F.struct(F.lit(shown).alias("path"), F.lit("wrong_type").alias("rule")))
-    ]
-    below = reached & ok
-    for name, child in node.children.items():
-        out += _checks(child, v, f"{path}.{name}", f"{shown}.{name}" if shown else name, below)
-    if node.first is not None:
-        out += _checks(node.first, v, f"{path}[0]", f"{shown}[0]", below)
+def _nodes(schema: Node) -> list[tuple[str, str, Node, int]]:
+    """Flatten a schema to (json path, shown path, node, parent index) in check order.
+
+    Index 0 is the document root; a node is checked only when its parent has
+    the right type.
+    """
+    out: list[tuple[str, str, Node, int]] = [("$", "$", schema, -1)]
+
+    def visit(node: Node, path: str, shown: str, me: int) -> None:
+        for name, child in node.children.items():
+            out.append((f"{path}.{name}", f"{shown}.{name}" if shown else name, child, me))
+            visit(child, f"{path}.{name}", f"{shown}.{name}" if shown else name, len(out) - 1)
+        if node.first is not None:
+            out.append((f"{path}[0]", f"{shown}[0]", node.first, me))
+            visit(node.first, f"{path}[0]", f"{shown}[0]", len(out) - 1)
+
+    visit(schema, "$", "", 0)
     return out
 
 
 def violations(v: Column, schema: Node) -> Column:
-    """``array<struct<path, rule>>`` of every schema violation of the JSON in ``v``."""
-    root = [
-        F.when(~F.coalesce(jsonv.kind(v).startswith("OBJECT"), F.lit(False)),
-               F.struct(F.lit("$").alias("path"), F.lit("wrong_type").alias("rule")))
-    ]
-    body = []
-    for name, child in schema.children.items():
-        body += _checks(child, v, f"$.{name}", name, jsonv.kind(v).startswith("OBJECT"))
-    return F.filter(F.array(*root, *body), lambda x: x.isNotNull())
-
+    """``array<struct<path, rule>>`` of every violation of ``schema`` by the JSON in ``v``.
 
-def with_violations(df: DataFrame, v: str = "v") -> DataFrame:
-    """Add ``violations`` for rows whose source has a declared schema (empty for others)."""
-    expr = F.array().cast("array<struct<path:string,rule:string>>")
-    for source, schema in SCHEMAS.items():
-        expr = F.when(F.col("source") == source, violations(F.col(v), schema)).otherwise(expr)
-    return df.withColumn("violations", expr)
+    Each node's type is read once into a struct that the checks share, and
+    the document is bound once (``jsonv.let``), so a filter on the result
+    never re-reads the document per check.
+    """
+    nodes = _nodes(schema)
+
+    def rule(shown: str, name: str) -> Column:
+        return F.struct(F.lit(shown).alias("path"), F.lit(name).alias("rule"))
+
+    def checks(t: Column) -> Column:
+        def ok(i: int, node: Node) -> Column:
+            kind_ = t[f"t{i}"]
+            if node.kind == "object":
+                return kind_.startswith("OBJECT")
+            if node.kind == "array":
+                return kind_.startswith("ARRAY")
+            if node.kind == "string":
+                return kind_ == "STRING"
+            if node.kind == "number":
+                return jsonv.is_number(kind_)
+            d = t[f"n{i}"]
+            return jsonv.is_number(kind_) & (d == F.floor(d))
+
+        reached: list[Column] = []
+        out = []
+        for i, (_, shown, node, parent) in enumerate(nodes):
+            kind_ = t[f"t{i}"]
+            here = F.coalesce(ok(i, node), F.lit(False))
+            if parent < 0:
+                reached.append(here)
+                out.append(F.when(~here, rule("$", "wrong_type")))
+                continue
+            arrived = reached[parent]
+            reached.append(arrived & here)
+            out.append(
+                F.when(arrived & kind_.isNull(), rule(shown, "missing"))
+                .when(arrived & (kind_ == "VOID"), rule(shown, "null"))
+                .when(arrived & ~here, rule(shown, "wrong_type"))
+            )
+        return F.filter(F.array(*out), lambda x: x.isNotNull())
+
+    def typed(x: Column) -> Column:
+        fields = [jsonv.kind(x, path).alias(f"t{i}") for i, (path, _, _, _) in enumerate(nodes)]
+        fields += [F.try_variant_get(x, path, "double").alias(f"n{i}")
+                   for i, (path, _, node, _) in enumerate(nodes) if node.kind == "integer"]
+        return jsonv.let(F.struct(*fields), checks)
+
+    return jsonv.let(v, typed)
+
+
+def with_violations(df: DataFrame, schema: Node, v: str = "v", out: str = "violations") -> DataFrame:
+    """Add ``out``, the schema violations of the JSON in column ``v``."""
+    return df.withColumn(out, violations(F.col(v), schema))
 
 
 def schema_violations(payloads: DataFrame) -> DataFrame:
     """One row per (payload_id, path) that breaks the source's schema."""
-    checked = with_violations(usable(payloads, *SCHEMAS))
-    return checked.select("payload_id", "source", F.inline("violations"))
+    parts = [
+        with_violations(usable(payloads, source), schema).select("payload_id", "source", F.inline("violations"))
+        for source, schema in SCHEMAS.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def passing(payloads: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
     """Usable landings of ``source`` split into (passing the schema, rejected with a reason)."""
-    checked = with_violations(usable(payloads, source))
+    checked = with_violations(usable(payloads, source), SCHEMAS[source])
     good = checked.filter(F.size("violations") == 0).drop("violations")
     bad = checked.filter(F.size("violations") > 0).select(
         "payload_id", "source", "target", "fetched_at", "body",
