@@ -319,3 +319,40 @@ def outbox_settlement(deliveries: DataFrame) -> DataFrame:
         "attempts", "delivered", "first_delivered_at",
         F.col("_last.effective").alias("last_status"),
     )
+
+
+def align_results(groups: DataFrame) -> DataFrame:
+    """Match each group's model results to its alerts by manifest path.
+
+    ``groups`` holds ``alert_ids`` and ``manifest_paths`` (alert-number order)
+    and ``results`` (array of structs with ``manifest_path``). The last result
+    for a path wins. More results than paths fails the whole group. A single
+    result for several paths is copied to the uncovered ones. Any other path
+    without a result fails the group from that position on; alerts before
+    the first miss keep their results.
+    """
+    results = F.coalesce(F.col("results"), F.array())
+    n_paths, n_results = F.size("manifest_paths"), F.size(results)
+    fallback = F.when((n_results < n_paths) & (n_results == 1), F.get(results, 0))
+    pairs = F.arrays_zip(F.col("alert_ids").alias("alert_id"), F.col("manifest_paths").alias("manifest_path"))
+    staged = groups.select("*", F.posexplode(pairs).alias("position", "pair"))
+    direct = F.try_element_at(F.filter(results, lambda r: r["manifest_path"] == F.col("pair.manifest_path")), F.lit(-1))
+    staged = staged.withColumn("_direct", direct).withColumn("_matched", F.coalesce(F.col("_direct"), fallback))
+    keys = [c for c in groups.columns if c not in ("results",)]
+    first_miss = F.min(F.when(F.col("_matched").isNull(), F.col("position"))).over(Window.partitionBy("request_id"))
+    staged = staged.withColumn("_first_miss", first_miss)
+    overshoot = n_results > n_paths
+    status = (
+        F.when(overshoot, F.lit("failed_overshoot"))
+        .when(F.col("_direct").isNotNull(), F.lit("matched"))
+        .when(F.col("_matched").isNotNull() & (F.col("_first_miss").isNull() | (F.col("position") < F.col("_first_miss"))), F.lit("fallback"))
+        .when(F.col("_matched").isNotNull(), F.lit("after_failure"))
+        .otherwise(F.lit("unmatched"))
+    )
+    saved = ~overshoot & F.col("_matched").isNotNull() & (F.col("_first_miss").isNull() | (F.col("position") < F.col("_first_miss")))
+    return staged.select(
+        *[c for c in keys if c not in ("alert_ids", "manifest_paths")],
+        F.col("pair.alert_id").alias("alert_id"), F.col("pair.manifest_path").alias("manifest_path"), "position",
+        status.alias("status"), saved.alias("saved"),
+        F.when(saved, F.col("_matched")).alias("result"),
+    )

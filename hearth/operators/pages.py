@@ -439,3 +439,56 @@ def reminders_due(applied: DataFrame, targets: DataFrame, state: DataFrame, as_o
         decision.isin("first_reminder", "reminder_interval_elapsed").alias("due"),
         F.coalesce("reminder_count", F.lit(0)).cast("int").alias("reminder_count"),
     )
+
+
+# ------------------------------------------------------------------ backlog work
+
+
+def review_requests(claimed: DataFrame, content: DataFrame, hits: DataFrame, targets: DataFrame) -> DataFrame:
+    """Nested review request per claimed item: the page content, its rules and context."""
+    rules = targets.select("page_key", "url", "desired_state_description", "undesired_state_description")
+    pairs = F.array_sort(F.flatten(F.transform(
+        "selector_hits", lambda s: F.transform(s["texts"], lambda t: F.struct(s["selector"].alias("selector"), t.alias("text")))
+    )))
+    req = (
+        claimed.select("request_id", "page_key")
+        .join(content.select(F.col("fetch_id").alias("request_id"), "final_url", "excerpt", "button_texts", "selector_hits"), "request_id")
+        .join(hits.select(F.col("fetch_id").alias("request_id"), "hits"), "request_id", "left")
+        .join(rules, "page_key", "left")
+    )
+    payload = F.struct(
+        "page_key", "url", "final_url", F.col("excerpt").alias("page_text_excerpt"), pairs.alias("selector_hits"),
+        F.col("hits").alias("pattern_hits"), "button_texts", "desired_state_description", "undesired_state_description",
+    )
+    return req.select("request_id", "page_key", F.to_json(payload).alias("payload"))
+
+
+def settle_backlog(attempts: DataFrame, policy: str = "backoff", max_attempts: int = DEFAULT_MAX_ATTEMPTS, retry_minutes: int = 15) -> DataFrame:
+    """Fold attempts on claimed requests, in time order, into each request's backlog row.
+
+    ``attempts`` holds request_id, page_key, attempted_at, ok and error. Every
+    attempt counts. Success completes the request; a failure appends its error
+    and, under the ``live`` policy, marks it ``failed`` and available at once;
+    under ``backoff`` it waits ``retry_minutes`` while attempts remain, then fails.
+    """
+    order = F.struct("attempted_at", "error", "ok")
+    agg = attempts.groupBy("request_id", "page_key").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max_by(F.struct("ok", "attempted_at"), order).alias("_last"),
+        F.sort_array(F.collect_list(F.when(~F.col("ok"), F.struct("attempted_at", F.coalesce("error", F.lit("failed")).alias("error"))))).alias("_errors"),
+    )
+    ok = F.col("_last.ok")
+    last_at = F.col("_last.attempted_at")
+    if policy == "live":
+        status = F.when(ok, F.lit("completed")).otherwise(F.lit("failed"))
+        available = F.when(~ok, last_at)
+    else:
+        exhausted = F.col("attempts") >= max_attempts
+        status = F.when(ok, F.lit("completed")).when(exhausted, F.lit("failed")).otherwise(F.lit("pending"))
+        available = F.when(~ok & ~exhausted, last_at + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(retry_minutes)))
+    return agg.select(
+        "request_id", "page_key", F.col("attempts").cast("int").alias("attempts"), status.alias("status"),
+        F.transform("_errors", lambda e: e["error"]).alias("errors"),
+        available.alias("available_at"),
+        F.when(ok, last_at).alias("completed_at"),
+    )

@@ -68,7 +68,7 @@ def latest_per_target(df: DataFrame) -> DataFrame:
 class Node:
     """One schema node: a JSON type and, for objects, required children.
 
-    ``kind`` is ``object``, ``array``, ``string``, ``number`` or ``integer``.
+    ``kind`` is ``object``, ``array``, ``string``, ``number``, ``integer`` or ``boolean``.
     An ``array`` node may name ``first``, the schema its first item must meet.
     """
 
@@ -138,6 +138,8 @@ def violations(v: Column, schema: Node) -> Column:
                 return kind_ == "STRING"
             if node.kind == "number":
                 return jsonv.is_number(kind_)
+            if node.kind == "boolean":
+                return kind_ == "BOOLEAN"
             d = t[f"n{i}"]
             return jsonv.is_number(kind_) & (d == F.floor(d))
 
