@@ -117,3 +117,76 @@ def outbox_delivery(spark: SparkSession, base: str) -> DataFrame:
     """Settle every outbox message from its delivery attempts."""
     run = Run(spark, "alert_outbox_delivery")
     return run.publish(advisory.outbox_settlement(_deliveries(spark, base)), "outbox_state")
+
+
+# Reference SQL (DuckDB): per message, attempts, delivery and the effective last status.
+OUTBOX_SETTLEMENT_SQL = r"""
+WITH d AS (
+  SELECT *, CASE WHEN http_status IS NULL THEN NULL
+                 WHEN http_status = 200 AND response_body = 'ok' THEN 200
+                 WHEN http_status = 200 THEN 400 ELSE http_status END AS eff
+  FROM deliveries
+),
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY attempted_at DESC, delivery_id DESC) AS rn FROM d) WHERE rn = 1
+),
+agg AS (
+  SELECT message_id, count(http_status) AS attempts, coalesce(bool_or(eff = 200), false) AS delivered,
+    min(attempted_at) FILTER (WHERE eff = 200) AS first_delivered_at
+  FROM d GROUP BY message_id
+)
+SELECT a.message_id, l.subject_kind, l.subject_key, l.message_type, a.attempts, a.delivered, a.first_delivered_at, l.eff::INTEGER AS last_status
+FROM agg a JOIN last l USING (message_id)
+"""
+
+# Reference SQL (DuckDB): not-fixed alerts in each repository's latest complete sync.
+UNFIXED_COUNTS_SQL = r"""
+WITH latest AS (
+  SELECT repo, sync_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY repo ORDER BY started_at DESC, sync_id DESC) AS rn FROM advisory_syncs WHERE complete
+  ) WHERE rn = 1
+),
+counts AS (
+  SELECT l.repo, l.sync_id, count(DISTINCT a.number) FILTER (WHERE a.number IS NOT NULL AND a.state IS DISTINCT FROM 'fixed') AS unfixed
+  FROM latest l LEFT JOIN advisory_alerts a ON a.sync_id = l.sync_id GROUP BY l.repo, l.sync_id
+)
+SELECT repo, sync_id, unfixed, unfixed > 0 AS alert FROM counts
+"""
+
+# Reference SQL (DuckDB): flat alert records with ids and review group keys.
+ALERT_NORMALIZE_SQL = r"""
+WITH a AS (SELECT DISTINCT ON (sync_id, repo, number) * FROM advisory_alerts),
+f AS (
+  SELECT sync_id, repo || '#' || number::VARCHAR AS alert_id, repo, number AS alert_number,
+    CASE WHEN state IS NULL OR state = '' THEN 'open' ELSE state END AS source_state,
+    struct_extract(struct_extract(security_vulnerability, 'package'), 'name') AS package_name,
+    struct_extract(struct_extract(security_vulnerability, 'package'), 'ecosystem') AS ecosystem,
+    CASE WHEN manifest IS NULL OR manifest = '' THEN struct_extract(dependency, 'manifest_path') ELSE manifest END AS manifest_path,
+    struct_extract(dependency, 'scope') AS scope,
+    struct_extract(dependency, 'relationship') AS relationship,
+    struct_extract(security_advisory, 'severity') AS severity,
+    struct_extract(security_advisory, 'summary') AS summary,
+    struct_extract(security_advisory, 'cve_id') AS cve_id,
+    struct_extract(security_advisory, 'ghsa_id') AS ghsa_id,
+    struct_extract(security_vulnerability, 'vulnerable_version_range') AS vulnerable_version_range,
+    struct_extract(struct_extract(security_vulnerability, 'first_patched_version'), 'identifier') AS first_patched_version
+  FROM a
+)
+SELECT *, coalesce(repo, '') || '::' || coalesce(ecosystem, '') || '::' || coalesce(package_name, '') || '::' || coalesce(manifest_path, '') AS review_group_key
+FROM f
+"""
+
+# Reference SQL (DuckDB): newest review of each tracked alert with defaults.
+LATEST_ASSESSMENT_SQL = r"""
+WITH tracked AS (
+  SELECT DISTINCT a.repo || '#' || a.number::VARCHAR AS alert_id
+  FROM advisory_alerts a JOIN advisory_syncs s ON a.sync_id = s.sync_id WHERE s.http_status IS NOT NULL
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY reviewed_at DESC, review_id DESC) AS rn FROM advisory_reviews)
+SELECT alert_id, review_id, reviewed_at, recommendation,
+  coalesce(CASE WHEN json_valid(assessment) THEN json_extract_string(assessment, '$.severity') END, priority) AS severity,
+  coalesce(breaking_change_risk, 'low') AS breaking_change_risk,
+  coalesce(risk_summary, '') AS risk_summary,
+  suggested_version
+FROM r JOIN tracked USING (alert_id) WHERE rn = 1
+"""

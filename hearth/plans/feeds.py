@@ -157,3 +157,77 @@ def tailnet_device_status(spark: SparkSession, base: str) -> DataFrame:
                  {"seconds_since_seen": "long", "heartbeat": "int", "latency_ms": "double"})
     run.notify(rows.filter("offline_alert"), "device", "device_name", "device_offline", ["payload_id", "device_name"])
     return rows
+
+
+# Reference SQL (DuckDB): each landing usable or with its first failure reason.
+PAYLOAD_INTAKE_SQL = r"""
+SELECT payload_id, source, target, fetched_at, reason IS NULL AS usable, reason FROM (
+  SELECT *, CASE
+    WHEN payload_id <> min(payload_id) OVER (PARTITION BY source, target, fetched_at, body) THEN 'duplicate_landing'
+    WHEN http_status IS NULL THEN 'transport_error'
+    WHEN http_status <> 200 THEN 'http_error'
+    WHEN body IS NULL OR regexp_replace(body, '^\s+|\s+$', '', 'g') = '' THEN 'empty_body'
+    WHEN source NOT IN ('rss', 'yield_csv') AND NOT json_valid(body) THEN 'invalid_json'
+  END AS reason
+  FROM api_payloads
+)
+"""
+
+_USABLE_SQL = r"""
+usable AS (
+  SELECT * FROM (
+    SELECT *, payload_id = min(payload_id) OVER (PARTITION BY source, target, fetched_at, body) AS first_copy FROM api_payloads
+  ) WHERE first_copy AND http_status = 200 AND regexp_replace(coalesce(body, ''), '^\s+|\s+$', '', 'g') <> '' AND json_valid(body)
+)"""
+
+# Reference SQL (DuckDB): current weather from schema-valid payloads.
+WEATHER_CURRENT_SQL = r"""
+WITH""" + _USABLE_SQL + r""",
+w AS (SELECT * FROM usable WHERE source = 'weather_current' AND json_type(body) = 'OBJECT'),
+ok AS (
+  SELECT * FROM w WHERE
+    json_type(body, '$.weather') = 'ARRAY' AND json_type(body, '$.weather[0]') = 'OBJECT'
+    AND json_type(body, '$.weather[0].main') = 'VARCHAR' AND json_type(body, '$.weather[0].description') = 'VARCHAR'
+    AND json_type(body, '$.main') = 'OBJECT'
+    AND json_type(body, '$.main.temp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND json_type(body, '$.main.feels_like') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND json_type(body, '$.main.temp_min') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND json_type(body, '$.main.temp_max') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND json_type(body, '$.main.pressure') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND json_type(body, '$.main.humidity') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND json_type(body, '$.wind') = 'OBJECT'
+    AND json_type(body, '$.wind.speed') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND (json_type(body, '$.dt') IN ('BIGINT', 'UBIGINT')
+         OR (json_type(body, '$.dt') = 'DOUBLE' AND json_extract(body, '$.dt')::DOUBLE = floor(json_extract(body, '$.dt')::DOUBLE)))
+)
+SELECT payload_id, target AS city, fetched_at,
+  json_extract_string(body, '$.weather[0].main') AS weather,
+  json_extract_string(body, '$.weather[0].description') AS description,
+  json_extract(body, '$.main.temp')::DOUBLE AS temp,
+  json_extract(body, '$.main.feels_like')::DOUBLE AS feels_like,
+  json_extract(body, '$.main.temp_min')::DOUBLE AS low,
+  json_extract(body, '$.main.temp_max')::DOUBLE AS high,
+  json_extract(body, '$.main.pressure')::DOUBLE AS barometric_pressure,
+  json_extract(body, '$.main.humidity')::DOUBLE AS humidity,
+  json_extract(body, '$.wind.speed')::DOUBLE AS wind,
+  json_extract(body, '$.dt')::DOUBLE::BIGINT AS time_stamp
+FROM ok
+"""
+
+# Reference SQL (DuckDB): normalised stock quotes from schema-valid payloads.
+STOCK_QUOTE_SQL = r"""
+WITH""" + _USABLE_SQL + r""",
+ok AS (
+  SELECT * FROM usable WHERE source = 'stock_quote' AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.pc') IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND json_type(body, '$.o') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND json_type(body, '$.l') IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND json_type(body, '$.dp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+)
+SELECT payload_id, target AS symbol, fetched_at,
+  json_extract(body, '$.pc')::DOUBLE AS previous_close,
+  json_extract(body, '$.o')::DOUBLE AS open,
+  json_extract(body, '$.l')::DOUBLE AS last_price,
+  json_extract(body, '$.dp')::DOUBLE AS change,
+  CASE WHEN json_type(body, '$.c') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(body, '$.c')::DOUBLE END AS current_price,
+  CASE WHEN json_type(body, '$.t') IN ('BIGINT', 'UBIGINT') THEN json_extract(body, '$.t')::BIGINT END AS quote_time
+FROM ok
+"""

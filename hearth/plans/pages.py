@@ -183,3 +183,36 @@ def page_reminders_due(spark: SparkSession, base: str) -> DataFrame:
     rows = due.filter("due")
     run.notify(rows.select("*", page_reminder_message(rows).alias("text")), "page", "page_key", "desired_reminder", ["page_key", "reminder_count"])
     return due
+
+
+_VERDICT_CHECKS_SQL = r"""
+r AS (SELECT DISTINCT * FROM page_reviews),
+v AS (SELECT review_id, count(*) AS n FROM r GROUP BY review_id),
+k AS (SELECT DISTINCT fetch_id, page_key FROM page_fetches),
+c AS (
+  SELECT r.*, list_filter([
+      CASE WHEN result_page_status IS NULL OR lower(trim(result_page_status)) NOT IN ('desired', 'undesired', 'unknown') THEN 'status_not_allowed' END,
+      CASE WHEN confidence IS NULL OR confidence NOT IN ('high', 'medium', 'low') THEN 'confidence_not_allowed' END,
+      CASE WHEN recommended_action IS NULL OR recommended_action NOT IN ('alert', 'monitor', 'no_action') THEN 'action_not_allowed' END,
+      CASE WHEN desired_state_found IS NULL THEN 'null_verdict' END,
+      CASE WHEN v.n > 1 THEN 'duplicate_review_id' END,
+      CASE WHEN k.fetch_id IS NULL THEN 'unknown_fetch' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM r JOIN v USING (review_id) LEFT JOIN k ON k.fetch_id = r.fetch_id AND k.page_key = r.page_key
+)"""
+
+# Reference SQL (DuckDB): verdict rows with the rules they break.
+REVIEW_CHECKS_SQL = r"""
+WITH""" + _VERDICT_CHECKS_SQL + r"""
+SELECT review_id, page_key, fetch_id, len(reasons) = 0 AS valid, reasons FROM c
+"""
+
+# Reference SQL (DuckDB): alert flag, event type and page status per usable verdict.
+REVIEW_DECISIONS_SQL = r"""
+WITH""" + _VERDICT_CHECKS_SQL + r"""
+SELECT review_id, page_key, fetch_id,
+  coalesce(desired_state_found, false) OR coalesce(recommended_action = 'alert', false) AS alert,
+  coalesce(result_event_type, 'alert') AS event_type,
+  CASE WHEN lower(trim(result_page_status)) IN ('desired', 'undesired', 'unknown') THEN lower(trim(result_page_status)) END AS page_status
+FROM c WHERE NOT list_contains(reasons, 'duplicate_review_id')
+"""

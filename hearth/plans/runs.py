@@ -32,3 +32,44 @@ def research_run_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def reminder_run_summary(spark: SparkSession, base: str) -> DataFrame:
     return runs.reminder_summary(runs.rollup(_events(spark, base)))
+
+
+_ROLLUP_RESULTS_SQL = r"""
+e AS (SELECT DISTINCT ON (event_id) * FROM run_stages),
+r AS (
+  SELECT run_id, target_key, pipeline, event_at, result FROM (
+    SELECT *, metadata['result'] AS result,
+      row_number() OVER (PARTITION BY run_id, target_key ORDER BY (metadata['result'] IS NOT NULL) DESC, event_at DESC, event_id DESC) AS rn
+    FROM e
+  ) WHERE rn = 1
+),
+t AS (
+  SELECT e.run_id, e.target_key, any_value(e.pipeline) AS pipeline, min(e.event_at) AS started_at, max(e.event_at) AS ended_at,
+    coalesce(any_value(r.result), 'incomplete') AS result
+  FROM e LEFT JOIN r USING (run_id, target_key) GROUP BY e.run_id, e.target_key
+)"""
+
+# Reference SQL (DuckDB): crawl-intake run summaries.
+INGESTION_SUMMARY_SQL = r"""
+WITH""" + _ROLLUP_RESULTS_SQL + r""",
+s AS (
+  SELECT run_id, count(*) AS targets, count(*) FILTER (WHERE result = 'skipped_disabled') AS skipped,
+    count(*) FILTER (WHERE result IN ('queued', 'unchanged')) AS succeeded, min(started_at) AS started_at, max(ended_at) AS ended_at
+  FROM t WHERE pipeline = 'page_ingest' GROUP BY run_id
+)
+SELECT run_id, targets, targets - skipped AS enabled, succeeded, targets - skipped - succeeded AS failed, skipped,
+  CASE WHEN targets - skipped - succeeded > 0 THEN 'completed_with_errors' ELSE 'completed' END AS status, started_at, ended_at
+FROM s
+"""
+
+# Reference SQL (DuckDB): reminder run summaries.
+REMINDER_SUMMARY_SQL = r"""
+WITH""" + _ROLLUP_RESULTS_SQL + r"""
+SELECT run_id,
+  count(*) FILTER (WHERE result <> 'no_rule') AS processed,
+  count(*) FILTER (WHERE result = 'sent') AS sent,
+  count(*) FILTER (WHERE result IN ('skipped', 'not_due', 'no_rule')) AS skipped,
+  count(*) FILTER (WHERE result IN ('failed', 'incomplete')) AS failed,
+  CASE WHEN count(*) FILTER (WHERE result IN ('failed', 'incomplete')) > 0 THEN 'completed_with_errors' ELSE 'completed' END AS status
+FROM t WHERE pipeline = 'page_reminder' GROUP BY run_id
+"""

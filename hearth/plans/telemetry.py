@@ -77,3 +77,75 @@ def heartbeat_gap_alerts(spark: SparkSession, base: str) -> DataFrame:
     gaps = run.publish(telemetry.heartbeat_gaps(_messages(spark, base), as_of_ts()))
     run.notify(gaps, "device", "device_id", "heartbeat_gap", ["device_id", "silent_from"])
     return gaps
+
+
+# Reference SQL (DuckDB): PMS5003 frames, big-endian words at bytes 4, 6 and 8.
+PMS5003_DECODE_SQL = r"""
+SELECT DISTINCT ON (device_id, seq) device_id, ts, seq,
+  ('0x' || substr(hex(frame), 9, 4))::INTEGER AS pm1,
+  ('0x' || substr(hex(frame), 13, 4))::INTEGER AS pm2_5,
+  ('0x' || substr(hex(frame), 17, 4))::INTEGER AS pm10
+FROM sensor_frames
+WHERE model = 'pms5003' AND octet_length(frame) = 32 AND substr(hex(frame), 1, 4) = '424D'
+"""
+
+# Reference SQL (DuckDB): SDS011 frames, little-endian words at bytes 2 and 4 in tenths.
+SDS011_DECODE_SQL = r"""
+SELECT DISTINCT ON (device_id, seq) device_id, ts, seq,
+  round(('0x' || substr(hex(frame), 7, 2) || substr(hex(frame), 5, 2))::INTEGER * 0.1, 4) AS pm2_5,
+  round(('0x' || substr(hex(frame), 11, 2) || substr(hex(frame), 9, 2))::INTEGER * 0.1, 4) AS pm10
+FROM sensor_frames
+WHERE model = 'sds011' AND octet_length(frame) = 10
+"""
+
+# Reference SQL (DuckDB): particulate readings over either limit.
+AIR_THRESHOLD_ALERTS_SQL = r"""
+WITH readings AS (
+  SELECT device_id, 'pms5003' AS model, ts, seq, pm2_5::DOUBLE AS pm2_5, pm10::DOUBLE AS pm10 FROM (""" + PMS5003_DECODE_SQL + r""")
+  UNION ALL
+  SELECT device_id, 'sds011' AS model, ts, seq, pm2_5, pm10 FROM (""" + SDS011_DECODE_SQL + r""")
+)
+SELECT device_id, model, ts, seq, pm2_5, pm10,
+  list_filter([CASE WHEN pm2_5 > 50 THEN 'pm2_5' END, CASE WHEN pm10 > 75 THEN 'pm10' END], lambda x: x IS NOT NULL) AS exceeded
+FROM readings WHERE pm2_5 > 50 OR pm10 > 75
+"""
+
+# Reference SQL (DuckDB): silences longer than ten minutes, up to 2026-04-01.
+HEARTBEAT_GAPS_SQL = r"""
+WITH m AS (SELECT DISTINCT ON (message_id) device_id, received_at FROM device_messages),
+n AS (
+  SELECT device_id, received_at AS silent_from,
+    coalesce(lead(received_at) OVER (PARTITION BY device_id ORDER BY received_at), TIMESTAMPTZ '2026-04-01 00:00:00+00') AS silent_until
+  FROM m
+)
+SELECT device_id, silent_from, silent_until,
+  floor((epoch_us(silent_until) - epoch_us(silent_from)) / 1000000)::BIGINT AS gap_seconds
+FROM n WHERE epoch_us(silent_until) - epoch_us(silent_from) > 600000000
+"""
+
+# Reference SQL (DuckDB): every 37th device or publish error of each plug.
+PLUG_ERROR_ALERTS_SQL = r"""
+WITH m AS (SELECT DISTINCT ON (message_id) * FROM device_messages WHERE starts_with(topic, 'power/plug/')),
+e AS (
+  SELECT device_id, json_extract_string(payload, '$.error_kind') AS error_kind, message_id, received_at, seq
+  FROM m WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_extract_string(payload, '$.status') = 'error'
+),
+n AS (SELECT *, row_number() OVER (PARTITION BY device_id, error_kind ORDER BY received_at, seq) AS error_number FROM e)
+SELECT device_id, error_kind, message_id, received_at, error_number::INTEGER AS error_number FROM n WHERE error_number % 37 = 0
+"""
+
+# Reference SQL (DuckDB): every fifth consecutive failed gas read.
+READ_FAILURE_ALERTS_SQL = r"""
+WITH m AS (SELECT DISTINCT ON (message_id) * FROM device_messages WHERE starts_with(topic, 'sensors/gas/')),
+r AS (
+  SELECT device_id, message_id, received_at, seq,
+    coalesce(json_extract_string(payload, '$.status') = 'error', false) AS failed
+  FROM m WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+),
+g AS (
+  SELECT *, sum(CASE WHEN failed THEN 0 ELSE 1 END) OVER (PARTITION BY device_id ORDER BY received_at, seq ROWS UNBOUNDED PRECEDING) AS run
+  FROM r
+),
+f AS (SELECT *, row_number() OVER (PARTITION BY device_id, run ORDER BY received_at, seq) AS k FROM g WHERE failed)
+SELECT device_id, message_id, received_at FROM f WHERE k % 5 = 0
+"""

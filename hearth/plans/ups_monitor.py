@@ -99,3 +99,55 @@ def alert_monitor(spark: SparkSession, base: str) -> DataFrame:
 def fleet_daily_health(spark: SparkSession, base: str) -> DataFrame:
     """Per device and day: polls, complete polls, outages, alert counts and peak load."""
     return ups.daily_health(_flagged(spark, base))
+
+
+# Reference SQL (DuckDB, tables as views by name): the eight status fields of every distinct poll.
+STATUS_FIELDS_SQL = r"""
+WITH polls AS (
+  SELECT DISTINCT ON (device_id, seq) device_id, ts, seq, text FROM ups_dumps
+),
+lines AS (
+  SELECT device_id, seq, unnest(arr) AS raw_line, generate_subscripts(arr, 1) AS i
+  FROM (SELECT device_id, seq, string_split(coalesce(text, ''), chr(10)) AS arr FROM polls)
+),
+kv AS (
+  SELECT device_id, seq, i,
+         regexp_replace(substr(line, 1, strpos(line, ':') - 1), '^\s+|\s+$', '', 'g') AS k,
+         regexp_replace(substr(line, strpos(line, ':') + 1), '^\s+|\s+$', '', 'g') AS v
+  FROM (SELECT device_id, seq, i, regexp_replace(raw_line, '\r$', '') AS line FROM lines)
+  WHERE strpos(line, ':') > 0
+),
+latest AS (
+  SELECT device_id, seq, k, v FROM (
+    SELECT *, row_number() OVER (PARTITION BY device_id, seq, k ORDER BY i DESC) AS rn FROM kv
+  ) WHERE rn = 1
+),
+wide AS (
+  SELECT device_id, seq,
+    max(v) FILTER (WHERE k = 'battery.charge') AS charge,
+    max(v) FILTER (WHERE k = 'battery.runtime') AS runtime,
+    max(v) FILTER (WHERE k = 'battery.voltage') AS bvolt,
+    max(v) FILTER (WHERE k = 'input.voltage') AS ivolt,
+    max(v) FILTER (WHERE k = 'ups.load') AS load,
+    max(v) FILTER (WHERE k = 'ups.realpower.nominal') AS nominal,
+    max(v) FILTER (WHERE k = 'ups.status') AS status,
+    max(v) FILTER (WHERE k = 'device.model') AS model
+  FROM latest GROUP BY device_id, seq
+),
+typed AS (
+  SELECT p.device_id, p.ts, p.seq,
+    try_cast(charge AS DOUBLE) AS battery_level,
+    try_cast(runtime AS DOUBLE) / 60 AS battery_run_time,
+    try_cast(bvolt AS DOUBLE) AS battery_voltage,
+    try_cast(ivolt AS DOUBLE) AS input_voltage,
+    try_cast(load AS DOUBLE) AS load_percentage,
+    try_cast(nominal AS DOUBLE) AS max_power,
+    status AS ups_status,
+    model AS device_model
+  FROM polls p LEFT JOIN wide w USING (device_id, seq)
+)
+SELECT *, (battery_level IS NOT NULL AND battery_run_time IS NOT NULL AND battery_voltage IS NOT NULL
+  AND input_voltage IS NOT NULL AND load_percentage IS NOT NULL AND max_power IS NOT NULL
+  AND ups_status IS NOT NULL AND device_model IS NOT NULL) AS complete
+FROM typed
+"""
