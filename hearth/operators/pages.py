@@ -325,17 +325,31 @@ def check_state(decided: DataFrame, fetches: DataFrame, reviews: DataFrame) -> D
 # ------------------------------------------------------------------ review backlog
 
 
-def _chain_creators(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk the candidate crawls of one (page, content) in order: a crawl opens a new
-    request when it comes after the current request's closing time."""
-    pdf = pdf.sort_values(["requested_at", "fetch_id"])
-    created = []
-    close = None
-    for row in pdf.itertuples(index=False):
-        if not created or (close is not None and row.requested_at > close):
-            created.append(row.fetch_id)
-            close = None if pd.isna(row.closes_at) else row.closes_at
-    return pd.DataFrame({"fetch_id": pd.Series(created, dtype="int64")})
+def _open_requests(candidates: DataFrame, keys: list[str]) -> DataFrame:
+    """Walk each (page, content) group's candidate crawls in order: a crawl opens a new
+    request when it is the first or comes after the current request's closing time.
+
+    The walk is a JVM-side ``aggregate`` over the group's sorted candidates, whose
+    number grows with reviews rather than with crawls.
+    """
+    grouped = candidates.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("requested_at", "fetch_id", "closes_at"))).alias("_c")
+    )
+    start = F.struct(
+        F.lit(None).cast("timestamp").alias("close"),
+        F.lit(True).alias("first"),
+        F.array().cast("array<bigint>").alias("created"),
+    )
+
+    def step(acc, c):
+        opens = acc["first"] | (acc["close"].isNotNull() & (c["requested_at"] > acc["close"]))
+        return F.when(
+            opens,
+            F.struct(c["closes_at"].alias("close"), F.lit(False).alias("first"), F.array_append(acc["created"], c["fetch_id"]).alias("created")),
+        ).otherwise(acc)
+
+    walked = grouped.select(F.explode(F.aggregate("_c", start, step)["created"]).alias("fetch_id"))
+    return walked.withColumn("_creator", F.lit(True))
 
 
 def review_queue(decided: DataFrame, hashes: DataFrame, reviews: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
@@ -362,6 +376,8 @@ def review_queue(decided: DataFrame, hashes: DataFrame, reviews: DataFrame, buck
     q = line.filter("kind = 0").select(*keys, "requested_at", "fetch_id", "closes_at")
     q = cumulative(q, keys, ["requested_at", "fetch_id"], "requested_at",
                    [Cumulative("_prev_close", F.col("closes_at")), Cumulative("_prev_fetch", F.col("fetch_id"))], bucket_seconds)
+    # q feeds four later steps; a reliable checkpoint (in spark.checkpoint.dir) computes it once
+    q = q.checkpoint()
     dirty = F.col("_prev_fetch").isNull() | (F.col("_prev_close").isNotNull() & (F.col("requested_at") > F.col("_prev_close")))
     # the first queued crawl after each review time
     points = q.select(*keys, F.col("requested_at").alias("t"), F.lit(0).alias("kind"), "fetch_id").unionByName(
@@ -372,7 +388,7 @@ def review_queue(decided: DataFrame, hashes: DataFrame, reviews: DataFrame, buck
     after_review = after_review.filter("kind = 1 and _next_fetch is not null").select(*keys, F.col("_next_fetch").alias("fetch_id")).distinct()
     candidates = q.filter(dirty).select(*keys, "fetch_id").unionByName(after_review).distinct()
     candidates = candidates.join(q.select("fetch_id", "requested_at", "closes_at"), "fetch_id")
-    creators = candidates.groupBy(*keys).applyInPandas(_chain_creators, "fetch_id long").withColumn("_creator", F.lit(True))
+    creators = _open_requests(candidates, keys)
     q = q.join(creators, "fetch_id", "left")
     q = cumulative(q, keys, ["requested_at", "fetch_id"], "requested_at",
                    [Cumulative("request_id", F.when(F.col("_creator"), F.col("fetch_id")), include_current=True)], bucket_seconds)
