@@ -42,9 +42,11 @@ def _nonempty(c: Column) -> Column:
 
 
 def normalize(alerts: DataFrame) -> DataFrame:
-    """Null-safe flat alert records, one per distinct (sync_id, repo, number)."""
-    a = alerts.dropDuplicates(["sync_id", "repo", "number"])
-    flat = a.select(
+    """Null-safe flat alert records, one per distinct (sync_id, repo, number).
+
+    Copies of a (sync_id, repo, number) row are identical, so which one is kept does not matter.
+    """
+    flat = alerts.select(
         "sync_id",
         F.concat(F.col("repo"), F.lit("#"), F.col("number").cast("string")).alias("alert_id"),
         "repo",
@@ -61,7 +63,8 @@ def normalize(alerts: DataFrame) -> DataFrame:
         F.col("security_advisory.ghsa_id").alias("ghsa_id"),
         F.col("security_vulnerability.vulnerable_version_range").alias("vulnerable_version_range"),
         F.col("security_vulnerability.first_patched_version.identifier").alias("first_patched_version"),
-    )
+    ).dropDuplicates(["sync_id", "repo", "alert_number"])
+    # de-duplicating after the projection lets the scan prune unused nested fields (long descriptions)
     key = F.concat_ws("::", *[F.coalesce(F.col(c), F.lit("")) for c in ("repo", "ecosystem", "package_name", "manifest_path")])
     return flat.withColumn("review_group_key", key)
 

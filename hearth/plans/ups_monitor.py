@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import ups
-from hearth.session import run_dir
-from hearth.sinks.writers import message_id, outbox_append, write_points, write_quarantine
+from hearth.plans.common import Run
+from hearth.sinks.writers import write_points, write_quarantine
 from hearth.sources.tables import read_table
 
 POINT_FIELDS = {f: "double" for f in ups.NUMERIC_FIELDS} | {"ups_status": "string", "device_model": "string"}
@@ -29,76 +29,60 @@ def status_parse(spark: SparkSession, base: str) -> DataFrame:
 
 def status_load(spark: SparkSession, base: str) -> DataFrame:
     """Write complete polls as ``ups`` points tagged by device; quarantine the rest with their text."""
+    run = Run(spark, "ups_status_load")
     dumps = _dumps(spark, base)
-    parsed = ups.parse_status(dumps).persist()
-    out = run_dir(spark, "ups_status_load")
-    good = ups.complete_polls(parsed)
-    write_points(good, f"{out}/points", "ups", "ts", ["device_id"], POINT_FIELDS)
-    write_quarantine(ups.incomplete_polls(parsed, dumps), f"{out}/quarantine")
-    good.write.parquet(f"{out}/loaded")
-    parsed.unpersist()
-    return spark.read.parquet(f"{out}/loaded")
-
-
-def _flagged(spark: SparkSession, base: str) -> DataFrame:
-    return ups.flagged_polls(ups.parse_status(_dumps(spark, base)))
-
-
-def _send(spark: SparkSession, job: str, alerts: DataFrame, kind: F.Column, subject_cols: list[str]) -> DataFrame:
-    """Store one outbox message per alert row and return the alert rows as written."""
-    out = run_dir(spark, job)
-    alerts.write.parquet(f"{out}/alerts")
-    written = spark.read.parquet(f"{out}/alerts")
-    messages = written.select(
-        message_id(F.lit(job), *[F.col(c) for c in subject_cols]).alias("message_id"),
-        F.lit("device").alias("subject_kind"),
-        F.col("device_id").alias("subject_key"),
-        kind.alias("message_type"),
-        F.to_json(F.struct(*written.columns)).alias("body"),
-    )
-    outbox_append(spark, messages, f"{out}/outbox")
+    polls = run.publish(ups.parse_status(dumps), "polls")
+    good = ups.complete_polls(polls)
+    write_points(good, f"{run.path}/points", "ups", "ts", ["device_id"], POINT_FIELDS)
+    write_quarantine(ups.incomplete_polls(polls, dumps), f"{run.path}/quarantine")
+    return good
+
+
+def _flagged(spark: SparkSession, base: str, run: Run) -> DataFrame:
+    """Polls with alert flags. Parsed polls are stored once per run: the counters read
+    them twice (bucket-local windows and the per-bucket summary), and the regex parse
+    of the raw text is the expensive step."""
+    polls = run.publish(ups.parse_status(_dumps(spark, base)), "polls")
+    return ups.flagged_polls(polls)
+
+
+def _send(run: Run, alerts: DataFrame, kind: F.Column, subject_cols: list[str]) -> DataFrame:
+    """Store the alert rows and one outbox message per row; return the rows as written."""
+    written = run.publish(alerts, "alerts")
+    run.notify(written, "device", "device_id", kind, [F.col(c) for c in subject_cols])
     return written
 
 
 def sustained_load_alerts(spark: SparkSession, base: str) -> DataFrame:
-    alerts = ups.sustained_load_alerts(_flagged(spark, base))
-    return _send(spark, "ups_sustained_load", alerts, F.lit("sustained_load"), ["device_id", "seq"])
+    run = Run(spark, "ups_sustained_load")
+    return _send(run, ups.sustained_load_alerts(_flagged(spark, base, run)), F.lit("sustained_load"), ["device_id", "seq"])
 
 
 def power_events(spark: SparkSession, base: str) -> DataFrame:
-    events = ups.power_events(_flagged(spark, base))
-    return _send(spark, "ups_power_events", events, F.col("event"), ["device_id", "seq", "event"])
+    run = Run(spark, "ups_power_events")
+    return _send(run, ups.power_events(_flagged(spark, base, run)), F.col("event"), ["device_id", "seq", "event"])
 
 
 def abnormal_status_alerts(spark: SparkSession, base: str) -> DataFrame:
-    alerts = ups.abnormal_status_alerts(_flagged(spark, base))
-    return _send(spark, "ups_abnormal_status", alerts, F.lit("abnormal_status"), ["device_id", "seq"])
+    run = Run(spark, "ups_abnormal_status")
+    return _send(run, ups.abnormal_status_alerts(_flagged(spark, base, run)), F.lit("abnormal_status"), ["device_id", "seq"])
 
 
 def alert_monitor(spark: SparkSession, base: str) -> DataFrame:
     """The whole monitor: points, quarantine, all alert kinds, and their outbox messages."""
+    run = Run(spark, "ups_alert_monitor")
     dumps = _dumps(spark, base)
-    parsed = ups.parse_status(dumps).persist()
-    out = run_dir(spark, "ups_alert_monitor")
-    write_points(ups.complete_polls(parsed), f"{out}/points", "ups", "ts", ["device_id"], POINT_FIELDS)
-    write_quarantine(ups.incomplete_polls(parsed, dumps), f"{out}/quarantine")
-    ups.monitor_alerts(ups.flagged_polls(parsed)).write.parquet(f"{out}/alerts")
-    parsed.unpersist()
-    alerts = spark.read.parquet(f"{out}/alerts")
-    messages = alerts.select(
-        message_id(F.lit("ups"), "device_id", "seq", "kind").alias("message_id"),
-        F.lit("device").alias("subject_kind"),
-        F.col("device_id").alias("subject_key"),
-        F.col("kind").alias("message_type"),
-        F.col("message").alias("body"),
-    )
-    outbox_append(spark, messages, f"{out}/outbox")
+    polls = run.publish(ups.parse_status(dumps), "polls")
+    write_points(ups.complete_polls(polls), f"{run.path}/points", "ups", "ts", ["device_id"], POINT_FIELDS)
+    write_quarantine(ups.incomplete_polls(polls, dumps), f"{run.path}/quarantine")
+    alerts = run.publish(ups.monitor_alerts(ups.flagged_polls(polls)), "alerts")
+    run.notify(alerts, "device", "device_id", F.col("kind"), ["device_id", "seq", "kind"])
     return alerts
 
 
 def fleet_daily_health(spark: SparkSession, base: str) -> DataFrame:
     """Per device and day: polls, complete polls, outages, alert counts and peak load."""
-    return ups.daily_health(_flagged(spark, base))
+    return ups.daily_health(_flagged(spark, base, Run(spark, "ups_fleet_daily_health")))
 
 
 # Reference SQL (DuckDB, tables as views by name): the eight status fields of every distinct poll.

@@ -50,10 +50,11 @@ def idempotent_append(batch: DataFrame, path: str, keys: list[str], partition_co
         fresh = fresh.join(stored.select(*keys), keys, "left_anti")
     except AnalysisException:
         pass
-    writer = fresh.write.mode("append")
     if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+        # one file per touched partition and batch, instead of one per task and partition
+        fresh.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+    else:
+        fresh.write.mode("append").parquet(path)
 
 
 def keyed_append_stream(stream: DataFrame, path: str, checkpoint: str, keys: list[str], partition_col: str | None = None) -> StreamingQuery:
