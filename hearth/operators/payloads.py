@@ -55,10 +55,14 @@ def usable(payloads: DataFrame, *sources: str) -> DataFrame:
 
 
 def latest_per_target(df: DataFrame) -> DataFrame:
-    """Only each target's newest landing (largest fetched_at, then payload_id)."""
-    w = Window.partitionBy("target")
-    newest = F.max(F.struct("fetched_at", "payload_id")).over(w)
-    return df.withColumn("_newest", newest).filter(F.struct("fetched_at", "payload_id") == F.col("_newest")).drop("_newest")
+    """Only each target's newest landing (largest fetched_at, then payload_id).
+
+    The newest key per target is a partial aggregation (combined before the
+    shuffle, so a target with many landings costs no more than one), and the
+    landings are then kept by a semi-join on the unique payload_id.
+    """
+    newest = df.groupBy("target").agg(F.max(F.struct("fetched_at", "payload_id"))["payload_id"].alias("payload_id"))
+    return df.join(newest.select("payload_id"), "payload_id", "left_semi")
 
 
 # ---------------------------------------------------------------- JSON schemas
