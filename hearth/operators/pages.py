@@ -392,11 +392,13 @@ def review_queue(decided: DataFrame, hashes: DataFrame, reviews: DataFrame, buck
     q = q.join(creators, "fetch_id", "left")
     q = cumulative(q, keys, ["requested_at", "fetch_id"], "requested_at",
                    [Cumulative("request_id", F.when(F.col("_creator"), F.col("fetch_id")), include_current=True)], bucket_seconds)
-    q = q.join(queued.select("fetch_id", "decision"), "fetch_id")
+    # a joining crawl reports the request it joined, so the reason is the opening crawl's decision
+    reasons = queued.select(F.col("fetch_id").alias("request_id"), F.col("decision").alias("request_reason"))
+    q = q.join(reasons, "request_id", "left")
     return q.select(
         "fetch_id", "page_key", "request_id",
         F.coalesce("_creator", F.lit(False)).alias("created"),
-        F.col("decision").alias("request_reason"),
+        "request_reason",
         F.lit(DEFAULT_PRIORITY).alias("priority"),
         F.lit(DEFAULT_MAX_ATTEMPTS).alias("max_attempts"),
         "requested_at", "closes_at",
