@@ -47,7 +47,7 @@ def idempotent_append(batch: DataFrame, path: str, keys: list[str], partition_co
         if partition_col:
             touched = [r[0] for r in fresh.select(partition_col).distinct().collect()]
             stored = stored.filter(F.col(partition_col).isin(touched))
-        fresh = fresh.join(stored.select(*keys), keys, "left_anti")
+        fresh = fresh.join(stored.select(*keys), keys, "left_anti").select(*batch.columns)
     except AnalysisException:
         pass
     if partition_col:
