@@ -190,3 +190,29 @@ SELECT alert_id, review_id, reviewed_at, recommendation,
   suggested_version
 FROM r JOIN tracked USING (alert_id) WHERE rn = 1
 """
+
+# Reference SQL (DuckDB): successful advisory deliveries folded into notification state per tracked alert.
+NOTIFICATION_STATE_SQL = r"""
+WITH tracked AS (
+  SELECT DISTINCT a.repo || '#' || a.number::VARCHAR AS alert_id
+  FROM advisory_alerts a JOIN advisory_syncs s ON a.sync_id = s.sync_id WHERE s.http_status IS NOT NULL
+),
+ok AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY attempted_at, delivery_id) AS rn FROM deliveries
+    WHERE subject_kind = 'advisory' AND http_status = 200 AND response_body = 'ok' AND message_type IN ('new', 'reminder')
+  ) WHERE rn = 1
+),
+last_new AS (
+  SELECT subject_key, attempted_at AS notified_at, delivery_id AS new_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY subject_key ORDER BY attempted_at DESC, delivery_id DESC) AS newest FROM ok WHERE message_type = 'new'
+  ) WHERE newest = 1
+),
+agg AS (
+  SELECT o.subject_key AS alert_id, any_value(n.notified_at) AS notified_at, max(o.attempted_at) AS last_message_at,
+    count(*) FILTER (WHERE o.message_type = 'reminder' AND (n.notified_at IS NULL OR (o.attempted_at, o.delivery_id) > (n.notified_at, n.new_id))) AS reminder_count
+  FROM ok o LEFT JOIN last_new n ON n.subject_key = o.subject_key GROUP BY o.subject_key
+)
+SELECT t.alert_id, a.notified_at, a.last_message_at, coalesce(a.reminder_count, 0)::INTEGER AS reminder_count
+FROM tracked t LEFT JOIN agg a USING (alert_id)
+"""

@@ -231,3 +231,66 @@ SELECT payload_id, target AS symbol, fetched_at,
   CASE WHEN json_type(body, '$.t') IN ('BIGINT', 'UBIGINT') THEN json_extract(body, '$.t')::BIGINT END AS quote_time
 FROM ok
 """
+
+
+# Reference SQL (DuckDB): run count and newest run per CI response, errors as rows.
+CI_ACTIVITY_SQL = r"""
+WITH""" + _USABLE_SQL + r""",
+c AS (SELECT * FROM usable WHERE source = 'ci_runs'),
+v AS (
+  SELECT payload_id, target AS repo, fetched_at,
+    json_type(body, '$.total_count') IN ('DOUBLE', 'BIGINT', 'UBIGINT') AS count_ok,
+    json_type(body, '$.workflow_runs') = 'ARRAY' AND json_array_length(body, '$.workflow_runs') > 0 AS has_runs,
+    body
+  FROM c
+)
+SELECT payload_id, repo, fetched_at,
+  CASE WHEN count_ok THEN json_extract(body, '$.total_count')::DOUBLE END AS total_actions,
+  CASE WHEN has_runs THEN json_extract_string(body, '$.workflow_runs[0].name') END AS latest_name,
+  CASE WHEN has_runs THEN json_extract_string(body, '$.workflow_runs[0].status') END AS latest_status,
+  CASE WHEN NOT coalesce(count_ok, false) THEN 'bad_count' WHEN NOT coalesce(has_runs, false) THEN 'no_workflow_runs' END AS error
+FROM v
+"""
+
+# Reference SQL (DuckDB): open tasks of each project's newest response with their ages at 2026-04-01.
+TASK_AGE_SQL = r"""
+WITH""" + _USABLE_SQL + r""",
+t AS (SELECT * FROM usable WHERE source = 'tasks'),
+newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY target ORDER BY fetched_at DESC, payload_id DESC) AS rn FROM t) WHERE rn = 1),
+items AS (SELECT target AS project, unnest(json_extract(body, '$.data[*]')) AS item FROM newest WHERE json_type(body, '$.data') = 'ARRAY'),
+open_items AS (
+  SELECT project, json_extract_string(item, '$.gid') AS gid, json_extract_string(item, '$.name') AS name,
+    try_cast(trim(json_extract_string(item, '$.created_at')) AS TIMESTAMPTZ) AS created,
+    try_cast(trim(json_extract_string(item, '$.modified_at')) AS TIMESTAMPTZ) AS modified
+  FROM items WHERE NOT coalesce(json_extract(item, '$.completed')::VARCHAR = 'true', false)
+),
+ages AS (
+  SELECT *, epoch_us(TIMESTAMPTZ '2026-04-01 00:00:00+00') - epoch_us(created) AS dc,
+    epoch_us(TIMESTAMPTZ '2026-04-01 00:00:00+00') - epoch_us(modified) AS dm
+  FROM open_items
+)
+SELECT project, gid, name, strftime(created, '%Y/%m/%d %H:%M') AS created_text, strftime(modified, '%Y/%m/%d %H:%M') AS modified_text,
+  sign(dc) * floor((abs(dc) * 2 + 864000000) / 1728000000) / 100 AS days_since_created,
+  sign(dm) * floor((abs(dm) * 2 + 864000000) / 1728000000) / 100 AS days_since_modified
+FROM ages
+"""
+
+# Reference SQL (DuckDB): liveness and latency of every listed network device.
+TAILNET_DEVICES_SQL = r"""
+WITH""" + _USABLE_SQL + r""",
+d AS (
+  SELECT payload_id, target AS tailnet, fetched_at, unnest(json_extract(body, '$.devices[*]')) AS item
+  FROM usable WHERE source = 'tailnet_devices' AND json_type(body, '$.devices') = 'ARRAY'
+),
+v AS (
+  SELECT payload_id, tailnet, json_extract_string(item, '$.name') AS device_name, json_extract_string(item, '$.hostname') AS hostname,
+    trunc((epoch_us(fetched_at) - epoch_us(try_cast(trim(json_extract_string(item, '$.lastSeen')) AS TIMESTAMPTZ))) / 1000000)::BIGINT AS seconds_since_seen,
+    json_extract(item, '$.clientConnectivity.latency."Port Alder".latencyMs')::DOUBLE AS latency
+  FROM d
+)
+SELECT payload_id, tailnet, device_name, hostname, seconds_since_seen,
+  CASE WHEN seconds_since_seen IS NOT NULL THEN (seconds_since_seen <= 120)::INTEGER END AS heartbeat,
+  coalesce(seconds_since_seen > 120, false) AS offline_alert,
+  round(latency::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS latency_ms
+FROM v
+"""

@@ -216,3 +216,36 @@ SELECT review_id, page_key, fetch_id,
   CASE WHEN lower(trim(result_page_status)) IN ('desired', 'undesired', 'unknown') THEN lower(trim(result_page_status)) END AS page_status
 FROM c WHERE NOT list_contains(reasons, 'duplicate_review_id')
 """
+
+_TIMELINE_SQL = r""",
+d AS (
+  SELECT review_id, page_key, fetch_id, reviewed_at, lower(trim(result_page_status)) AS s
+  FROM c WHERE NOT list_contains(reasons, 'duplicate_review_id') AND lower(trim(result_page_status)) IN ('desired', 'undesired', 'unknown')
+),
+l AS (SELECT *, lag(s) OVER (PARTITION BY page_key ORDER BY reviewed_at, review_id) AS previous_status FROM d),
+g AS (
+  SELECT *, sum(CASE WHEN previous_status IS NULL OR previous_status <> s THEN 1 ELSE 0 END)
+    OVER (PARTITION BY page_key ORDER BY reviewed_at, review_id ROWS UNBOUNDED PRECEDING) AS run
+  FROM l
+),
+tl AS (SELECT *, min(reviewed_at) OVER (PARTITION BY page_key, run) AS state_changed_at FROM g)"""
+
+# Reference SQL (DuckDB): page state right after each verdict with a page status.
+STATE_TIMELINE_SQL = r"""
+WITH""" + _VERDICT_CHECKS_SQL + _TIMELINE_SQL + r"""
+SELECT review_id, page_key, reviewed_at, previous_status, s AS current_status, state_changed_at,
+  CASE WHEN s = 'desired' THEN state_changed_at END AS desired_since,
+  CASE WHEN s = 'undesired' THEN state_changed_at END AS undesired_since
+FROM tl
+"""
+
+# Reference SQL (DuckDB): each page's current state from its verdicts.
+VERDICTS_APPLIED_SQL = r"""
+WITH""" + _VERDICT_CHECKS_SQL + _TIMELINE_SQL + r""",
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY page_key ORDER BY reviewed_at DESC, review_id DESC) AS rn FROM tl) WHERE rn = 1),
+seen AS (SELECT page_key, min(requested_at) AS first_seen_at FROM page_fetches GROUP BY page_key)
+SELECT page_key, s AS current_status, fetch_id AS reviewed_fetch_id, reviewed_at AS last_reviewed_at, first_seen_at, state_changed_at,
+  CASE WHEN s = 'desired' THEN state_changed_at END AS desired_since,
+  CASE WHEN s = 'undesired' THEN state_changed_at END AS undesired_since
+FROM last LEFT JOIN seen USING (page_key)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearth.operators import payloads, rates
 from hearth.plans.common import Run
-from hearth.plans.feeds import _payloads
+from hearth.plans.feeds import _USABLE_SQL, _payloads
 
 
 def _yield_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -58,3 +58,61 @@ def yield_curve_prepare(spark: SparkSession, base: str) -> DataFrame:
 
 def yield_curve_transpose(spark: SparkSession, base: str) -> DataFrame:
     return rates.yield_curve_side_by_side(_prepared(spark, base))
+
+
+# Reference SQL (DuckDB): each series' newest response, first 1,200 entries, clean, one per date.
+BOND_BACKFILL_SQL = r"""
+WITH""" + _USABLE_SQL + r""",
+b AS (SELECT * FROM usable WHERE source = 'bond_series'),
+newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY target ORDER BY fetched_at DESC, payload_id DESC) AS rn FROM b) WHERE rn = 1),
+arr AS (SELECT target AS series, json_extract(body, '$.data[*]') AS items FROM newest WHERE json_type(body, '$.data') = 'ARRAY'),
+e AS (SELECT series, unnest(items) AS item, generate_subscripts(items, 1) AS pos FROM arr),
+v AS (
+  SELECT series, pos, trim(json_extract_string(item, '$.date')) AS dt, trim(json_extract_string(item, '$.value')) AS val
+  FROM e WHERE pos <= 1200
+),
+ok AS (
+  SELECT series, pos, try_strptime(dt, '%Y-%m-%d')::DATE AS date, val::DOUBLE AS rate FROM v
+  WHERE regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(dt, '%Y-%m-%d') IS NOT NULL
+    AND regexp_full_match(val, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+)
+SELECT series, date, rate FROM (SELECT *, row_number() OVER (PARTITION BY series, date ORDER BY pos) AS rn FROM ok) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB): complete curve days, newest file winning per curve and date.
+YIELD_CURVE_LOAD_SQL = r"""
+WITH y AS (
+  SELECT * FROM (
+    SELECT *, payload_id = min(payload_id) OVER (PARTITION BY source, target, fetched_at, body) AS first_copy FROM api_payloads
+  ) WHERE first_copy AND http_status = 200 AND source = 'yield_csv' AND regexp_replace(coalesce(body, ''), '^\s+|\s+$', '', 'g') <> ''
+),
+l AS (SELECT payload_id, target, fetched_at, string_split(body, chr(10)) AS lines FROM y),
+h AS (SELECT *, list_transform(string_split(regexp_replace(lines[1], '\r$', ''), ','), lambda x: trim(x)) AS header FROM l),
+r AS (SELECT payload_id, target, fetched_at, header, unnest(lines[2:]) AS raw FROM h),
+c AS (SELECT payload_id, target, fetched_at, header, string_split(regexp_replace(raw, '\r$', ''), ',') AS cells FROM r WHERE trim(regexp_replace(raw, '\r$', '')) <> ''),
+v AS (
+  SELECT payload_id, target AS curve, fetched_at,
+    try_strptime(trim(cells[list_position(header, 'Date')]), '%m/%d/%Y')::DATE AS date,
+    try_cast(trim(cells[list_position(header, '1 Mo')]) AS DOUBLE) AS "1_mo",
+    try_cast(trim(cells[list_position(header, '2 Mo')]) AS DOUBLE) AS "2_mo",
+    try_cast(trim(cells[list_position(header, '3 Mo')]) AS DOUBLE) AS "3_mo",
+    try_cast(trim(cells[list_position(header, '4 Mo')]) AS DOUBLE) AS "4_mo",
+    try_cast(trim(cells[list_position(header, '6 Mo')]) AS DOUBLE) AS "6_mo",
+    try_cast(trim(cells[list_position(header, '1 Yr')]) AS DOUBLE) AS "1_yr",
+    try_cast(trim(cells[list_position(header, '2 Yr')]) AS DOUBLE) AS "2_yr",
+    try_cast(trim(cells[list_position(header, '3 Yr')]) AS DOUBLE) AS "3_yr",
+    try_cast(trim(cells[list_position(header, '5 Yr')]) AS DOUBLE) AS "5_yr",
+    try_cast(trim(cells[list_position(header, '7 Yr')]) AS DOUBLE) AS "7_yr",
+    try_cast(trim(cells[list_position(header, '10 Yr')]) AS DOUBLE) AS "10_yr",
+    try_cast(trim(cells[list_position(header, '20 Yr')]) AS DOUBLE) AS "20_yr",
+    try_cast(trim(cells[list_position(header, '30 Yr')]) AS DOUBLE) AS "30_yr"
+  FROM c
+),
+full_days AS (
+  SELECT * FROM v WHERE date IS NOT NULL AND "1_mo" IS NOT NULL AND "2_mo" IS NOT NULL AND "3_mo" IS NOT NULL AND "4_mo" IS NOT NULL
+    AND "6_mo" IS NOT NULL AND "1_yr" IS NOT NULL AND "2_yr" IS NOT NULL AND "3_yr" IS NOT NULL AND "5_yr" IS NOT NULL
+    AND "7_yr" IS NOT NULL AND "10_yr" IS NOT NULL AND "20_yr" IS NOT NULL AND "30_yr" IS NOT NULL
+)
+SELECT curve, date, "1_mo", "2_mo", "3_mo", "4_mo", "6_mo", "1_yr", "2_yr", "3_yr", "5_yr", "7_yr", "10_yr", "20_yr", "30_yr"
+FROM (SELECT *, row_number() OVER (PARTITION BY curve, date ORDER BY fetched_at DESC, payload_id DESC) AS rn FROM full_days) WHERE rn = 1
+"""

@@ -73,3 +73,42 @@ SELECT run_id,
   CASE WHEN count(*) FILTER (WHERE result IN ('failed', 'incomplete')) > 0 THEN 'completed_with_errors' ELSE 'completed' END AS status
 FROM t WHERE pipeline = 'page_reminder' GROUP BY run_id
 """
+
+# Reference SQL (DuckDB): advisory review run summaries.
+REVIEW_SUMMARY_SQL = r"""
+WITH""" + _ROLLUP_RESULTS_SQL + r""",
+per_run AS (
+  SELECT run_id, count(*) AS groups, count(*) FILTER (WHERE result = 'reviewed') AS reviewed,
+    count(*) FILTER (WHERE result = 'failed') AS failed,
+    list_sort(list_distinct(list(split_part(target_key, '::', 1)))) AS repositories
+  FROM t WHERE pipeline = 'advisory_review' GROUP BY run_id
+),
+per_event AS (
+  SELECT run_id,
+    coalesce(sum(try_cast(metadata['alert_count'] AS BIGINT)) FILTER (WHERE stage = 'select'), 0) AS alerts_fetched,
+    round(avg(try_cast(metadata['latency_ms'] AS DECIMAL(20, 0))) FILTER (WHERE stage = 'model_call') / 1000, 2)::DOUBLE AS mean_model_seconds
+  FROM e WHERE pipeline = 'advisory_review' GROUP BY run_id
+)
+SELECT run_id, groups, coalesce(alerts_fetched, 0) AS alerts_fetched, reviewed, failed, repositories, mean_model_seconds,
+  CASE WHEN failed = 0 THEN 'success' ELSE 'partial' END AS status
+FROM per_run LEFT JOIN per_event USING (run_id)
+"""
+
+# Reference SQL (DuckDB): page research run summaries.
+RESEARCH_SUMMARY_SQL = r"""
+WITH""" + _ROLLUP_RESULTS_SQL + r""",
+per_run AS (
+  SELECT run_id, count(*) AS items, count(*) FILTER (WHERE result = 'alerted') AS alerts,
+    count(*) FILTER (WHERE result IN ('failed', 'incomplete')) AS failures
+  FROM t WHERE pipeline = 'page_research' GROUP BY run_id
+),
+per_event AS (
+  SELECT run_id, count(*) FILTER (WHERE stage = 'model_call') AS model_calls,
+    round(avg(try_cast(metadata['latency_ms'] AS DECIMAL(20, 0))) FILTER (WHERE stage = 'model_call') / 1000, 2)::DOUBLE AS mean_model_seconds,
+    coalesce(list(error ORDER BY event_at, event_id) FILTER (WHERE error IS NOT NULL), []) AS errors
+  FROM e WHERE pipeline = 'page_research' GROUP BY run_id
+)
+SELECT run_id, items, coalesce(model_calls, 0) AS model_calls, alerts, failures, mean_model_seconds, coalesce(errors, []) AS errors,
+  CASE WHEN failures = items AND items > 0 THEN 'failed' WHEN failures > 0 THEN 'partial' ELSE 'completed' END AS status
+FROM per_run LEFT JOIN per_event USING (run_id)
+"""

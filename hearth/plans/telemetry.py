@@ -149,3 +149,80 @@ g AS (
 f AS (SELECT *, row_number() OVER (PARTITION BY device_id, run ORDER BY received_at, seq) AS k FROM g WHERE failed)
 SELECT device_id, message_id, received_at FROM f WHERE k % 5 = 0
 """
+
+_SENSOR_MESSAGES_SQL = r"""
+m AS (
+  SELECT DISTINCT ON (message_id) * FROM device_messages
+  WHERE starts_with(topic, 'sensors/climate/') OR starts_with(topic, 'sensors/gas/') OR starts_with(topic, 'power/plug/')
+),
+p AS (
+  SELECT message_id, device_id, received_at,
+    CASE WHEN starts_with(topic, 'sensors/climate/') THEN 'climate' WHEN starts_with(topic, 'sensors/gas/') THEN 'gas' ELSE 'plug' END AS kind,
+    regexp_replace(payload, '([:\[,]\s*)-?(NaN|Infinity)(\s*[,}\]])', '\1null\3', 'g') AS j
+  FROM m
+),
+o AS (
+  SELECT * FROM p WHERE json_valid(j) AND json_type(j) = 'OBJECT' AND coalesce(json_extract_string(j, '$.status') <> 'error', true)
+)"""
+
+
+def _num_sql(path: str) -> str:
+    return f"CASE WHEN json_type(j, '{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(j, '{path}')::DOUBLE END"
+
+
+# Reference SQL (DuckDB): typed readings of climate, gas and plug messages in long form.
+SENSOR_READINGS_SQL = r"""
+WITH""" + _SENSOR_MESSAGES_SQL + r""",
+v AS (
+  SELECT message_id, device_id, kind, received_at,
+    coalesce(""" + _num_sql("$.temperature") + ", " + _num_sql("$.temp") + r""") AS temperature,
+    """ + _num_sql("$.humidity") + r""" AS humidity,
+    """ + _num_sql("$.barometric_pressure") + r""" AS barometric_pressure,
+    """ + _num_sql("$.co2_Levels") + r""" AS co2,
+    """ + _num_sql("$.total_volatile_compounds") + r""" AS tvoc,
+    """ + _num_sql("$.power_usage") + r""" AS power_usage,
+    """ + _num_sql("$.voltage") + r""" AS voltage,
+    """ + _num_sql("$.current") + r""" AS current
+  FROM o
+),
+c AS (SELECT * FROM v WHERE kind <> 'climate' OR (temperature IS NOT NULL AND humidity IS NOT NULL))
+SELECT * FROM (
+  SELECT message_id, device_id, kind, received_at, 'temperature' AS metric, temperature AS value FROM c WHERE kind = 'climate'
+  UNION ALL SELECT message_id, device_id, kind, received_at, 'humidity', humidity FROM c WHERE kind = 'climate'
+  UNION ALL SELECT message_id, device_id, kind, received_at, 'barometric_pressure', barometric_pressure FROM c WHERE kind = 'climate'
+  UNION ALL SELECT message_id, device_id, kind, received_at, 'co2', co2 FROM c WHERE kind = 'gas'
+  UNION ALL SELECT message_id, device_id, kind, received_at, 'tvoc', tvoc FROM c WHERE kind = 'gas'
+  UNION ALL SELECT message_id, device_id, kind, received_at, 'power_usage', power_usage FROM c WHERE kind = 'plug'
+  UNION ALL SELECT message_id, device_id, kind, received_at, 'voltage', voltage FROM c WHERE kind = 'plug'
+  UNION ALL SELECT message_id, device_id, kind, received_at, 'current', current FROM c WHERE kind = 'plug'
+) WHERE value IS NOT NULL
+"""
+
+
+def _half_up_sql(expr: str, places: int) -> str:
+    return f"round(({expr})::VARCHAR::DECIMAL(38, 18), {places})::DOUBLE"
+
+
+# Reference SQL (DuckDB): host samples of both board types in one shape.
+HOST_METRICS_SQL = r"""
+WITH m AS (SELECT DISTINCT ON (message_id) * FROM device_messages WHERE starts_with(topic, 'hosts/metrics/')),
+o AS (
+  SELECT message_id, device_id, received_at, regexp_replace(payload, '([:\[,]\s*)-?(NaN|Infinity)(\s*[,}\]])', '\1null\3', 'g') AS j
+  FROM m
+),
+v AS (
+  SELECT message_id, device_id, received_at,
+    coalesce(""" + _num_sql("$.cpuUse") + ", " + _num_sql("$.cpu_utilization") + r""") AS cpu,
+    coalesce(""" + _num_sql("$.ramUse") + ", " + _num_sql("$.ram_utilization") + r""") AS ram,
+    coalesce(""" + _num_sql("$.cpuFreq") + ", " + _num_sql("$.cpu_freq") + r""") AS freq,
+    """ + _num_sql("$.cpuTemp") + r""" AS cpu_temp,
+    CASE WHEN json_type(j, '$.coreCount') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(j, '$.coreCount')::DOUBLE::INTEGER END AS core_count
+  FROM o WHERE json_valid(j) AND json_type(j) = 'OBJECT'
+)
+SELECT message_id, device_id, received_at,
+  """ + _half_up_sql("cpu", 1) + r""" AS cpu_utilization,
+  """ + _half_up_sql("ram / 1073741824", 2) + r""" AS ram_gib,
+  """ + _half_up_sql("freq", 1) + r""" AS cpu_freq,
+  cpu_temp, core_count
+FROM v
+"""

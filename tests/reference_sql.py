@@ -45,6 +45,8 @@ def _norm(v):
         return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).to_pydatetime()
     if isinstance(v, datetime.datetime):
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     try:
