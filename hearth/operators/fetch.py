@@ -93,7 +93,7 @@ def conditional_fetch(requests: DataFrame, transport: Transport, fetched_at: Col
     (the stored validators) plus anything the transport reads."""
     replies = requests.mapInPandas(_run(transport), RESPONSE_SCHEMA)
     joined = requests.select("page_key", "url", "etag", "last_modified").join(replies, "page_key")
-    not_modified = F.col("http_status") == 304
+    not_modified = F.coalesce(F.col("http_status") == 304, F.lit(False))
     return joined.select(
         "page_key", "url", fetched_at.alias("requested_at"), "http_status", "final_url",
         F.when(not_modified, F.coalesce("new_etag", "etag")).otherwise(F.col("new_etag")).alias("etag"),
