@@ -2,7 +2,7 @@
 
 Stored tables only grow by rows dated after everything already stored. A
 replay of many landings per series is a running maximum over the series'
-landings in order, so it is one window per series instead of a driver loop.
+landings in order, so it is one window per series instead of a loop on the Spark driver.
 """
 
 from __future__ import annotations
