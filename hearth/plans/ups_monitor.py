@@ -135,3 +135,67 @@ SELECT *, (battery_level IS NOT NULL AND battery_run_time IS NOT NULL AND batter
   AND ups_status IS NOT NULL AND device_model IS NOT NULL) AS complete
 FROM typed
 """
+
+_POLLS_SQL = "p AS (" + STATUS_FIELDS_SQL + ")"
+
+_LOAD_ALERTS_SQL = r""",
+l AS (SELECT * FROM p WHERE load_percentage IS NOT NULL),
+lr AS (
+  SELECT *, sum(CASE WHEN load_percentage <= 50 THEN 1 ELSE 0 END)
+    OVER (PARTITION BY device_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS run
+  FROM l
+),
+lh AS (SELECT *, row_number() OVER (PARTITION BY device_id, run ORDER BY ts, seq) AS k FROM lr WHERE load_percentage > 50),
+load_alerts AS (SELECT device_id, ts, seq, load_percentage FROM lh WHERE k % 46 = 0)"""
+
+_POWER_EVENTS_SQL = r""",
+s AS (SELECT * FROM p WHERE ups_status IS NOT NULL),
+o AS (
+  SELECT *, sum(CASE WHEN ups_status = 'OL CHRG' THEN 1 ELSE 0 END)
+    OVER (PARTITION BY device_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS epoch
+  FROM s
+),
+ob AS (SELECT *, row_number() OVER (PARTITION BY device_id, epoch ORDER BY ts, seq) AS n FROM o WHERE ups_status = 'OB DISCHRG'),
+outages AS (SELECT device_id, epoch FROM ob GROUP BY device_id, epoch),
+power_events AS (
+  SELECT device_id, ts, seq, 'power_loss' AS event, n = 1 AS starts FROM ob WHERE (n - 1) % 16 = 0
+  UNION ALL
+  SELECT o.device_id, o.ts, o.seq, 'power_restored' AS event, false AS starts
+  FROM o JOIN outages g ON g.device_id = o.device_id AND g.epoch = o.epoch - 1 WHERE o.ups_status = 'OL CHRG'
+)"""
+
+_STATUS_ALERTS_SQL = r""",
+a AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS k
+  FROM p WHERE ups_status IS NOT NULL AND ups_status NOT IN ('OL', 'OB DISCHRG')
+),
+status_alerts AS (SELECT device_id, ts, seq, ups_status FROM a WHERE k % 31 = 0)"""
+
+# Reference SQL (DuckDB): sustained-load alerts, written as runs of hot polls between normal ones.
+SUSTAINED_LOAD_SQL = "WITH " + _POLLS_SQL + _LOAD_ALERTS_SQL + "\nSELECT * FROM load_alerts"
+
+# Reference SQL (DuckDB): power events, written as epochs between charging polls.
+POWER_EVENTS_SQL = "WITH " + _POLLS_SQL + _POWER_EVENTS_SQL + "\nSELECT device_id, ts, seq, event FROM power_events"
+
+# Reference SQL (DuckDB): abnormal-status alerts, every 31st unusual poll.
+ABNORMAL_STATUS_SQL = "WITH " + _POLLS_SQL + _STATUS_ALERTS_SQL + "\nSELECT * FROM status_alerts"
+
+# Reference SQL (DuckDB): per device and UTC day, polls, outages and alerts.
+DAILY_HEALTH_SQL = "WITH " + _POLLS_SQL + _LOAD_ALERTS_SQL + _POWER_EVENTS_SQL + _STATUS_ALERTS_SQL + r""",
+days AS (
+  SELECT device_id, (ts AT TIME ZONE 'UTC')::DATE AS day, count(*) AS polls, count(*) FILTER (WHERE complete) AS complete,
+    max(load_percentage) AS max_load
+  FROM p GROUP BY ALL
+),
+pe AS (
+  SELECT device_id, (ts AT TIME ZONE 'UTC')::DATE AS day, count(*) FILTER (WHERE event = 'power_loss' AND starts) AS outages,
+    count(*) FILTER (WHERE event = 'power_loss') AS power_loss_events
+  FROM power_events GROUP BY ALL
+),
+la AS (SELECT device_id, (ts AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n FROM load_alerts GROUP BY ALL),
+sa AS (SELECT device_id, (ts AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n FROM status_alerts GROUP BY ALL)
+SELECT d.device_id, d.day, d.polls, d.complete, coalesce(pe.outages, 0) AS outages, coalesce(pe.power_loss_events, 0) AS power_loss_events,
+  coalesce(la.n, 0) AS sustained_load_alerts, coalesce(sa.n, 0) AS abnormal_status_alerts, d.max_load
+FROM days d
+LEFT JOIN pe USING (device_id, day) LEFT JOIN la USING (device_id, day) LEFT JOIN sa USING (device_id, day)
+"""
