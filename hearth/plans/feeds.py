@@ -294,3 +294,97 @@ SELECT payload_id, tailnet, device_name, hostname, seconds_since_seen,
   round(latency::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS latency_ms
 FROM v
 """
+
+_NUM = "('DOUBLE', 'BIGINT', 'UBIGINT')"
+
+# Reference SQL (DuckDB): carbon monoxide and particulates from schema-valid air-quality payloads.
+AIR_QUALITY_SQL = r"""
+WITH""" + _USABLE_SQL + r""",
+ok AS (
+  SELECT * FROM usable WHERE source = 'air_quality' AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.list') = 'ARRAY' AND json_type(body, '$.list[0]') = 'OBJECT'
+    AND json_type(body, '$.list[0].components') = 'OBJECT'
+    AND json_type(body, '$.list[0].components.co') IN """ + _NUM + r"""
+    AND json_type(body, '$.list[0].components.pm2_5') IN """ + _NUM + r"""
+    AND json_type(body, '$.list[0].components.pm10') IN """ + _NUM + r"""
+)
+SELECT payload_id, target AS city, fetched_at,
+  json_extract(body, '$.list[0].components.co')::DOUBLE AS carbon_monoxide,
+  json_extract(body, '$.list[0].components.pm2_5')::DOUBLE AS pm_2,
+  json_extract(body, '$.list[0].components.pm10')::DOUBLE AS pm_10
+FROM ok
+"""
+
+# Reference SQL (DuckDB): CI minutes from usage payloads with numeric totals.
+CI_USAGE_SQL = r"""
+WITH""" + _USABLE_SQL + r"""
+SELECT payload_id, target AS repo, fetched_at,
+  json_extract(body, '$.total_minutes_used')::DOUBLE AS total_minutes,
+  json_extract(body, '$.total_paid_minutes_used')::DOUBLE AS paid_minutes,
+  CASE WHEN json_type(body, '$.included_minutes') IN """ + _NUM + r""" THEN json_extract(body, '$.included_minutes')::DOUBLE END AS included_minutes
+FROM usable WHERE source = 'ci_usage'
+  AND json_type(body, '$.total_minutes_used') IN """ + _NUM + r""" AND json_type(body, '$.total_paid_minutes_used') IN """ + _NUM + r"""
+"""
+
+# Reference SQL (DuckDB): the first forecast slot of each forecast as predicted weather.
+WEATHER_FORECAST_SQL = r"""
+WITH""" + _USABLE_SQL + r""",
+f AS (SELECT *, json_extract(body, '$.list[0]') AS s FROM usable WHERE source = 'weather_forecast' AND json_type(body, '$.list') = 'ARRAY'),
+ok AS (
+  SELECT * FROM f WHERE s IS NOT NULL AND json_type(s) = 'OBJECT'
+    AND json_type(s, '$.weather') = 'ARRAY' AND json_type(s, '$.weather[0]') = 'OBJECT'
+    AND json_type(s, '$.weather[0].main') = 'VARCHAR' AND json_type(s, '$.weather[0].description') = 'VARCHAR'
+    AND json_type(s, '$.main') = 'OBJECT'
+    AND json_type(s, '$.main.temp') IN """ + _NUM + r""" AND json_type(s, '$.main.feels_like') IN """ + _NUM + r"""
+    AND json_type(s, '$.main.temp_min') IN """ + _NUM + r""" AND json_type(s, '$.main.temp_max') IN """ + _NUM + r"""
+    AND json_type(s, '$.main.pressure') IN """ + _NUM + r""" AND json_type(s, '$.main.humidity') IN """ + _NUM + r"""
+    AND json_type(s, '$.wind') = 'OBJECT' AND json_type(s, '$.wind.speed') IN """ + _NUM + r"""
+    AND (json_type(s, '$.dt') IN ('BIGINT', 'UBIGINT')
+         OR (json_type(s, '$.dt') = 'DOUBLE' AND json_extract(s, '$.dt')::DOUBLE = floor(json_extract(s, '$.dt')::DOUBLE)))
+)
+SELECT payload_id, target AS city, fetched_at,
+  json_extract_string(s, '$.weather[0].main') AS predicted_weather,
+  json_extract_string(s, '$.weather[0].description') AS predicted_description,
+  json_extract(s, '$.main.temp')::DOUBLE AS predicted_temp,
+  json_extract(s, '$.main.feels_like')::DOUBLE AS predicted_feels_like,
+  json_extract(s, '$.main.temp_min')::DOUBLE AS predicted_low,
+  json_extract(s, '$.main.temp_max')::DOUBLE AS predicted_high,
+  json_extract(s, '$.main.pressure')::DOUBLE AS predicted_barometric_pressure,
+  json_extract(s, '$.main.humidity')::DOUBLE AS predicted_humidity,
+  json_extract(s, '$.wind.speed')::DOUBLE AS predicted_wind,
+  json_extract(s, '$.dt')::DOUBLE::BIGINT AS predicted_time_stamp
+FROM ok
+"""
+
+# Reference SQL (DuckDB): text quote fields as decimals and the percent change from open.
+GLOBAL_QUOTE_SQL = r"""
+WITH""" + _USABLE_SQL + r""",
+q AS (
+  SELECT payload_id, target AS symbol, fetched_at,
+    try_cast(trim(json_extract_string(body, '$."Global Quote"."02. open"')) AS DECIMAL(30, 12)) AS o,
+    try_cast(trim(json_extract_string(body, '$."Global Quote"."05. price"')) AS DECIMAL(30, 12)) AS p,
+    try_cast(trim(json_extract_string(body, '$."Global Quote"."09. change"')) AS DECIMAL(30, 12)) AS c
+  FROM usable WHERE source = 'global_quote' AND json_type(body, '$."Global Quote"') = 'OBJECT'
+)
+SELECT payload_id, symbol, fetched_at, o::DOUBLE AS open, p::DOUBLE AS price, c::DOUBLE AS change,
+  CASE WHEN o <> 0 THEN (sign(c * o) * floor((abs(c) * 100000000 / abs(o) * 2 + 10000) / 20000) / 10000 * 100)::DOUBLE END AS change_per
+FROM q
+"""
+
+# Reference SQL (DuckDB): age and stability of every tag in each image's newest listing.
+IMAGE_AGES_SQL = r"""
+WITH""" + _USABLE_SQL + r""",
+r AS (SELECT * FROM usable WHERE source = 'registry_tags'),
+newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY target ORDER BY fetched_at DESC, payload_id DESC) AS rn FROM r) WHERE rn = 1),
+t AS (SELECT target AS image, fetched_at, unnest(json_extract(body, '$.results[*]')) AS item FROM newest WHERE json_type(body, '$.results') = 'ARRAY'),
+v AS (
+  SELECT image, json_extract_string(item, '$.name') AS tag,
+    try_cast(trim(json_extract_string(item, '$.last_updated')) AS TIMESTAMPTZ) AS pushed_at, fetched_at
+  FROM t
+),
+a AS (SELECT *, floor(epoch_us(fetched_at) / 1000000) - floor(epoch_us(pushed_at) / 1000000) AS secs FROM v)
+SELECT image, tag, pushed_at,
+  (sign(secs) * floor((abs(secs) * 2 + 36) / 72) / 100)::DOUBLE AS age_hours,
+  coalesce(sign(secs) * floor((abs(secs) * 2 + 36) / 72) / 100 > 1, false) AS stable
+FROM a
+"""

@@ -116,3 +116,89 @@ full_days AS (
 SELECT curve, date, "1_mo", "2_mo", "3_mo", "4_mo", "6_mo", "1_yr", "2_yr", "3_yr", "5_yr", "7_yr", "10_yr", "20_yr", "30_yr"
 FROM (SELECT *, row_number() OVER (PARTITION BY curve, date ORDER BY fetched_at DESC, payload_id DESC) AS rn FROM full_days) WHERE rn = 1
 """
+
+# Reference SQL (DuckDB): every dated CSV line of every usable curve file.
+YIELD_CSV_ROWS_SQL = YIELD_CURVE_LOAD_SQL.split("full_days AS (")[0].rstrip().rstrip(",") + r"""
+SELECT payload_id, curve, date, "1_mo", "2_mo", "3_mo", "4_mo", "6_mo", "1_yr", "2_yr", "3_yr", "5_yr", "7_yr", "10_yr", "20_yr", "30_yr"
+FROM v WHERE date IS NOT NULL
+"""
+
+_TENOR_ROWS_SQL = r"""
+ranked AS (SELECT *, row_number() OVER (PARTITION BY curve ORDER BY date DESC) AS r FROM clean),
+picked AS (
+  SELECT *, 'latest' AS snapshot FROM ranked WHERE r = 1
+  UNION ALL SELECT *, 'six_month' FROM ranked WHERE r = 125
+  UNION ALL SELECT *, 'year_ago' FROM ranked WHERE r = 251
+  UNION ALL SELECT *, 'baseline' FROM ranked WHERE date = DATE '2026-01-02'
+),
+tenors AS (
+  SELECT curve, snapshot, date, unnest(['1mo', '2mo', '3mo', '4mo', '6mo', '1yr', '2yr', '3yr', '5yr', '7yr', '10yr', '20yr', '30yr']) AS ttm,
+    unnest(range(1, 14)) AS tenor_order,
+    unnest(["1_mo", "2_mo", "3_mo", "4_mo", "6_mo", "1_yr", "2_yr", "3_yr", "5_yr", "7_yr", "10_yr", "20_yr", "30_yr"]) AS ytm
+  FROM picked
+)"""
+
+# Reference SQL (DuckDB): latest, six-month, year-ago and baseline curves as tenor rows.
+YIELD_CURVE_PREPARE_SQL = "WITH clean AS (" + YIELD_CURVE_LOAD_SQL + ")," + _TENOR_ROWS_SQL + r"""
+SELECT curve, snapshot, date, ttm, tenor_order::INTEGER AS tenor_order, ytm FROM tenors
+"""
+
+# Reference SQL (DuckDB): the four snapshot curves side by side per bond term.
+YIELD_CURVE_TRANSPOSE_SQL = "WITH clean AS (" + YIELD_CURVE_LOAD_SQL + ")," + _TENOR_ROWS_SQL + r"""
+SELECT curve, ttm AS bond_term, tenor_order::INTEGER AS tenor_order,
+  max(ytm) FILTER (WHERE snapshot = 'latest') AS latest,
+  max(ytm) FILTER (WHERE snapshot = 'six_month') AS six_month,
+  max(ytm) FILTER (WHERE snapshot = 'year_ago') AS year_ago,
+  max(ytm) FILTER (WHERE snapshot = 'baseline') AS baseline
+FROM tenors GROUP BY curve, ttm, tenor_order
+"""
+
+# Reference SQL (DuckDB): replay of daily curve files, newest complete day appended only when after the stored maximum.
+YIELD_DAILY_APPEND_SQL = "WITH rows_ AS (" + YIELD_CSV_ROWS_SQL + r"""),
+meta AS (SELECT payload_id, fetched_at FROM api_payloads),
+full_days AS (
+  SELECT r.*, m.fetched_at FROM rows_ r JOIN meta m USING (payload_id)
+  WHERE "1_mo" IS NOT NULL AND "2_mo" IS NOT NULL AND "3_mo" IS NOT NULL AND "4_mo" IS NOT NULL AND "6_mo" IS NOT NULL
+    AND "1_yr" IS NOT NULL AND "2_yr" IS NOT NULL AND "3_yr" IS NOT NULL AND "5_yr" IS NOT NULL AND "7_yr" IS NOT NULL
+    AND "10_yr" IS NOT NULL AND "20_yr" IS NOT NULL AND "30_yr" IS NOT NULL
+),
+offers AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payload_id ORDER BY date DESC) AS k FROM full_days) WHERE k = 1),
+walk AS (
+  SELECT *, max(date) OVER (PARTITION BY curve ORDER BY fetched_at, payload_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_max
+  FROM offers
+)
+SELECT curve, date, payload_id, "1_mo", "2_mo", "3_mo", "4_mo", "6_mo", "1_yr", "2_yr", "3_yr", "5_yr", "7_yr", "10_yr", "20_yr", "30_yr"
+FROM walk WHERE before_max IS NULL OR date > before_max
+"""
+
+# Reference SQL (DuckDB): replay of bond responses per series: backfill from the first, then newer first entries only.
+BOND_APPEND_SQL = r"""
+WITH""" + _USABLE_SQL + r""",
+b AS (SELECT *, row_number() OVER (PARTITION BY target ORDER BY fetched_at, payload_id) AS landing FROM usable WHERE source = 'bond_series'),
+arr AS (SELECT payload_id, target AS series, fetched_at, landing, json_extract(body, '$.data[*]') AS items FROM b WHERE json_type(body, '$.data') = 'ARRAY'),
+e AS (SELECT payload_id, series, fetched_at, landing, unnest(items) AS item, generate_subscripts(items, 1) AS pos FROM arr),
+v AS (
+  SELECT payload_id, series, fetched_at, landing, pos, trim(json_extract_string(item, '$.date')) AS dt, trim(json_extract_string(item, '$.value')) AS val
+  FROM e WHERE (landing = 1 AND pos <= 1200) OR (landing > 1 AND pos = 1)
+),
+ok AS (
+  SELECT payload_id, series, fetched_at, landing, pos, try_strptime(dt, '%Y-%m-%d')::DATE AS date, val::DOUBLE AS rate FROM v
+  WHERE regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(dt, '%Y-%m-%d') IS NOT NULL
+    AND regexp_full_match(val, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+),
+backfill AS (
+  SELECT series, date, rate, payload_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY series, date ORDER BY pos) AS k FROM ok WHERE landing = 1
+  ) WHERE k = 1
+),
+start AS (SELECT series, max(date) AS start_max FROM backfill GROUP BY series),
+offers AS (
+  SELECT o.*, s.start_max,
+    max(o.date) OVER (PARTITION BY o.series ORDER BY o.fetched_at, o.payload_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_max
+  FROM ok o LEFT JOIN start s USING (series) WHERE o.landing > 1
+)
+SELECT series, date, rate, payload_id FROM backfill
+UNION ALL
+SELECT series, date, rate, payload_id FROM offers
+WHERE greatest(start_max, before_max) IS NULL OR date > greatest(start_max, before_max)
+"""
