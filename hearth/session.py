@@ -32,7 +32,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        try:
+            value = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext only carry the setting
+            value = None
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for state and outputs"
