@@ -109,12 +109,17 @@ def ups_alerts(dumps: DataFrame, lateness: str = UPS_LATENESS) -> DataFrame:
 def start_ups_monitor(dumps: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
     """Start the alert stream and the points stream (complete polls, partitioned by day)."""
     alerts = to_files(ups_alerts(dumps), f"{out}/alerts", f"{checkpoint}/alerts")
-    parsed = ups.parse_rows(dumps)
-    points = ups.complete_polls(parsed).withColumn("date", F.to_date("ts"))
-    points_q = keyed_append_stream(points, f"{out}/points", f"{checkpoint}/points", ["device_id", "seq"], "date")
+    points = ups.complete_polls(_distinct_polls(dumps)).withColumn("date", F.to_date("ts"))
+    points_q = to_files(points, f"{out}/points", f"{checkpoint}/points", ["date"])
     return [alerts, points_q]
 
 
+def _distinct_polls(dumps: DataFrame, lateness: str = UPS_LATENESS) -> DataFrame:
+    """Parsed polls, each (device_id, seq) once. Copies share their poll time, and polls
+    arrive at most two days late, so de-duplication state is kept only within the watermark."""
+    return ups.parse_rows(dumps.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["device_id", "seq"]))
+
+
 def air_alerts(frames: DataFrame) -> DataFrame:
     """Threshold alerts per frame; repeated frames are removed at the sink."""
     alerts = telemetry.air_threshold_alerts(telemetry.particulate_readings(frames, distinct=False))
@@ -184,7 +189,7 @@ def silences_as_of(events: DataFrame, as_of, timeout_seconds: int = telemetry.HE
 
 def publish_messages(dumps: DataFrame) -> DataFrame:
     """One JSON message per complete poll on the device's topic, keyed ``device#seq``."""
-    polls = ups.complete_polls(ups.parse_rows(dumps))
+    polls = ups.complete_polls(_distinct_polls(dumps))
     payload = F.to_json(F.struct(*[F.col(f) for _, f in ups.STATUS_FIELDS]))
     return polls.select(
         F.concat(F.col("device_id"), F.lit("#"), F.col("seq").cast("string")).alias("message_id"),
@@ -195,5 +200,6 @@ def publish_messages(dumps: DataFrame) -> DataFrame:
 
 
 def start_publish(dumps: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Publish each complete poll once per message id, across restarts and redeliveries."""
-    return keyed_append_stream(publish_messages(dumps), out, checkpoint, ["message_id"], "date")
+    """Publish each complete poll once per message id, across restarts and redeliveries
+    (watermark-scoped de-duplication and the exactly-once file sink)."""
+    return to_files(publish_messages(dumps), out, checkpoint, ["date"])
