@@ -22,9 +22,21 @@ SESSION_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs assume to an existing session."""
+    """Apply the runtime settings the jobs assume to an existing session.
+
+    When ``spark.checkpoint.dir`` is set on the session but the SparkContext has
+    no checkpoint folder yet, the context is pointed at it, so lineage cuts
+    (``DataFrame.checkpoint``) land in the cluster's shared folder.
+    """
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext manage checkpoints remotely
+        context = None
+    if shared and context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(shared)
     return spark
 
 
