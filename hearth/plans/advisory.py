@@ -216,3 +216,106 @@ agg AS (
 SELECT t.alert_id, a.notified_at, a.last_message_at, coalesce(a.reminder_count, 0)::INTEGER AS reminder_count
 FROM tracked t LEFT JOIN agg a USING (alert_id)
 """
+
+# The lifecycle replay in DuckDB: sightings of each alert across its repository's syncs,
+# comparing the twelve review fields directly (equal fields give equal fingerprints).
+_LIFECYCLE_SQL = r"""
+n AS (""" + ALERT_NORMALIZE_SQL + r"""),
+s AS (
+  SELECT sync_id, repo, started_at, complete,
+    row_number() OVER (PARTITION BY repo ORDER BY started_at, sync_id) AS rk
+  FROM advisory_syncs WHERE http_status IS NOT NULL
+),
+sn AS (
+  SELECT *, min(CASE WHEN complete THEN rk END) OVER (PARTITION BY repo ORDER BY rk ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_rk
+  FROM s
+),
+sx AS (SELECT a.*, b.sync_id AS next_sync_id, b.started_at AS next_at FROM sn a LEFT JOIN sn b ON b.repo = a.repo AND b.rk = a.next_rk),
+seen AS (
+  SELECT n.*, sx.started_at AS t, sx.rk, sx.next_rk, sx.next_sync_id, sx.next_at,
+    struct_pack(n.source_state, n.package_name, n.ecosystem, n.manifest_path, n.scope, n.relationship, n.severity, n.summary,
+                n.cve_id, n.ghsa_id, n.vulnerable_version_range, n.first_patched_version) AS f
+  FROM n JOIN sx ON sx.sync_id = n.sync_id
+),
+w AS (
+  SELECT *, lag(rk) OVER a AS prev_rk, lag(f) OVER a AS prev_f, lag(next_rk) OVER a AS prev_next_rk, lead(rk) OVER a AS next_seen_rk,
+    min(t) OVER (PARTITION BY alert_id) AS first_seen_at
+  FROM seen WINDOW a AS (PARTITION BY alert_id ORDER BY rk)
+),
+r AS (
+  SELECT *, CASE WHEN prev_rk IS NULL THEN 'new_alert'
+                 WHEN f IS DISTINCT FROM prev_f THEN 'alert_changed'
+                 WHEN prev_next_rk < rk THEN 'reopened_or_seen_open_again' END AS reason,
+    next_rk IS NOT NULL AND (next_seen_rk IS NULL OR next_rk < next_seen_rk) AS closes
+  FROM w
+),
+changes AS (
+  SELECT alert_id, reason, t AS changed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY rk DESC) AS k FROM r WHERE reason IS NOT NULL
+  ) WHERE k = 1
+),
+life AS (
+  SELECT l.alert_id, l.repo, l.alert_number, l.package_name, l.ecosystem, l.manifest_path, l.severity, l.review_group_key,
+    CASE WHEN l.closes THEN 'closed_pending_reason' ELSE 'open' END AS status,
+    true AS needs_review, c.reason AS review_reason, l.first_seen_at, l.t AS last_seen_open_at,
+    CASE WHEN l.closes THEN l.next_at ELSE c.changed_at END AS last_state_change_at,
+    CASE WHEN l.closes THEN l.next_at ELSE l.t END AS last_synced_at,
+    CASE WHEN l.closes THEN l.next_at END AS resolved_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY rk DESC) AS k FROM r) l
+  JOIN changes c USING (alert_id) WHERE l.k = 1
+)"""
+
+# Reference SQL (DuckDB): alerts received and closed by each sync that got a response.
+SYNC_SUMMARY_SQL = "WITH" + _LIFECYCLE_SQL + r""",
+received AS (SELECT sync_id, count(DISTINCT alert_id) AS received FROM n GROUP BY sync_id),
+closed AS (SELECT next_sync_id AS sync_id, count(*) AS closed FROM r WHERE closes GROUP BY next_sync_id)
+SELECT s.sync_id, s.repo, s.started_at, s.complete, coalesce(received, 0) AS received, coalesce(closed, 0) AS closed
+FROM s LEFT JOIN received USING (sync_id) LEFT JOIN closed USING (sync_id)
+"""
+
+# Reference SQL (DuckDB): the first 25 review groups of open alerts needing review.
+REVIEW_GROUPS_SQL = "WITH" + _LIFECYCLE_SQL + r""",
+todo AS (SELECT * FROM life WHERE status = 'open' AND needs_review),
+g AS (
+  SELECT repo, package_name, ecosystem, min(alert_number) AS min_alert_number, min(severity) AS severity,
+    max(CASE lower(trim(severity)) WHEN 'critical' THEN 4 WHEN 'high' THEN 3 WHEN 'medium' THEN 2 WHEN 'low' THEN 1 END) AS worst_rank,
+    count(*) AS alert_count,
+    list(alert_id ORDER BY alert_number, alert_id) AS alert_ids,
+    list(alert_number ORDER BY alert_number, alert_id) AS alert_numbers,
+    list(manifest_path ORDER BY alert_number, alert_id) AS manifest_paths
+  FROM todo GROUP BY repo, package_name, ecosystem
+)
+SELECT repo, package_name, ecosystem, min_alert_number, severity,
+  CASE worst_rank WHEN 4 THEN 'critical' WHEN 3 THEN 'high' WHEN 2 THEN 'medium' WHEN 1 THEN 'low' END AS worst_severity,
+  alert_count, alert_ids, alert_numbers, manifest_paths
+FROM g ORDER BY min_alert_number NULLS LAST, repo NULLS LAST, package_name NULLS LAST, ecosystem NULLS LAST LIMIT 25
+"""
+
+# Reference SQL (DuckDB): stored reviews applied to the lifecycle table.
+REVIEW_APPLY_SQL = "WITH" + _LIFECYCLE_SQL + r""",
+fresh AS (
+  SELECT * FROM (
+    SELECT v.alert_id, v.reviewed_at, v.recommendation,
+      row_number() OVER (PARTITION BY v.alert_id ORDER BY v.reviewed_at DESC, v.review_id DESC) AS k
+    FROM advisory_reviews v JOIN life l ON l.alert_id = v.alert_id WHERE v.reviewed_at >= l.last_state_change_at
+  ) WHERE k = 1
+)
+SELECT l.alert_id, CASE WHEN f.alert_id IS NOT NULL THEN false ELSE l.needs_review END AS needs_review,
+  coalesce(l.review_reason, 'manual_recheck') AS review_reason, f.reviewed_at AS last_researched_at, f.recommendation AS latest_recommendation
+FROM life l LEFT JOIN fresh f USING (alert_id)
+"""
+
+# Reference SQL (DuckDB): open reviewed alerts due a first message or a reminder at 2026-04-01.
+NOTIFICATIONS_DUE_SQL = "WITH" + _LIFECYCLE_SQL + r""",
+assessed AS (""" + LATEST_ASSESSMENT_SQL + r"""),
+state AS (""" + NOTIFICATION_STATE_SQL + r"""),
+d AS (
+  SELECT l.alert_id, l.repo, l.alert_number, a.severity, a.recommendation, st.notified_at, st.last_message_at, st.reminder_count,
+    CASE WHEN st.notified_at IS NULL THEN 'new'
+         WHEN st.last_message_at < TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 24 HOUR THEN 'reminder' END AS kind
+  FROM life l JOIN assessed a USING (alert_id) LEFT JOIN state st USING (alert_id) WHERE l.status = 'open'
+)
+SELECT alert_id, repo, alert_number, kind, (CASE WHEN kind = 'new' THEN 0 ELSE coalesce(reminder_count, 0) + 1 END)::INTEGER AS reminder_number,
+  severity, recommendation
+FROM d WHERE kind IS NOT NULL
+"""
