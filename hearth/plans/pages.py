@@ -249,3 +249,55 @@ SELECT page_key, s AS current_status, fetch_id AS reviewed_fetch_id, reviewed_at
   CASE WHEN s = 'undesired' THEN state_changed_at END AS undesired_since
 FROM last LEFT JOIN seen USING (page_key)
 """
+
+_RULES_SQL = r""",
+tg AS (SELECT DISTINCT * FROM watch_targets),
+variants AS (SELECT page_key, count(*) AS n FROM tg GROUP BY page_key),
+rule AS (
+  SELECT * FROM (
+    SELECT tg.page_key, coalesce(enabled, true) AS enabled, coalesce(reminder_interval_minutes, 60) AS interval_minutes,
+      coalesce(max_reminders, 0) AS max_reminders,
+      regexp_matches(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]') AND lower(split_part(url, '://', 1)) IN ('http', 'https')
+        AND coalesce(reminder_interval_minutes, 60) >= 1 AND coalesce(max_reminders, 0) >= 0 AND v.n = 1 AS valid,
+      row_number() OVER (PARTITION BY tg.page_key ORDER BY url) AS k
+    FROM tg JOIN variants v USING (page_key)
+  ) WHERE k = 1 AND valid AND enabled
+)"""
+
+_REMINDER_STATE_SQL = r""",
+applied AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY page_key ORDER BY reviewed_at DESC, review_id DESC) AS k FROM tl) WHERE k = 1),
+reset AS (SELECT page_key, max(CASE WHEN s = 'undesired' THEN state_changed_at END) AS reset_at FROM tl GROUP BY page_key),
+sent AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY attempted_at, delivery_id) AS k FROM deliveries
+    WHERE subject_kind = 'page' AND message_type = 'desired_reminder' AND http_status = 200 AND response_body = 'ok'
+  ) WHERE k = 1
+),
+rstate AS (
+  SELECT a.page_key, max(d.attempted_at) AS last_reminder_sent_at,
+    CASE WHEN max(d.attempted_at) IS NOT NULL THEN 'desired_reminder' END AS last_message_type,
+    count(d.attempted_at)::INTEGER AS reminder_count
+  FROM applied a LEFT JOIN reset r USING (page_key)
+  LEFT JOIN sent d ON d.subject_key = a.page_key AND (r.reset_at IS NULL OR d.attempted_at > r.reset_at)
+  GROUP BY a.page_key
+)"""
+
+# Reference SQL (DuckDB): desired-state reminders delivered since each page last became undesired.
+REMINDER_STATE_SQL = "WITH" + _VERDICT_CHECKS_SQL + _TIMELINE_SQL + _REMINDER_STATE_SQL + r"""
+SELECT page_key, last_reminder_sent_at, last_message_type, reminder_count FROM rstate
+"""
+
+# Reference SQL (DuckDB): reminder decisions at 2026-04-01 for pages in the desired state.
+REMINDERS_DUE_SQL = "WITH" + _VERDICT_CHECKS_SQL + _TIMELINE_SQL + _REMINDER_STATE_SQL + _RULES_SQL + r""",
+due_rows AS (
+  SELECT a.page_key, st.reminder_count, st.last_reminder_sent_at, rule.interval_minutes, rule.max_reminders,
+    CASE WHEN rule.page_key IS NULL THEN 'no_rule'
+         WHEN rule.max_reminders > 0 AND st.reminder_count >= rule.max_reminders THEN 'cap_reached'
+         WHEN st.last_reminder_sent_at IS NULL THEN 'first_reminder'
+         WHEN epoch_us(TIMESTAMPTZ '2026-04-01 00:00:00+00') - epoch_us(st.last_reminder_sent_at) >= rule.interval_minutes::BIGINT * 60000000
+           THEN 'reminder_interval_elapsed'
+         ELSE 'reminder_not_due' END AS decision
+  FROM applied a LEFT JOIN rstate st USING (page_key) LEFT JOIN rule USING (page_key) WHERE a.s = 'desired'
+)
+SELECT page_key, decision, decision IN ('first_reminder', 'reminder_interval_elapsed') AS due, coalesce(reminder_count, 0)::INTEGER AS reminder_count FROM due_rows
+"""

@@ -112,3 +112,29 @@ SELECT run_id, items, coalesce(model_calls, 0) AS model_calls, alerts, failures,
   CASE WHEN failures = items AND items > 0 THEN 'failed' WHEN failures > 0 THEN 'partial' ELSE 'completed' END AS status
 FROM per_run LEFT JOIN per_event USING (run_id)
 """
+
+# Reference SQL (DuckDB): one row per target run with its folded stage history.
+ROLLUP_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM run_stages),
+kv AS (
+  SELECT run_id, target_key, event_at, event_id, unnest(map_keys(metadata)) AS k, unnest(map_values(metadata)) AS v FROM e
+),
+last_kv AS (
+  SELECT run_id, target_key, k, v FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, target_key, k ORDER BY event_at DESC, event_id DESC) AS rn FROM kv
+  ) WHERE rn = 1
+),
+merged AS (SELECT run_id, target_key, map_from_entries(list(struct_pack(k := k, v := v) ORDER BY k)) AS metadata FROM last_kv GROUP BY ALL),
+t AS (
+  SELECT run_id, target_key, any_value(pipeline) AS pipeline,
+    arg_max(stage, (event_at, event_id)) AS last_stage, count(*) AS stage_count,
+    coalesce(list(error ORDER BY event_at, event_id) FILTER (WHERE error IS NOT NULL), []) AS errors,
+    coalesce(list(warning ORDER BY event_at, event_id) FILTER (WHERE warning IS NOT NULL), []) AS warnings,
+    min(event_at) AS started_at, max(event_at) AS ended_at
+  FROM e GROUP BY run_id, target_key
+)
+SELECT t.run_id, t.pipeline, t.target_key, t.last_stage, t.stage_count, coalesce(m.metadata, MAP {}) AS metadata, t.errors, t.warnings,
+  t.started_at, t.ended_at, (epoch_us(t.ended_at) - epoch_us(t.started_at)) / 1000000.0 AS duration_seconds,
+  coalesce(m.metadata['result'], 'incomplete') AS result
+FROM t LEFT JOIN merged m USING (run_id, target_key)
+"""

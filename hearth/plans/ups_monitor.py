@@ -199,3 +199,9 @@ SELECT d.device_id, d.day, d.polls, d.complete, coalesce(pe.outages, 0) AS outag
 FROM days d
 LEFT JOIN pe USING (device_id, day) LEFT JOIN la USING (device_id, day) LEFT JOIN sa USING (device_id, day)
 """
+
+# Reference SQL (DuckDB): complete polls as typed rows.
+STATUS_LOAD_SQL = "WITH " + _POLLS_SQL + r"""
+SELECT device_id, ts, seq, battery_level, battery_run_time, battery_voltage, input_voltage, load_percentage, max_power, ups_status, device_model
+FROM p WHERE complete
+"""
