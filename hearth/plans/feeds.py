@@ -388,3 +388,58 @@ SELECT image, tag, pushed_at,
   coalesce(sign(secs) * floor((abs(secs) * 2 + 36) / 72) / 100 > 1, false) AS stable
 FROM a
 """
+
+
+def _gate_sql() -> str:
+    """Build the schema-gate reference SQL: one SELECT per (source, JSON path)."""
+    ok = {
+        "object": "= 'OBJECT'", "array": "= 'ARRAY'", "string": "= 'VARCHAR'", "number": "IN " + _NUM,
+    }
+
+    def type_ok(path: str, kind: str) -> str:
+        t = f"json_type(body, '{path}')"
+        if kind == "integer":
+            return (f"({t} IN ('BIGINT', 'UBIGINT') OR ({t} = 'DOUBLE' AND "
+                    f"json_extract(body, '{path}')::DOUBLE = floor(json_extract(body, '{path}')::DOUBLE)))")
+        return f"coalesce({t} {ok[kind]}, false)"
+
+    # (source, shown path, JSON path, kind, ancestors as (JSON path, kind))
+    nodes = []
+    weather_root = [("$", "object")]
+    nodes += [("weather_current", "weather", "$.weather", "array", weather_root),
+              ("weather_current", "weather[0]", "$.weather[0]", "object", weather_root + [("$.weather", "array")])]
+    for f in ("main", "description"):
+        nodes.append(("weather_current", f"weather[0].{f}", f"$.weather[0].{f}", "string",
+                      weather_root + [("$.weather", "array"), ("$.weather[0]", "object")]))
+    nodes.append(("weather_current", "main", "$.main", "object", weather_root))
+    for f in ("temp", "feels_like", "temp_min", "temp_max", "pressure", "humidity"):
+        nodes.append(("weather_current", f"main.{f}", f"$.main.{f}", "number", weather_root + [("$.main", "object")]))
+    nodes += [("weather_current", "wind", "$.wind", "object", weather_root),
+              ("weather_current", "wind.speed", "$.wind.speed", "number", weather_root + [("$.wind", "object")]),
+              ("weather_current", "dt", "$.dt", "integer", weather_root)]
+    air = [("$", "object")]
+    nodes += [("air_quality", "list", "$.list", "array", air),
+              ("air_quality", "list[0]", "$.list[0]", "object", air + [("$.list", "array")]),
+              ("air_quality", "list[0].components", "$.list[0].components", "object", air + [("$.list", "array"), ("$.list[0]", "object")])]
+    for f in ("co", "pm2_5", "pm10"):
+        nodes.append(("air_quality", f"list[0].components.{f}", f"$.list[0].components.{f}", "number",
+                      air + [("$.list", "array"), ("$.list[0]", "object"), ("$.list[0].components", "object")]))
+    for f in ("pc", "o", "l", "dp"):
+        nodes.append(("stock_quote", f, f"$.{f}", "number", [("$", "object")]))
+
+    parts = []
+    for source, shown, path, kind, ancestors in nodes:
+        reached = " AND ".join(type_ok(p, k) for p, k in ancestors)
+        t = f"json_type(body, '{path}')"
+        rule = (f"CASE WHEN {t} IS NULL THEN 'missing' WHEN {t} = 'NULL' THEN 'null' "
+                f"WHEN NOT {type_ok(path, kind)} THEN 'wrong_type' END")
+        parts.append(f"SELECT payload_id, source, '{shown}' AS path, {rule} AS rule FROM g WHERE source = '{source}' AND {reached}")
+    for source in ("weather_current", "air_quality", "stock_quote"):
+        parts.append(f"SELECT payload_id, source, '$' AS path, 'wrong_type' AS rule FROM g "
+                     f"WHERE source = '{source}' AND NOT {type_ok('$', 'object')}")
+    return ("WITH" + _USABLE_SQL + ",\ng AS (SELECT * FROM usable WHERE source IN ('weather_current', 'air_quality', 'stock_quote'))\n"
+            "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE rule IS NOT NULL\n")
+
+
+# Reference SQL (DuckDB): every schema violation of usable weather, air and quote payloads.
+SCHEMA_GATE_SQL = _gate_sql()
