@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.functions import jsonv
-from hearth.operators.payloads import NUMBER, STRING, Node, violations
+from hearth.operators.payloads import STRING, Node, violations
 
 REPLY_SCHEMA = T.StructType([
     T.StructField("request_id", T.StringType()),

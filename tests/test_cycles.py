@@ -6,7 +6,6 @@ import datetime
 import json
 import random
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from hearth.operators import advisory, delivery, enrich, fetch, pages

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from hearth.operators import feeds, payloads, rates

@@ -6,7 +6,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from hearth.functions import html
 from hearth.operators import pages
