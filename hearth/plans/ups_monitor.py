@@ -80,6 +80,11 @@ def alert_monitor(spark: SparkSession, base: str) -> DataFrame:
     return alerts
 
 
+def outage_durations(spark: SparkSession, base: str) -> DataFrame:
+    """Per UPS outage: when it began, when mains power returned and how long it ran on battery."""
+    return ups.outage_durations(_flagged(spark, base, Run(spark, "ups_outage_durations")))
+
+
 def fleet_daily_health(spark: SparkSession, base: str) -> DataFrame:
     """Per device and day: polls, complete polls, outages, alert counts and peak load."""
     return ups.daily_health(_flagged(spark, base, Run(spark, "ups_fleet_daily_health")))
@@ -205,3 +210,16 @@ STATUS_LOAD_SQL = "WITH " + _POLLS_SQL + r"""
 SELECT device_id, ts, seq, battery_level, battery_run_time, battery_voltage, input_voltage, load_percentage, max_power, ups_status, device_model
 FROM p WHERE complete
 """
+
+# Reference SQL (DuckDB): outages as epochs between charging polls that hold on-battery polls.
+OUTAGE_DURATIONS_SQL = "WITH " + _POLLS_SQL + _POWER_EVENTS_SQL + r""",
+spans AS (
+  SELECT device_id, epoch, min(ts) AS started_at, count(*) AS polls_on_battery FROM ob GROUP BY device_id, epoch
+),
+restores AS (
+  SELECT o.device_id, o.epoch - 1 AS epoch, o.ts AS restored_at FROM o WHERE o.ups_status = 'OL CHRG'
+)
+SELECT s.device_id, (row_number() OVER (PARTITION BY s.device_id ORDER BY s.epoch))::INTEGER AS outage, s.started_at, r.restored_at,
+  s.polls_on_battery, round((epoch_us(r.restored_at) - epoch_us(s.started_at)) / 60000000.0, 2) AS minutes_on_battery
+FROM spans s LEFT JOIN restores r ON r.device_id = s.device_id AND r.epoch = s.epoch
+"""
