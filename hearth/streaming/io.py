@@ -25,12 +25,17 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def to_files(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> StreamingQuery:
+def _trigger(writer, every: str | None):
+    """Catch up on what has landed and stop (``every`` None), or run every ``every`` (e.g. "1 minute")."""
+    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+
+
+def to_files(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None, every: str | None = None) -> StreamingQuery:
     """Append a stream to Parquet with the exactly-once file sink (its log lives in ``path``)."""
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.trigger(availableNow=True).start(path)
+    return _trigger(writer, every).start(path)
 
 
 def idempotent_append(batch: DataFrame, path: str, keys: list[str], partition_col: str | None = None) -> None:
@@ -57,11 +62,11 @@ def idempotent_append(batch: DataFrame, path: str, keys: list[str], partition_co
         fresh.write.mode("append").parquet(path)
 
 
-def keyed_append_stream(stream: DataFrame, path: str, checkpoint: str, keys: list[str], partition_col: str | None = None) -> StreamingQuery:
-    """Start an available-now stream that appends each micro-batch idempotently by ``keys``."""
-    return (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _id: idempotent_append(df, path, keys, partition_col))
-        .trigger(availableNow=True)
-        .start()
+def keyed_append_stream(
+    stream: DataFrame, path: str, checkpoint: str, keys: list[str], partition_col: str | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Start a stream that appends each micro-batch idempotently by ``keys``."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, _id: idempotent_append(df, path, keys, partition_col)
     )
+    return _trigger(writer, every).start()
