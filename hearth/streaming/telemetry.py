@@ -106,11 +106,11 @@ def ups_alerts(dumps: DataFrame, lateness: str = UPS_LATENESS) -> DataFrame:
     )
 
 
-def start_ups_monitor(dumps: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
+def start_ups_monitor(dumps: DataFrame, out: str, checkpoint: str, every: str | None = None) -> list[StreamingQuery]:
     """Start the alert stream and the points stream (complete polls, partitioned by day)."""
-    alerts = to_files(ups_alerts(dumps), f"{out}/alerts", f"{checkpoint}/alerts")
+    alerts = to_files(ups_alerts(dumps), f"{out}/alerts", f"{checkpoint}/alerts", every=every)
     points = ups.complete_polls(_distinct_polls(dumps)).withColumn("date", F.to_date("ts"))
-    points_q = to_files(points, f"{out}/points", f"{checkpoint}/points", ["date"])
+    points_q = to_files(points, f"{out}/points", f"{checkpoint}/points", ["date"], every=every)
     return [alerts, points_q]
 
 
@@ -126,17 +126,17 @@ def air_alerts(frames: DataFrame) -> DataFrame:
     return alerts.withColumn("date", F.to_date("ts"))
 
 
-def start_air_alerts(frames: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    return keyed_append_stream(air_alerts(frames), out, checkpoint, ["device_id", "seq"], "date")
+def start_air_alerts(frames: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    return keyed_append_stream(air_alerts(frames), out, checkpoint, ["device_id", "seq"], "date", every)
 
 
 def readings(messages: DataFrame) -> DataFrame:
     return telemetry.sensor_readings(messages, distinct=False).withColumn("date", F.to_date("received_at"))
 
 
-def start_readings(messages: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_readings(messages: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Route sensor topics to typed readings; redelivered message ids are dropped at the sink."""
-    return keyed_append_stream(readings(messages), out, checkpoint, ["message_id", "metric"], "date")
+    return keyed_append_stream(readings(messages), out, checkpoint, ["message_id", "metric"], "date", every)
 
 
 HEARTBEAT_SCHEMA = "device_id string, kind string, silent_from timestamp, silent_until timestamp, gap_seconds long"
@@ -171,8 +171,8 @@ def heartbeat_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def start_heartbeat(messages: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    return to_files(heartbeat_events(messages), out, checkpoint)
+def start_heartbeat(messages: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    return to_files(heartbeat_events(messages), out, checkpoint, every=every)
 
 
 def silences_as_of(events: DataFrame, as_of, timeout_seconds: int = telemetry.HEARTBEAT_TIMEOUT_SECONDS) -> DataFrame:
@@ -199,7 +199,7 @@ def publish_messages(dumps: DataFrame) -> DataFrame:
     )
 
 
-def start_publish(dumps: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_publish(dumps: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Publish each complete poll once per message id, across restarts and redeliveries
     (watermark-scoped de-duplication and the exactly-once file sink)."""
-    return to_files(publish_messages(dumps), out, checkpoint, ["date"])
+    return to_files(publish_messages(dumps), out, checkpoint, ["date"], every=every)
