@@ -42,8 +42,11 @@ def normalize_targets(targets: DataFrame) -> DataFrame:
         "reminder_interval_minutes", "max_reminders", "desired_state_description", "undesired_state_description",
     ).dropDuplicates()
     w = Window.partitionBy("page_key")
+    # a key with differing rows keeps one of them, picked by a full ordering so reruns agree
+    order = ["url", "enabled", "css_selectors", "include_text_patterns", "reminder_interval_minutes",
+             "max_reminders", "desired_state_description", "undesired_state_description"]
     rows = rows.withColumn("_variants", F.count(F.lit(1)).over(w)).withColumn(
-        "_rn", F.row_number().over(w.orderBy("url", "reminder_interval_minutes", "max_reminders"))
+        "_rn", F.row_number().over(w.orderBy(*order))
     )
     rows = rows.filter("_rn = 1")
     empty = F.array().cast("array<string>")
