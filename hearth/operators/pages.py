@@ -355,7 +355,7 @@ def _open_requests(candidates: DataFrame, keys: list[str]) -> DataFrame:
     return walked.withColumn("_creator", F.lit(True))
 
 
-def review_queue(decided: DataFrame, hashes: DataFrame, reviews: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def review_queue(decided: DataFrame, reviews: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Assign every queued crawl to a review request, creating one only when no request for
     the same page and content is still open.
 

@@ -138,7 +138,7 @@ def page_review_cycle(spark: SparkSession, base: str, client: enrich.ModelClient
     sender = sender or delivery.RecordingSender()
     crawl, decided = page_jobs._decisions(spark, base, run)
     reviews = read_table(spark, base, "page_reviews")
-    queue = run.publish(pages.review_queue(decided, crawl.hashes, reviews), "queue")
+    queue = run.publish(pages.review_queue(decided, reviews), "queue")
     claimed = run.publish(pages.backlog_topk(queue, as_of_ts(), k), "claimed")
     requests = pages.review_requests(claimed, crawl.content, crawl.hits, crawl.targets)
     replies = run.publish(enrich.validate_replies(enrich.call_model(requests, PAGE_PROMPT, client),
@@ -227,7 +227,7 @@ def structured_enrich(spark: SparkSession, base: str) -> DataFrame:
     """Model calls over every open page review request and every advisory group needing review."""
     run = Run(spark, "structured_enrich")
     crawl, decided = page_jobs._decisions(spark, base, run)
-    queue = pages.review_queue(decided, crawl.hashes, read_table(spark, base, "page_reviews")).filter("created")
+    queue = pages.review_queue(decided, read_table(spark, base, "page_reviews")).filter("created")
     page_reqs = pages.review_requests(queue.select("request_id", "page_key"), crawl.content, crawl.hits, crawl.targets)
     page_out = enrich.validate_replies(enrich.call_model(page_reqs, PAGE_PROMPT, enrich.PageRuleReviewer()),
                                        enrich.PAGE_VERDICT_SCHEMA, enrich.PAGE_VERDICT_DDL)

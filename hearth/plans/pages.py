@@ -86,7 +86,7 @@ QUEUE_COLUMNS = ["fetch_id", "page_key", "request_id", "created", "request_reaso
 
 def _queue(spark: SparkSession, base: str, run: Run) -> tuple[DataFrame, DataFrame]:
     crawl, decided = _decisions(spark, base, run)
-    queue = run.publish(pages.review_queue(decided, crawl.hashes, _reviews(spark, base)), "queue")
+    queue = run.publish(pages.review_queue(decided, _reviews(spark, base)), "queue")
     queue.filter("created").select(
         "request_id", "page_key", "request_reason", "priority", "max_attempts", "requested_at",
         F.lit("pending").alias("status"), F.lit(0).alias("attempts"),

@@ -98,7 +98,7 @@ def test_change_detection_matches_loop(replay):
 
 
 def test_review_queue_matches_loop(replay):
-    q = pages.review_queue(replay["decided"], replay["spark_hashes"], replay["spark_reviews"], bucket_seconds=3 * 86400).toPandas()
+    q = pages.review_queue(replay["decided"], replay["spark_reviews"], bucket_seconds=3 * 86400).toPandas()
     decided = replay["decided"].toPandas()
     h = dict(zip(decided["fetch_id"], decided["content_hash"]))
     rv = replay["reviews"].drop_duplicates("review_id")
