@@ -57,6 +57,17 @@ def let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def materialize(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add column ``name`` = ``value``, evaluated once per row even when later filters use it.
+
+    A filter on a projected column is pushed below the projection with the
+    column's expression copied in, so the value would be computed twice. A
+    one-element ``inline`` is a generator, which filters are not pushed
+    through, so the value is computed once and read from there.
+    """
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
 def at(v: Column, path: str) -> Column:
     """The variant at a JSON path such as ``$.main.temp``; null when the path is absent."""
     return F.variant_get(v, path, "variant")

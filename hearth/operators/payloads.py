@@ -20,25 +20,31 @@ NON_JSON_SOURCES = ("rss", "yield_csv")
 INTAKE_COLUMNS = ["payload_id", "source", "target", "fetched_at", "usable", "reason"]
 
 
-def intake(payloads: DataFrame) -> DataFrame:
+def intake(payloads: DataFrame, keep_parsed: bool = False) -> DataFrame:
     """Mark every landed response usable or give the first reason it is not.
 
     Copies with equal source, target, fetched_at and body are one landing: the
     lowest payload_id is kept and the others are ``duplicate_landing``. The
     copy check is a window keyed by the landing itself, so the shuffle spreads
-    by content; it never groups a whole source into one task.
+    by content; it never groups a whole source into one task. JSON bodies are
+    parsed once, after that shuffle; with ``keep_parsed`` the parsed document
+    stays as column ``v`` for the loads.
     """
     landing = Window.partitionBy("source", "target", "fetched_at", "body")
     body = F.col("body")
     status = F.col("http_status")
+    json_source = ~F.col("source").isin(*NON_JSON_SOURCES)
+    staged = payloads.withColumn("_first", F.min("payload_id").over(landing))
+    staged = jsonv.materialize(staged, F.when(json_source, jsonv.parsed(body)), "v")
     reason = (
-        F.when(F.col("payload_id") != F.min("payload_id").over(landing), F.lit("duplicate_landing"))
+        F.when(F.col("payload_id") != F.col("_first"), F.lit("duplicate_landing"))
         .when(status.isNull(), F.lit("transport_error"))
         .when(status != 200, F.lit("http_error"))
         .when(body.isNull() | (strip_ws(body) == ""), F.lit("empty_body"))
-        .when(~F.col("source").isin(*NON_JSON_SOURCES) & jsonv.parse(body).isNull(), F.lit("invalid_json"))
+        .when(json_source & F.col("v").isNull(), F.lit("invalid_json"))
     )
-    return payloads.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
+    out = staged.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull()).drop("_first")
+    return out if keep_parsed else out.drop("v")
 
 
 def usable(payloads: DataFrame, *sources: str) -> DataFrame:
@@ -48,9 +54,9 @@ def usable(payloads: DataFrame, *sources: str) -> DataFrame:
     the Parquet scan only returns the sources asked for.
     """
     picked = payloads.filter(F.col("source").isin(*sources)) if sources else payloads
-    out = intake(picked).filter("usable").drop("usable", "reason")
-    if not set(sources) & set(NON_JSON_SOURCES):
-        out = jsonv.with_parsed(out, "body")
+    out = intake(picked, keep_parsed=True).filter("usable").drop("usable", "reason")
+    if set(sources) & set(NON_JSON_SOURCES):
+        out = out.drop("v")
     return out
 
 
