@@ -255,7 +255,7 @@ changes AS (
   ) WHERE k = 1
 ),
 life AS (
-  SELECT l.alert_id, l.repo, l.alert_number, l.package_name, l.ecosystem, l.manifest_path, l.severity, l.review_group_key,
+  SELECT l.alert_id, l.sync_id AS last_sync_id, l.repo, l.alert_number, l.package_name, l.ecosystem, l.manifest_path, l.severity, l.review_group_key,
     CASE WHEN l.closes THEN 'closed_pending_reason' ELSE 'open' END AS status,
     true AS needs_review, c.reason AS review_reason, l.first_seen_at, l.t AS last_seen_open_at,
     CASE WHEN l.closes THEN l.next_at ELSE c.changed_at END AS last_state_change_at,
@@ -319,3 +319,36 @@ SELECT alert_id, repo, alert_number, kind, (CASE WHEN kind = 'new' THEN 0 ELSE c
   severity, recommendation
 FROM d WHERE kind IS NOT NULL
 """
+
+
+def _json_string_sql(col: str) -> str:
+    """DuckDB expression: the column as Python's ``json.dumps`` writes a string (ASCII only)."""
+    chars = (
+        f"list_aggregate(list_transform(string_split({col}, ''), lambda ch: CASE "
+        "WHEN ch = '\"' THEN '\\\"' WHEN ch = '\\' THEN '\\\\' "
+        "WHEN ch = chr(10) THEN '\\n' WHEN ch = chr(13) THEN '\\r' WHEN ch = chr(9) THEN '\\t' "
+        "WHEN ch = chr(8) THEN '\\b' WHEN ch = chr(12) THEN '\\f' "
+        "WHEN unicode(ch) < 32 OR (unicode(ch) >= 127 AND unicode(ch) < 65536) THEN printf('\\u%04x', unicode(ch)) "
+        "WHEN unicode(ch) >= 65536 THEN printf('\\u%04x\\u%04x', 55296 + ((unicode(ch) - 65536) >> 10), 56320 + ((unicode(ch) - 65536) & 1023)) "
+        "ELSE ch END), 'string_agg', '')"
+    )
+    return f"CASE WHEN {col} IS NULL THEN 'null' WHEN {col} = '' THEN '\"\"' ELSE '\"' || {chars} || '\"' END"
+
+
+_FINGERPRINT_KEYS = sorted([
+    "source_state", "package_name", "ecosystem", "manifest_path", "scope", "relationship", "severity", "summary",
+    "cve_id", "ghsa_id", "vulnerable_version_range", "first_patched_version",
+])
+
+# Reference SQL (DuckDB): SHA-256 of the sorted, compact, ASCII-escaped JSON of the twelve review fields.
+FINGERPRINT_SQL = "WITH n AS (" + ALERT_NORMALIZE_SQL + ")\nSELECT sync_id, alert_id, sha256(" + " || ".join(
+    [f"'{{\"{k}\":' || {_json_string_sql(k)}" if i == 0 else f"',\"{k}\":' || {_json_string_sql(k)}" for i, k in enumerate(_FINGERPRINT_KEYS)]
+) + " || '}') AS source_fingerprint FROM n\n"
+
+# Reference SQL (DuckDB): the final lifecycle row of every alert.
+STATE_SYNC_SQL = "WITH" + _LIFECYCLE_SQL + ",\nfp AS (" + FINGERPRINT_SQL + r""")
+SELECT life.alert_id, repo, alert_number, status, severity, review_group_key, fp.source_fingerprint, needs_review, review_reason,
+  first_seen_at, last_seen_open_at, last_state_change_at, last_synced_at, resolved_at
+FROM life JOIN fp ON fp.sync_id = life.last_sync_id AND fp.alert_id = life.alert_id
+"""
+
