@@ -301,3 +301,30 @@ due_rows AS (
 )
 SELECT page_key, decision, decision IN ('first_reminder', 'reminder_interval_elapsed') AS due, coalesce(reminder_count, 0)::INTEGER AS reminder_count FROM due_rows
 """
+
+# Reference SQL (DuckDB): one normalised rule per page key with its reasons.
+WATCH_RULES_SQL = r"""
+WITH tg AS (SELECT DISTINCT * FROM watch_targets),
+v AS (SELECT page_key, count(*) AS n FROM tg GROUP BY page_key),
+pick AS (
+  SELECT * FROM (
+    SELECT tg.*, v.n, row_number() OVER (PARTITION BY tg.page_key ORDER BY url NULLS FIRST, enabled NULLS FIRST,
+      css_selectors NULLS FIRST, include_text_patterns NULLS FIRST, reminder_interval_minutes NULLS FIRST,
+      max_reminders NULLS FIRST, desired_state_description NULLS FIRST, undesired_state_description NULLS FIRST) AS k
+    FROM tg JOIN v USING (page_key)
+  ) WHERE k = 1
+),
+r AS (
+  SELECT page_key, url, coalesce(enabled, true) AS enabled, coalesce(css_selectors, []::VARCHAR[]) AS css_selectors,
+    coalesce(include_text_patterns, []::VARCHAR[]) AS include_text_patterns,
+    coalesce(reminder_interval_minutes, 60)::INTEGER AS reminder_interval_minutes, coalesce(max_reminders, 0)::INTEGER AS max_reminders,
+    list_filter([
+      CASE WHEN NOT (regexp_matches(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]') AND lower(split_part(url, '://', 1)) IN ('http', 'https')) THEN 'bad_url' END,
+      CASE WHEN coalesce(reminder_interval_minutes, 60) < 1 THEN 'bad_interval' END,
+      CASE WHEN coalesce(max_reminders, 0) < 0 THEN 'bad_cap' END,
+      CASE WHEN n > 1 THEN 'duplicate_key' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM pick
+)
+SELECT page_key, url, enabled, css_selectors, include_text_patterns, reminder_interval_minutes, max_reminders, len(reasons) = 0 AS valid, reasons FROM r
+"""
