@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import copies, lines, quality
+from hearth.llm import bpe, copies, lines, packing, quality
 from hearth.llm.rows import doc_id, documents
 
 
@@ -37,3 +37,14 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("id") == F.col("keep_id")).alias("kept"),
         F.lower(F.hex("sha")).alias("text_sha256"),
     )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens has each document, and do encoding and decoding give the expected bytes?"""
+    return bpe.round_trips(documents(spark, folder)).select(doc_id(), "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where does each piece of each document lie in the training sequences?"""
+    packed = packing.pack(documents(spark, folder), with_ids=False)
+    return packed.select(doc_id(), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

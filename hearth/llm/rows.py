@@ -14,6 +14,12 @@ input, whatever their names, never clash with intermediate ones:
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +67,27 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(spark, f"llm/{job}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut into runs of rows with about ``size`` bytes of ``column``, or one longer row."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def stretches(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """A text cut at white space into stretches of about ``size`` bytes, so that no text's words fill the memory."""
+    start = 0
+    while len(text) - start > size and (space := SPACE.search(text, start + size)):
+        yield text[start : space.start()]
+        start = space.start()
+    yield text[start:] if start else text
