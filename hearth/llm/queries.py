@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import bpe, copies, lines, packing, quality
+from hearth.llm import bpe, copies, lines, packing, quality, token_counts
 from hearth.llm.rows import doc_id, documents
 
 
@@ -48,3 +48,8 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where does each piece of each document lie in the training sequences?"""
     packed = packing.pack(documents(spark, folder), with_ids=False)
     return packed.select(doc_id(), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words and unigram tokens has each document?"""
+    return token_counts.count_tokens(documents(spark, folder)).select(doc_id(), "n_words", "n_tokens")
