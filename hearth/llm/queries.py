@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import bpe, copies, lines, packing, quality, token_counts
+from hearth.llm import bpe, copies, lines, ngram_model, packing, quality, token_counts
 from hearth.llm.rows import doc_id, documents
 
 
@@ -53,3 +53,9 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many words and unigram tokens has each document?"""
     return token_counts.count_tokens(documents(spark, folder)).select(doc_id(), "n_words", "n_tokens")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable is each text under an n-gram model of the corpus?"""
+    scored = ngram_model.score_texts(documents(spark, folder))
+    return scored.select(doc_id(), *[c for c in scored.columns if c != "id"])
