@@ -56,6 +56,11 @@ def windows(values: np.ndarray, size: int) -> np.ndarray:
     return mixed((sums[size:] - sums[:-size])[:n] * inverse[:n]) if n else np.zeros(0, np.uint64)
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """The random values of bytes, as ``windows`` and ``stretches`` take them."""
+    return _BYTES[data]
+
+
 def word_spans(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All texts as one array of bytes, the start and end of each word there, and the number of words up to each text.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import bpe, copies, lines, ngram_model, packing, quality, repeats, token_counts
+from hearth.llm import bpe, copies, lines, ngram_model, packing, passages, quality, repeats, token_counts
 from hearth.llm.rows import doc_id, documents
 
 
@@ -61,7 +61,13 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(doc_id(), *[c for c in scored.columns if c != "id"])
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """How many words does each document lose because a sequence of 35 words occurs elsewhere?"""
     left = repeats.remove_repeats(documents(spark, folder))
     return left.select(doc_id(), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes does each document lose because a string of 200 bytes occurs elsewhere?"""
+    left = passages.remove_passages(documents(spark, folder))
+    return left.select(doc_id(), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

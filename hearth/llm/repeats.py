@@ -1,206 +1,69 @@
 """Removal of word sequences that occur more than once anywhere in a corpus.
 
-A window is ``size`` consecutive words. Its minimiser, the run of ``GRAM`` words in it
-with the smallest hash, depends on nothing but the window, so equal windows
-have equal minimisers. Consecutive windows that share one travel together as a
-single packed string to the bucket of that minimiser, where the windows
-themselves are counted, word for word.
-
-Only minimisers found at two places or more can belong to repeated windows, so
-they are counted first and the rest of the text stays where it is. A
-minimiser that very many texts share (a licence, a template) is split over
-several buckets by document; windows that are single in such a part meet those of
-the other parts in a second count.
-
-Defined results: null and empty texts have no words and stay empty; equal
-texts remove each other whole if they are long enough, also when they share an id; what is left of a text
-is its other words joined by single spaces; an empty table gives an empty result.
+A window is ``SIZE`` consecutive words. Consecutive windows that share a minimiser
+travel as one packed string of words to its bucket (see ``minimisers``), where
+sorting the windows themselves, word for word, counts them exactly.
+
+Defined results: null and empty texts have no words and stay empty; equal texts
+remove each other whole if they are long enough, also when they share an id;
+what is left of a text is its other words joined by single spaces; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from hearth.llm.hashing import mixed, sliding_min, stretches, windows, word_hashes, word_spans
+from hearth.llm.hashing import stretches, windows, word_hashes, word_spans
+from hearth.llm.minimisers import Runs, Windows, outside, repeated_spans, runs
 from hearth.llm.rows import KEY, slices, texts
 
 SIZE = 35
 GRAM = 8
-#: Packed strings of one minimiser that meet in one bucket; with more, they are split.
-MOST = 5_000
-#: Packed strings in a bucket of many minimisers.
-BUCKET = 10_000
-
-
-class Runs:
-    """The runs of windows with a common minimiser in some texts: arrays with an entry for each run."""
-
-    def __init__(self, texts: list[bytes], size: int, gram: int):
-        plain = [b" ".join(text.split()) for text in texts]
-        self.data, self.starts, self.ends, bounds = word_spans(plain)
-        self.size, self.firsts = size, bounds[:-1]
-        none = np.zeros(0, int)
-        self.text = self.first = self.last = none
-        self.key = none.astype(np.int64)
-        if len(self.starts) < size:
-            return
-        grams = windows(word_hashes(self.data, self.starts, self.ends), gram)
-        bits = np.uint64(len(grams).bit_length())
-        ranked = (grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64)
-        at = (sliding_min(ranked, size - gram + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        text = np.repeat(np.arange(len(texts)), np.diff(bounds))[: len(at)]
-        whole = np.arange(len(at)) + size <= bounds[1:][text]  # windows don't cross texts
-        index = np.flatnonzero(whole)
-        if not len(index):
-            return
-        new = np.r_[True, (np.diff(at[index]) != 0) | (np.diff(text[index]) != 0)]
-        self.first = index[new]
-        self.last = index[np.r_[new[1:], True]]
-        self.text = text[self.first]
-        self.key = grams[at[self.first]].view(np.int64)
 
-    def packed(self, run: int) -> bytes:
-        """The words of a run's windows."""
-        return self.data[self.starts[self.first[run]] : self.ends[self.last[run] + self.size - 1]].tobytes()
 
-
-def _minimisers(batches: Iterator[pa.RecordBatch], size: int, gram: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        runs = Runs(batch["text"].cast(pa.binary()).to_pylist(), size, gram)
-        order = np.lexsort((runs.key, runs.text))
-        text, key = runs.text[order], runs.key[order]
-        new = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (np.diff(key) != 0)][: len(key)])
-        ids, digests = (batch[c].to_numpy()[text[new]] for c in KEY)
-        yield pa.RecordBatch.from_pydict({"id": ids, "digest": digests, "key": key[new], "n": np.diff(np.r_[new, len(key)])})
+def _runs(texts: list[bytes], size: int, gram: int) -> Runs:
+    data, starts, ends, bounds = word_spans([b" ".join(text.split()) for text in texts])
+    grams = windows(word_hashes(data, starts, ends), gram)
+    packed = lambda first, last: data[starts[first] : ends[last + size - 1]].tobytes()
+    return runs(grams, bounds, size, size - gram + 1, packed)
 
 
-def _packed(batches: Iterator[pa.RecordBatch], size: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """The packed strings whose minimiser is among the shared ones of their text."""
-    for batch in slices(batches):
-        runs = Runs(batch["text"].cast(pa.binary()).to_pylist(), size, gram)
-        shared = pc_flat(batch["keys"])
-        order = np.argsort(shared, kind="stable")
-        shared, counts = shared[order], pc_flat(batch["counts"])[order]
-        at = np.minimum(np.searchsorted(shared, runs.key), max(len(shared) - 1, 0))
-        chosen = np.flatnonzero(shared[at] == runs.key) if len(shared) else np.zeros(0, int)
-        text = runs.text[chosen]
-        yield pa.RecordBatch.from_pydict(
-            {
-                "id": batch["id"].to_numpy()[text],
-                "digest": batch["digest"].to_numpy()[text],
-                "key": runs.key[chosen],
-                "parts": counts[at[chosen]] // MOST + 1,
-                "start": runs.first[chosen] - runs.firsts[text],
-                "words": pa.array([runs.packed(run) for run in chosen.tolist()], pa.binary()),
-            }
-        )
-
-
-def pc_flat(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False)
-
-
-def _repeated(bucket: pa.Table, size: int) -> pa.Table:
-    """The repeated stretches of the packed strings in one bucket: ``start`` to ``stop`` in words of the text.
-
-    A window that is single in its part of a split minimiser is given with
-    its hash, to be counted with those of the other parts.
-    """
-    data, starts, ends, bounds = word_spans(bucket["words"].to_pylist())
+def _windows(strings: list[bytes], size: int) -> Windows:
+    """Windows are the same if their words are: they are sorted as text."""
+    data, starts, ends, bounds = word_spans(strings)
+    n = np.maximum(np.diff(bounds) - size + 1, 0)
+    string = np.repeat(np.arange(len(strings)), n)
+    at = np.arange(len(string)) - np.repeat(np.cumsum(n) - n, n)
+    first = bounds[string] + at
+    begins, stops = starts[first], ends[first + size - 1]
     raw = data.tobytes()
-    keys, parts, begins = (bucket[c].to_pylist() for c in ("key", "parts", "start"))
-    first = [i for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True) for i in range(a, b - size + 1)]
-    froms, tos = starts[first].tolist(), ends[np.array(first, int) + size - 1].tolist()
-    seen = Counter(raw[a:b] for a, b in zip(froms, tos, strict=True))
-    rows: list[tuple[int, int, int, int | None]] = []
-    window = 0
-    for row, words in enumerate(np.diff(bounds).tolist()):
-        begin, open_at = begins[row], None
-        for i in range(words - size + 1):
-            repeated = seen[raw[froms[window] : tos[window]]] > 1
-            if repeated and open_at is None:
-                open_at = i
-            if not repeated and open_at is not None:
-                rows.append((row, begin + open_at, begin + i - 1 + size, None))
-                open_at = None
-            if not repeated and parts[row] > 1:
-                rows.append((row, begin + i, begin + i + size, window))
-            window += 1
-        if open_at is not None:
-            rows.append((row, begin + open_at, begin + words, None))
-    row, start, stop, single = (list(c) for c in zip(*rows, strict=True)) if rows else ([], [], [], [])
-    hashes = stretches_of(data, np.array(froms, int), np.array(tos, int))
-    return pa.table(
-        {
-            "id": bucket["id"].take(pa.array(row, pa.int64())),
-            "digest": bucket["digest"].take(pa.array(row, pa.int64())),
-            "start": pa.array(start, pa.int64()),
-            "stop": pa.array(stop, pa.int64()),
-            "single": pa.array([None if w is None else int(hashes[w]) for w in single], pa.int64()),
-        }
-    )
-
-
-def stretches_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return word_hashes(data, starts, ends).view(np.int64)
-
-
-def repeated_spans(rows: DataFrame, size: int = SIZE, gram: int = GRAM) -> DataFrame:
-    """``id, digest, spans``: the stretches of words of each text that repeated windows cover."""
-    minimisers = rows.mapInArrow(lambda b: _minimisers(b, size, gram), "id long, digest long, key long, n long")
-    counts = minimisers.groupBy("key").agg(F.sum("n").alias("n")).filter("n > 1")
-    shared = (
-        minimisers.select(*KEY, "key").join(counts, "key")
-        .groupBy(*KEY)
-        .agg(F.collect_list("key").alias("keys"), F.collect_list("n").alias("counts"))
-    )
-    strings = rows.join(shared, KEY).mapInArrow(
-        lambda b: _packed(b, size, gram), "id long, digest long, key long, parts long, start long, words binary"
-    )
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 8
-    part = F.pmod(F.xxhash64("id", "digest"), F.col("parts"))
-    bucket = F.pmod(F.xxhash64("key", part), F.lit(buckets)).alias("bucket")
-    spans = strings.select("*", bucket).groupBy("bucket").applyInArrow(
-        lambda table: _repeated(table, size), "id long, digest long, start long, stop long, single long"
-    )
-    # settled stretches only pass through: each forms a group of its own
-    alone = F.when(F.col("single").isNull(), F.xxhash64("id", "digest", "start"))
-    times = F.count("*").over(Window.partitionBy(F.coalesce("single", alone), F.col("single").isNull()))
-    return (
-        spans.withColumn("times", times)
-        .filter("single is null or times > 1")
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    )
+    content = [raw[a:b] for a, b in zip(begins.tolist(), stops.tolist(), strict=True)]
+    order = np.array(sorted(range(len(content)), key=content.__getitem__), np.int64)
+    same = np.zeros(len(order), np.int64)
+    same[order] = np.cumsum([i > 0 and content[order[i]] != content[order[i - 1]] for i in range(len(order))])
+    return Windows(string, at, same, stretches(data.astype(np.uint64) + np.uint64(1), begins, stops).view(np.int64))
 
 
 def _left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        kept, n_words, n_removed = [], [], []
+        rows = []
         for text, spans in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist(), strict=True):
             words = text.split()
-            cover = np.zeros(len(words) + 1, np.int64)
-            for span in spans or []:
-                cover[span["start"]] += 1
-                cover[span["stop"]] -= 1
-            stays = np.cumsum(cover[:-1]) == 0
-            kept.append(b" ".join([words[i] for i in np.flatnonzero(stays)]) if spans else b" ".join(words))
-            n_words.append(len(words))
-            n_removed.append(len(words) - int(stays.sum()))
+            stays = np.flatnonzero(outside(spans, len(words))).tolist() if spans else range(len(words))
+            rows.append((len(words), len(words) - len(stays), b" ".join([words[i] for i in stays]).decode()))
+        n_words, n_removed, kept = zip(*rows, strict=True)
         yield pa.RecordBatch.from_pydict(
-            {"id": batch["id"], "digest": batch["digest"], "n_words": n_words, "n_removed": n_removed, "kept": pa.array(kept, pa.binary()).cast(pa.string())}
+            {"id": batch["id"], "digest": batch["digest"], "n_words": n_words, "n_removed": n_removed, "kept": kept}
         )
 
 
 def remove_repeats(docs: DataFrame, size: int = SIZE, gram: int = GRAM, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, digest, n_words, n_removed, kept`` of every row: the words outside all repeated windows."""
     rows = texts(docs, id_col, text_col)
-    return rows.join(repeated_spans(rows, size, gram), KEY, "left").mapInArrow(
-        _left, "id long, digest long, n_words long, n_removed long, kept string"
-    )
+    spans = repeated_spans(rows, size, lambda found: _runs(found, size, gram), lambda strings: _windows(strings, size))
+    return rows.join(spans, KEY, "left").mapInArrow(_left, "id long, digest long, n_words long, n_removed long, kept string")
