@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import bpe, copies, lines, ngram_model, packing, passages, quality, repeats, token_counts
+from hearth.llm import bpe, copies, lines, ngram_model, packing, passages, quality, repeats, similar, token_counts
 from hearth.llm.rows import doc_id, documents
 
 
@@ -71,3 +71,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes does each document lose because a string of 200 bytes occurs elsewhere?"""
     left = passages.remove_passages(documents(spark, folder))
     return left.select(doc_id(), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other, and how many has each?"""
+    found = similar.join_similar(documents(spark, folder))
+    return found.select(doc_id(), doc_id("class_id").alias("class_id"), "n_links")
