@@ -63,9 +63,11 @@ def dropped_lines(rows: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
-    """``id, digest, text, n_lines, n_dropped, kept``: every text and what is left of it."""
-    rows = texts(docs, id_col, text_col)
+def drop_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS, whole: bool = False
+) -> DataFrame:
+    """``id, digest, n_lines, n_dropped, kept`` of every row, and ``doc`` as in ``rows.texts``."""
+    rows = texts(docs, id_col, text_col, whole)
     bitmaps = (
         dropped_lines(rows, min_chars)
         .groupBy(*KEY)
@@ -88,8 +90,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     result = F.when(F.col("bitmap").isNull(), F.struct(F.size(lines).alias("n"), F.size(lines).alias("k"), F.col("text").alias("t"))).otherwise(
         let(left, lambda x: F.struct(F.size(lines).alias("n"), F.size(x).alias("k"), F.array_join(x, "\n").alias("t")))
     )
+    own = [*KEY, *["doc"] * whole]
     return (
         rows.join(bitmaps, KEY, "left")
-        .select(*KEY, "text", F.inline(F.array(F.struct(result.alias("r")))))
-        .select(*KEY, "text", F.col("r.n").cast("long").alias("n_lines"), (F.col("r.n") - F.col("r.k")).cast("long").alias("n_dropped"), F.col("r.t").alias("kept"))
+        .select(*own, F.inline(F.array(F.struct(result.alias("r")))))
+        .select(*own, F.col("r.n").cast("long").alias("n_lines"), (F.col("r.n") - F.col("r.k")).cast("long").alias("n_dropped"), F.col("r.t").alias("kept"))
     )

@@ -85,17 +85,24 @@ def _left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_spans = int((~stays & np.r_[True, stays[:-1]]).sum())
             rows.append((len(text), int((~stays).sum()), n_spans, np.frombuffer(text, np.uint8)[stays].tobytes()))
         n_bytes, n_removed, n_spans, kept = zip(*rows, strict=True)
+        own = {name: batch[name] for name in batch.schema.names if name not in ("text", "spans")}
         counts = {"n_bytes": n_bytes, "n_removed": n_removed, "n_spans": n_spans}
-        yield pa.RecordBatch.from_pydict({"id": batch["id"], "digest": batch["digest"], **counts, "kept": pa.array(kept, pa.binary())})
+        yield pa.RecordBatch.from_pydict(own | counts | {"kept": pa.array(kept, pa.binary())})
 
 
-def remove_passages(docs: DataFrame, size: int = SIZE, gram: int = GRAM, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, digest, n_bytes, n_removed, n_spans, kept`` of every row: the bytes outside all repeated strings.
+def remove_passages(
+    docs: DataFrame, size: int = SIZE, gram: int = GRAM, id_col: str = "doc_id", text_col: str = "text", whole: bool = False
+) -> DataFrame:
+    """``id, digest, n_bytes, n_removed, n_spans, kept`` of every row, and ``doc`` as in ``rows.texts``.
 
-    ``kept`` is binary, as a removed string can begin or end inside a character.
+    ``kept`` has the bytes outside all repeated strings. It is binary, as such a
+    string can begin or end inside a character.
     """
-    rows = texts(docs, id_col, text_col)
-    spans = repeated_spans(rows, size, lambda found: _runs(found, size, gram), lambda strings: _windows(strings, size))
-    return rows.join(spans, KEY, "left").mapInArrow(
-        _left, "id long, digest long, n_bytes long, n_removed long, n_spans long, kept binary"
+    rows = texts(docs, id_col, text_col, whole)
+    spans = repeated_spans(
+        rows.select(*KEY, "text"), size, lambda found: _runs(found, size, gram), lambda strings: _windows(strings, size)
     )
+    schema = rows.drop("text").schema
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema = schema.add(name, "long")
+    return rows.join(spans, KEY, "left").mapInArrow(_left, schema.add("kept", "binary"))

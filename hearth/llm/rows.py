@@ -32,22 +32,19 @@ KEY = ["id", "digest"]
 SPACES = " \t\n\x0b\x0c\r"
 
 
-def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, digest, text`` of every row of ``docs``."""
+def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole: bool = False) -> DataFrame:
+    """``id, digest, text`` of every row of ``docs``; with ``whole``, also all its columns but the text as one, ``doc``."""
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
+    # a dummy field, as a struct needs one
+    others = F.struct(F.lit(True).alias(""), *[docs[f"`{c}`"] for c in docs.columns if c != text_col]).alias("doc")
     return docs.select(
         F.coalesce(docs[id_col].cast("long"), F.lit(NO_ID)).alias("id"),
         F.xxhash64(text).alias("digest"),
         text.alias("text"),
+        *[others] * whole,
     )
 
 
-def row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[Column]:
-    """The columns ``id`` and ``digest`` of ``texts``, computed on ``docs`` itself."""
-    text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
-    return [F.coalesce(docs[id_col].cast("long"), F.lit(NO_ID)), F.xxhash64(text)]
-
-
 def doc_id(column: str = "id") -> Column:
     """The id as the input had it: null where it was null."""
     return F.nullif(F.col(column), F.lit(NO_ID)).alias("doc_id")
