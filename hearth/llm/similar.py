@@ -169,7 +169,7 @@ def linked(sets: list[np.ndarray], rows: np.ndarray) -> Iterator[tuple[int, np.n
 
 def _links(part: pa.Table) -> pa.Table:
     """The number of links of each text, and one edge to a text it is linked with over others."""
-    group, grams = part["root"].to_numpy(), part["grams"].to_numpy()
+    group, grams = part["task"].to_numpy(), part["grams"].to_numpy()
     order = np.lexsort((grams, group))
     group, grams = group[order], grams[order]
     # a text may have come twice, for rows that are equal in all
@@ -220,7 +220,8 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = stored(
         rows.join(blocks, KEY)
         .withColumn("own", F.pmod(F.xxhash64("grams"), F.col("last") + 1) == F.col("block"))
-        .groupBy(F.pmod(F.xxhash64("root", "block"), F.lit(parts)).alias("part"))
+        .withColumn("task", F.xxhash64("root", "block"))
+        .groupBy(F.pmod("task", F.lit(parts)).alias("part"))
         .applyInArrow(_links, "grams long, links long, other long"),
         "similar",
     )
