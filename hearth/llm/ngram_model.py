@@ -38,11 +38,19 @@ GROUP_BYTES = 8_000_000
 END = np.uint64(1)
 
 
-def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def tokens(texts: list[bytes], run_bytes: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
     """The hashed tokens of all texts, each text's words and then its end, and where each text starts."""
-    data, starts, ends, bounds = word_spans(texts)
-    hashes = word_hashes(data, starts, ends, lower=True)
-    return np.insert(hashes, bounds[1:], END), bounds[:-1] + np.arange(len(texts))
+    found, counts, start = [], [], 0
+    sizes = np.cumsum([*map(len, texts)])
+    while start < len(texts):  # hashing takes many times a text's size, so it goes run by run
+        before = sizes[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(sizes, before + run_bytes, "right")))
+        data, starts, ends, bounds = word_spans(texts[start:stop])
+        found.append(np.insert(word_hashes(data, starts, ends, lower=True), bounds[1:], END))
+        counts.append(np.diff(bounds) + 1)
+        start = stop
+    lengths = np.concatenate(counts)
+    return np.concatenate(found), np.cumsum(lengths) - lengths
 
 
 def pairs(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -68,7 +76,7 @@ class Totals:
     @property
     def discount(self) -> float:
         """The part of a count that is kept for words not seen, by how many were seen once and twice."""
-        return self.once / (self.once + 2 * self.twice) if self.once else 0.5
+        return (self.once + 1) / (self.once + 2 * self.twice + 2)
 
     def probability(self, count: np.ndarray) -> np.ndarray:
         """Of a word seen ``count`` times; 0: of any word that was not seen."""
