@@ -13,37 +13,23 @@ from pyspark.sql import functions as F
 NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 
-def parse(body: Column) -> Column:
-    """Variant of a text body that holds exactly one JSON document, else null.
-
-    The variant parser stops after the first complete value, so text after
-    an object or array is caught by checking the closing delimiter.
-    """
-    return parsed(body)
-
-
 def parsed(body: Column, objects_only: bool = False) -> Column:
-    """Variant of a text holding exactly one JSON document (an object, if ``objects_only``).
+    """Variant of a text holding exactly one JSON document (an object, if ``objects_only``), else null.
 
-    The parse is bound once (``let``), so checks on it never parse the text again.
+    The variant parser stops after the first complete value. Text after it
+    shows inside brackets: ``1 2`` breaks ``[1 2]``, ``1, 2`` gives two items,
+    and ``1], [2`` breaks ``{"v": 1], [2}``.
     """
-    text = F.trim(body)
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
 
-    def check(raw: Column) -> Column:
-        kind_ = F.schema_of_variant(raw)
-        closed = (
-            F.when(kind_.startswith("OBJECT"), text.startswith("{") & text.endswith("}"))
-            .when(kind_.startswith("ARRAY"), F.lit(not objects_only) & text.startswith("[") & text.endswith("]"))
-            .otherwise(F.lit(not objects_only))
-        )
-        return F.when(closed, raw)
+    def single(items: Column) -> Column:
+        one = F.coalesce((F.size(F.try_variant_get(items, "$", "array<variant>")) == 1) & wrapped.isNotNull(), F.lit(False))
+        value = F.variant_get(items, "$[0]", "variant")
+        if objects_only:
+            one = one & F.schema_of_variant(value).startswith("OBJECT")
+        return F.when(one, value)
 
-    return let(F.try_parse_json(body), check)
-
-
-def with_parsed(df: DataFrame, body: str, out: str = "v") -> DataFrame:
-    """Add ``out``, the variant of column ``body`` (see ``parsed``)."""
-    return df.withColumn(out, parsed(F.col(body)))
+    return let(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), single)
 
 
 def let(value: Column, body) -> Column:
@@ -83,12 +69,6 @@ def is_number(t: Column) -> Column:
     return t.rlike(NUMBER_TYPES)
 
 
-def is_integer_at(v: Column, path: str) -> Column:
-    """A JSON number without a fractional part (``5`` and ``5.0`` both qualify)."""
-    d = F.try_variant_get(v, path, "double")
-    return is_number(kind(v, path)) & (d == F.floor(d))
-
-
 def number(v: Column, path: str, to: str = "double") -> Column:
     """The number at ``path`` as ``to``; null when absent, null, text, boolean or other."""
     return F.when(is_number(kind(v, path)), F.try_variant_get(v, path, to))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.functions import jsontext
+from hearth.functions import jsontext, jsonv
 
 OPEN = "open"
 CLOSED = "closed_pending_reason"
@@ -172,8 +172,8 @@ def _severity_rank(c: Column) -> Column:
     return F.try_element_at(m, F.lower(F.trim(c)))
 
 
-def review_groups(life: DataFrame, limit: int = 25) -> DataFrame:
-    """The first ``limit`` groups of open alerts needing review, by repository, package and ecosystem."""
+def review_groups(life: DataFrame, limit: int | None = 25) -> DataFrame:
+    """The first ``limit`` groups (None: all) of open alerts needing review, by repository, package and ecosystem."""
     todo = life.filter((F.col("status") == OPEN) & F.col("needs_review"))
     ranked = F.struct(_severity_rank(F.col("severity")).alias("r"), F.lower(F.trim(F.col("severity"))).alias("s"))
     groups = todo.groupBy("repo", "package_name", "ecosystem").agg(
@@ -183,10 +183,8 @@ def review_groups(life: DataFrame, limit: int = 25) -> DataFrame:
         F.count(F.lit(1)).alias("alert_count"),
         F.sort_array(F.collect_list(F.struct("alert_number", "alert_id", "manifest_path"))).alias("_alerts"),
     )
-    top = groups.orderBy(
-        F.col("min_alert_number").asc_nulls_last(), F.col("repo").asc_nulls_last(),
-        F.col("package_name").asc_nulls_last(), F.col("ecosystem").asc_nulls_last(),
-    ).limit(limit)
+    by = [F.col(c).asc_nulls_last() for c in ("min_alert_number", "repo", "package_name", "ecosystem")]
+    top = groups if limit is None else groups.orderBy(*by).limit(limit)
     return top.select(
         "repo", "package_name", "ecosystem", "min_alert_number", "severity", "worst_severity", "alert_count",
         F.transform("_alerts", lambda a: a["alert_id"]).alias("alert_ids"),
@@ -213,7 +211,7 @@ def latest_assessment(life: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each tracked alert's newest review with severity, risk and summary defaults."""
     w = Window.partitionBy("alert_id").orderBy(F.col("reviewed_at").desc(), F.col("review_id").desc())
     newest = reviews.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-    from_json = F.try_variant_get(F.try_parse_json(F.col("assessment")), "$.severity", "string")
+    from_json = F.try_variant_get(jsonv.parsed(F.col("assessment")), "$.severity", "string")
     out = newest.join(life.select("alert_id"), "alert_id", "left_semi")
     return out.select(
         "alert_id", "review_id", "reviewed_at", "recommendation",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.functions import jsonv
+from hearth.functions.text import strip_ws
 from hearth.operators.payloads import STRING, Node, violations
 
 REPLY_SCHEMA = T.StructType([
@@ -30,15 +31,24 @@ REPLY_SCHEMA = T.StructType([
     T.StructField("latency_ms", T.LongType()),
 ])
 
-# Declared shape of a page verdict and of one advisory result.
+# Values that replies may use.
+LEVELS = ("critical", "high", "medium", "low")
+CONFIDENCES = ("high", "medium", "low")
+PAGE_ACTIONS = ("alert", "monitor", "no_action")
+PAGE_STATUSES = ("desired", "undesired", "unknown")
+OPTIONAL_STRING = Node("string", optional=True)
+
+# Declared shape of a page verdict and of the results about an advisory group.
 PAGE_VERDICT_SCHEMA = Node("object", {
-    "desired_state_found": Node("boolean"), "confidence": STRING, "summary": STRING, "reasoning": STRING,
-    "recommended_action": STRING, "page_status": STRING, "event_type": STRING,
+    "desired_state_found": Node("boolean"), "confidence": Node("string", allowed=CONFIDENCES), "summary": STRING, "reasoning": STRING,
+    "recommended_action": Node("string", allowed=PAGE_ACTIONS), "page_status": Node("string", allowed=PAGE_STATUSES),
+    "event_type": STRING,
 })
 ADVISORY_RESULT_SCHEMA = Node("object", {
-    "results": Node("array", first=Node("object", {
-        "manifest_path": STRING, "recommendation": STRING, "priority": STRING, "confidence": STRING,
-        "breaking_change_risk": STRING, "risk_summary": STRING, "suggested_version": STRING,
+    "results": Node("array", each=Node("object", {
+        "manifest_path": STRING, "recommendation": STRING, "priority": Node("string", allowed=LEVELS),
+        "confidence": Node("string", allowed=CONFIDENCES), "breaking_change_risk": Node("string", allowed=LEVELS),
+        "risk_summary": STRING, "suggested_version": OPTIONAL_STRING,
     })),
 })
 PAGE_VERDICT_DDL = (
@@ -145,6 +155,44 @@ def call_model(requests: DataFrame, prompt: str, client: ModelClient) -> DataFra
     return requests.select(F.col("request_id").cast("string"), "payload").mapInPandas(_call(client, prompt), REPLY_SCHEMA)
 
 
+# Full results of an advisory review, one per manifest path.
+REVIEW_REPLY_SCHEMA = Node("object", {"results": Node("array", each=Node("object", {
+    **{name: STRING for name in (
+        "alert_id", "manifest_path", "package", "ecosystem", "cve_summary", "usage_in_codebase",
+        "breaking_change_rationale", "suggested_pr_description", "risk_summary", "reasoning",
+    )},
+    **{name: Node("string", allowed=LEVELS) for name in ("severity", "priority", "breaking_change_risk")},
+    "confidence": Node("string", allowed=CONFIDENCES),
+    "recommendation": Node("string", allowed=("apply_immediately", "apply_with_testing", "defer", "skip")),
+    "current_version": OPTIONAL_STRING, "suggested_version": OPTIONAL_STRING,
+}))})
+APPROVED_MODELS = ("local-7b", "local-14b")
+RESULT_FIELDS = ["manifest_path", "recommendation", "severity", "priority", "breaking_change_risk", "current_version", "suggested_version"]
+
+
+def reply_results(calls: DataFrame, approved: tuple[str, ...] = APPROVED_MODELS) -> DataFrame:
+    """One row per result of each recorded model call, or one row with the call's first error.
+
+    A single bad result makes the whole reply a ``schema_mismatch``: what a
+    model got wrong once is no base for the other manifests.
+    """
+    parsed = jsonv.materialize(calls, jsonv.parsed(F.col("reply")), "_v")
+    parsed = jsonv.materialize(parsed, F.size(violations(F.col("_v"), REVIEW_REPLY_SCHEMA)), "_bad")
+    error = (
+        F.when(~F.coalesce(F.col("model").isin(*approved), F.lit(False)), F.lit("model_not_approved"))
+        .when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("request_failed"))
+        .when(F.col("reply").isNull() | (strip_ws(F.col("reply")) == ""), F.lit("empty_reply"))
+        .when(F.col("_v").isNull(), F.lit("invalid_json"))
+        .when(F.col("_bad") > 0, F.lit("schema_mismatch"))
+    )
+    checked = parsed.withColumn("error", error)
+    rows = checked.select("call_id", "error", F.posexplode_outer(F.when(F.col("error").isNull(), jsonv.items(F.col("_v"), "$.results"))).alias("pos", "item"))
+    return rows.select(
+        "call_id", F.coalesce(F.col("pos") + 1, F.lit(0)).cast("int").alias("result_no"),
+        *[F.try_variant_get("item", f"$.{name}", "string").alias(name) for name in RESULT_FIELDS], "error",
+    )
+
+
 def validate_replies(replies: DataFrame, schema: Node, ddl: str) -> DataFrame:
     """Add ``error`` (first failure) and ``result`` (the reply as a typed struct when valid)."""
     v = jsonv.parsed(F.col("reply"))

@@ -24,6 +24,8 @@ QUEUED_DECISIONS = ("first_observation", "previous_unknown", "content_changed",
 FORCED_REFRESH_HOURS = 120
 DEFAULT_INTERVAL_MINUTES = 60
 DEFAULT_PRIORITY = 100
+# An HTTP(S) scheme and a host, after an optional user name. URL parsers refuse hosts such as my_shop.example.
+HTTP_URL = r"^(?i:https?)://([^/?#@]*@)?[^/?#:@\s]"
 DEFAULT_MAX_ATTEMPTS = 5
 
 TARGET_COLUMNS = [
@@ -52,9 +54,7 @@ def normalize_targets(targets: DataFrame) -> DataFrame:
     empty = F.array().cast("array<string>")
     interval = F.coalesce("reminder_interval_minutes", F.lit(DEFAULT_INTERVAL_MINUTES))
     cap = F.coalesce("max_reminders", F.lit(0))
-    scheme = F.lower(F.try_parse_url(F.col("url"), F.lit("PROTOCOL")))
-    host = F.try_parse_url(F.col("url"), F.lit("HOST"))
-    good_url = F.coalesce(scheme.isin("http", "https") & host.isNotNull() & (host != ""), F.lit(False))
+    good_url = F.coalesce(F.col("url").rlike(HTTP_URL), F.lit(False))
     reasons = F.filter(
         F.array(
             F.when(~good_url, F.lit("bad_url")),
@@ -269,7 +269,7 @@ def change_decisions(fetches: DataFrame, targets: DataFrame, hashes: DataFrame,
         timeline, ["page_key"], ["t", "kind", "id"], "t",
         [
             Cumulative("_applied", F.col("review"), include_current=True),
-            Cumulative("_had_content", F.when(is_fetch & (status == 200), F.lit(True))),
+            Cumulative("_had_content", F.when(is_fetch & F.col("content_hash").isNotNull(), F.lit(True))),
         ],
         bucket_seconds,
     ).filter(is_fetch)
@@ -368,7 +368,7 @@ def review_queue(decided: DataFrame, reviews: DataFrame, bucket_seconds: int = 8
     """
     keys = ["page_key", "content_hash"]
     queued = decided.filter("queued").select("fetch_id", "page_key", "requested_at", "content_hash", "decision")
-    crawled = decided.filter(F.col("content_hash").isNotNull()).select("fetch_id", "page_key", "requested_at", "content_hash")
+    crawled = decided.filter("http_status = 200").select("fetch_id", "page_key", "requested_at", "content_hash")
     verdicts = reviews.dropDuplicates(["review_id"]).select("fetch_id", "reviewed_at").join(crawled, "fetch_id")
     line = queued.select(*keys, "requested_at", "fetch_id", F.lit(0).alias("kind"), F.lit(None).cast("timestamp").alias("reviewed_at")).unionByName(
         verdicts.select(*keys, "requested_at", "fetch_id", F.lit(1).alias("kind"), "reviewed_at")

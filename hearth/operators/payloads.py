@@ -79,12 +79,17 @@ class Node:
     """One schema node: a JSON type and, for objects, required children.
 
     ``kind`` is ``object``, ``array``, ``string``, ``number``, ``integer`` or ``boolean``.
-    An ``array`` node may name ``first``, the schema its first item must meet.
+    An ``array`` node may name ``first``, the schema its first item must meet,
+    or ``each``, the schema of every item. An ``optional`` node may be absent or
+    null. ``allowed`` lists the values that a string may have.
     """
 
     kind: str
     children: dict[str, "Node"] = field(default_factory=dict)
     first: "Node | None" = None
+    each: "Node | None" = None
+    optional: bool = False
+    allowed: tuple[str, ...] = ()
 
 
 def obj(**children: Node) -> Node:
@@ -165,16 +170,26 @@ def violations(v: Column, schema: Node) -> Column:
             arrived = reached[parent]
             reached.append(arrived & here)
             out.append(
-                F.when(arrived & kind_.isNull(), rule(shown, "missing"))
+                F.when(F.lit(node.optional) & F.coalesce(kind_ == "VOID", F.lit(True)), None)
+                .when(arrived & kind_.isNull(), rule(shown, "missing"))
                 .when(arrived & (kind_ == "VOID"), rule(shown, "null"))
                 .when(arrived & ~here, rule(shown, "wrong_type"))
+                .when(arrived & F.coalesce(~t[f"a{i}"], F.lit(False)) if node.allowed else F.lit(False), rule(shown, "not_allowed"))
+                .when(arrived & F.coalesce(t[f"e{i}"], F.lit(False)) if node.each else F.lit(False), rule(f"{shown}[]", "bad_item"))
             )
         return F.filter(F.array(*out), lambda x: x.isNotNull())
 
+    def breaks(schema: Node):
+        return lambda item: F.size(violations(item, schema)) > 0
+
     def typed(x: Column) -> Column:
         fields = [jsonv.kind(x, path).alias(f"t{i}") for i, (path, _, _, _) in enumerate(nodes)]
         fields += [F.try_variant_get(x, path, "double").alias(f"n{i}")
                    for i, (path, _, node, _) in enumerate(nodes) if node.kind == "integer"]
+        fields += [F.try_variant_get(x, path, "string").isin(*node.allowed).alias(f"a{i}")
+                   for i, (path, _, node, _) in enumerate(nodes) if node.allowed]
+        fields += [F.exists(jsonv.items(x, path), breaks(node.each)).alias(f"e{i}")
+                   for i, (path, _, node, _) in enumerate(nodes) if node.each]
         return jsonv.let(F.struct(*fields), checks)
 
     return jsonv.let(v, typed)

@@ -107,21 +107,31 @@ def bond_validation_failures(usable: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ yield curves
 
 
+def _cells(line: Column) -> Column:
+    """The trimmed cells of a CSV line. A cell may be quoted; it can then hold commas, and quotes written twice."""
+    outside_quotes = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+    unquoted = lambda c: F.replace(F.regexp_extract(c, r'(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"'))
+    return F.transform(
+        F.transform(F.split(line, outside_quotes), strip_ws),
+        lambda c: strip_ws(F.when(c.startswith('"') & c.endswith('"') & (F.length(c) > 1), unquoted(c)).otherwise(c)),
+    )
+
+
 def yield_csv_rows(usable: DataFrame) -> DataFrame:
     """One typed row per dated CSV line, tenors found by trimmed header name."""
     lines = F.split(F.col("body"), "\n")
     lines = F.transform(lines, lambda ln: F.regexp_replace(ln, "\r$", ""))
-    header = F.transform(F.split(F.get(lines, 0), ","), lambda h: strip_ws(h))
+    header = _cells(F.get(lines, 0))
     staged = usable.select(
         "payload_id", F.col("target").alias("curve"), "fetched_at",
         header.alias("header"),
-        F.explode(F.slice(lines, 2, 1 << 30)).alias("line"),
+        F.explode(F.slice(lines, 2, F.size(lines))).alias("line"),
     ).filter(strip_ws(F.col("line")) != "")
-    cells = F.split(F.col("line"), ",")
+    cells = _cells(F.col("line"))
 
     def cell(name: str) -> Column:
         idx = F.array_position(F.col("header"), F.lit(name))
-        return F.when(idx > 0, strip_ws(F.get(cells, (idx - 1).cast("int"))))
+        return F.when(idx > 0, F.get(cells, (idx - 1).cast("int")))
 
     parsed = staged.select(
         "payload_id", "curve", "fetched_at",

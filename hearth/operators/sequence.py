@@ -25,6 +25,15 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_SECONDS = 3600
 
 
+def join_keeping_nulls(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null equal to null, so that rows with a null key are not lost."""
+    named = right.select(*[F.col(k).alias(f"_right_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    match = F.lit(True)
+    for k in keys:
+        match = match & F.col(k).eqNullSafe(F.col(f"_right_{k}"))
+    return left.join(named, match, how).drop(*[f"_right_{k}" for k in keys])
+
+
 @dataclass(frozen=True)
 class Counter:
     """A counter named ``name`` that adds 1 where ``add`` and restarts where ``reset``.
@@ -90,7 +99,7 @@ def running_counters(
         *keys, bucket, *[x for c in counters for x in (f"_off_{c.name}", f"_carry_{c.name}")]
     )
 
-    out = staged.join(summary, on=[*keys, bucket], how="inner")
+    out = join_keeping_nulls(staged, summary, [*keys, bucket])
     for c in counters:
         total = F.col(f"_off_{c.name}") + F.col(f"_la_{c.name}")
         last_reset = F.coalesce(
@@ -121,7 +130,7 @@ def next_time(
     summary = staged.groupBy(*keys, bucket).agg(F.min(time_col).alias("_nt_first"))
     following = Window.partitionBy(*keys).orderBy(bucket)
     summary = summary.withColumn("_nt_next_bucket", F.lead("_nt_first").over(following)).drop("_nt_first")
-    joined = staged.join(summary, on=[*keys, bucket], how="inner")
+    joined = join_keeping_nulls(staged, summary, [*keys, bucket])
     return joined.withColumn(out, F.coalesce(F.col("_nt_local"), F.col("_nt_next_bucket"))).drop(
         bucket, "_nt_local", "_nt_next_bucket"
     )
@@ -201,7 +210,7 @@ def cumulative(
             c = F.first(src, ignorenulls=True).over(frame)
         carried.append(c.alias(f"_cu_c_{s.name}"))
     summary = summary.select(*keys, bucket, *carried)
-    out = staged.join(summary, on=[*keys, bucket], how="inner")
+    out = join_keeping_nulls(staged, summary, [*keys, bucket])
     for s in specs:
         loc, car = F.col(f"_cu_l_{s.name}"), F.col(f"_cu_c_{s.name}")
         if s.agg == "min":

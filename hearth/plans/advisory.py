@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.operators import advisory
+from hearth.operators import advisory, enrich
 from hearth.plans.common import Run, as_of_ts
 from hearth.sources.tables import read_table
 
@@ -113,6 +113,16 @@ def review_apply(spark: SparkSession, base: str) -> DataFrame:
     return applied
 
 
+def review_replies(spark: SparkSession, base: str) -> DataFrame:
+    """What models answered about advisory groups, one row per manifest path; failed replies are quarantined."""
+    run = Run(spark, "advisory_review_replies")
+    calls = read_table(spark, base, "advisory_calls")
+    rows = run.publish(enrich.reply_results(calls))
+    failed = rows.filter(F.col("error").isNotNull()).select("call_id", "error")
+    run.quarantine(calls.join(failed, "call_id"))
+    return rows
+
+
 def outbox_delivery(spark: SparkSession, base: str) -> DataFrame:
     """Settle every outbox message from its delivery attempts."""
     run = Run(spark, "alert_outbox_delivery")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import advisory, delivery, enrich, fetch, pages
 from hearth.operators.messages_render import advisory_message, feed_digest_message, page_alert_message, page_reminder_message
+from hearth.operators.sequence import Cumulative, cumulative, join_keeping_nulls
 from hearth.plans import advisory as advisory_jobs
 from hearth.plans import feeds as feed_jobs
 from hearth.plans import pages as page_jobs
@@ -42,13 +43,13 @@ def _messages(rows: DataFrame, job: str, subject_kind: str, subject_key: str, me
 
 
 def _advisory_requests(life: DataFrame, limit: int | None) -> DataFrame:
-    groups = advisory.review_groups(life, limit) if limit else advisory.review_groups(life, 1 << 30)
-    reqs = advisory.review_requests(groups)
-    patched = life.groupBy("repo", "package_name", "ecosystem").agg(F.max("first_patched_version").alias("first_patched_version"))
-    reqs = reqs.join(patched, ["repo", "package_name", "ecosystem"], "left")
+    group = ["repo", "package_name", "ecosystem"]
+    groups = advisory.review_groups(life, limit)
+    patched = life.groupBy(*group).agg(F.max("first_patched_version").alias("first_patched_version"))
+    reqs = join_keeping_nulls(advisory.review_requests(groups), patched, group, "left")
     payload = F.to_json(F.struct(F.col("request.*"), "first_patched_version"))
     key = F.concat_ws("::", *[F.coalesce(F.col(c), F.lit("")) for c in ("repo", "ecosystem", "package_name")])
-    return groups.join(reqs.select("repo", "package_name", "ecosystem", payload.alias("payload")), ["repo", "package_name", "ecosystem"]).withColumn("request_id", key)
+    return join_keeping_nulls(groups, reqs.select(*group, payload.alias("payload")), group).withColumn("request_id", key)
 
 
 def advisory_review_cycle(spark: SparkSession, base: str, client: enrich.ModelClient | None = None, limit: int = 25) -> DataFrame:
@@ -212,22 +213,25 @@ def review_backlog_settle(spark: SparkSession, base: str, policy: str = "backoff
 
     rolled = runs.rollup(read_table(spark, base, "run_stages")).filter(F.col("pipeline") == "page_research")
     attempts = rolled.select(
-        F.col("target_key").alias("page_key"), F.col("ended_at").alias("attempted_at"),
-        F.col("result").isin("alerted", "no_alert").alias("ok"),
+        F.col("target_key").alias("page_key"), F.col("ended_at").alias("attempted_at"), "run_id",
+        F.coalesce(F.col("result").isin("alerted", "no_alert"), F.lit(False)).alias("ok"),
         F.coalesce(F.try_element_at("errors", F.lit(1)), F.col("result")).alias("error"),
     )
-    fetch_ids = read_table(spark, base, "page_reviews", ["page_key", "fetch_id", "reviewed_at"])
-    # the request a research attempt worked on: the page's newest reviewed crawl at that time, if known
-    with_req = attempts.join(fetch_ids, "page_key", "left").filter(F.col("reviewed_at").isNull() | (F.col("reviewed_at") <= F.col("attempted_at")))
-    req = with_req.groupBy("page_key", "attempted_at", "ok", "error").agg(F.max_by("fetch_id", "reviewed_at").alias("request_id"))
-    return pages.settle_backlog(req, policy=policy)
+    reviews = read_table(spark, base, "page_reviews", ["page_key", "fetch_id", "reviewed_at", "review_id"]).dropDuplicates(["review_id"])
+    # the request an attempt worked on: the page's newest reviewed crawl at that time, null if there is none
+    line = attempts.withColumn("review_id", F.lit(None).cast("long")).withColumn("fetch_id", F.lit(None).cast("long")).unionByName(
+        reviews.withColumnRenamed("reviewed_at", "attempted_at"), allowMissingColumns=True
+    ).withColumn("is_attempt", F.col("run_id").isNotNull())
+    walked = cumulative(line, ["page_key"], ["attempted_at", "is_attempt", "review_id", "run_id"], "attempted_at",
+                        [Cumulative("request_id", F.col("fetch_id"))], bucket_seconds=86400)
+    return pages.settle_backlog(walked.filter("is_attempt").select("request_id", "page_key", "attempted_at", "ok", "error"), policy=policy)
 
 
 def structured_enrich(spark: SparkSession, base: str) -> DataFrame:
-    """Model calls over every open page review request and every advisory group needing review."""
+    """Model calls over every page review request that is still open and every advisory group needing review."""
     run = Run(spark, "structured_enrich")
     crawl, decided = page_jobs._decisions(spark, base, run)
-    queue = pages.review_queue(decided, read_table(spark, base, "page_reviews")).filter("created")
+    queue = pages.review_queue(decided, read_table(spark, base, "page_reviews")).filter("created and closes_at is null")
     page_reqs = pages.review_requests(queue.select("request_id", "page_key"), crawl.content, crawl.hits, crawl.targets)
     page_out = enrich.validate_replies(enrich.call_model(page_reqs, PAGE_PROMPT, enrich.PageRuleReviewer()),
                                        enrich.PAGE_VERDICT_SCHEMA, enrich.PAGE_VERDICT_DDL)
@@ -265,7 +269,8 @@ def conditional_fetch(spark: SparkSession, base: str, transport: fetch.Transport
         F.max_by("last_modified", F.when(F.col("last_modified").isNotNull(), order)).alias("last_modified"),
     )
     requests = targets.join(stored, "page_key", "left").join(recorded, "page_key", "left")
-    return fetch.conditional_fetch(requests, transport, as_of_ts())
+    # stored before use: a second action on the result must not fetch again
+    return Run(spark, "conditional_fetch").publish(fetch.conditional_fetch(requests, transport, as_of_ts()))
 
 
 def alert_message_render(spark: SparkSession, base: str) -> DataFrame:

@@ -18,41 +18,35 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs assume to an existing session.
 
-    When ``spark.checkpoint.dir`` is set on the session but the SparkContext has
-    no checkpoint folder yet, the context is pointed at it, so lineage cuts
-    (``DataFrame.checkpoint``) land in the cluster's shared folder.
+    A SparkContext without a checkpoint folder is pointed at the shared one,
+    so lineage cuts (``DataFrame.checkpoint``) land where all executors see them.
     """
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    try:
-        context = spark.sparkContext
-    except Exception:  # sessions without a local SparkContext manage checkpoints remotely
-        context = None
-    if shared and context is not None and not context.getCheckpointDir():
-        context.setCheckpointDir(shared)
+    context = _context(spark)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(spark))
     return spark
 
 
+def _context(spark: SparkSession):
+    try:
+        return spark.sparkContext
+    except Exception:  # a remote session has no local SparkContext and manages checkpoints on its server
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The folder that all executors share: ``spark.checkpoint.dir``, or else one in the warehouse."""
     value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        try:
-            value = spark.sparkContext.getCheckpointDir()
-        except Exception:  # sessions without a local SparkContext only carry the setting
-            value = None
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for state and outputs"
-        )
-    return value.rstrip("/")
+    return (value or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shared").rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
