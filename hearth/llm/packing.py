@@ -17,6 +17,7 @@ packed one by one; an empty table gives an empty result.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -44,19 +45,31 @@ def _known(tokenizer: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
     return Tokenizer.from_str(tokenizer), {}
 
 
-def _ids(texts: list[bytes], tokenizer: str, known_words: int = 400_000) -> Iterator[bytes]:
+#: Where a word's last letter meets a full stop or comma.
+STOP = re.compile(rb"(?<=[a-z])(?=[.,]\s)")
+
+
+def _words(text: bytes) -> list[bytes]:
+    """The words to encode. Case and a stop at the end make no difference to the ids, so fewer words are distinct."""
+    if b"<|" in text:  # the names of special tokens do have case
+        return text.split()
+    return STOP.sub(b" ", text.lower()).split()
+
+
+def _ids(texts: list[bytes], tokenizer: str, known_words: int = 1_000_000) -> Iterator[bytes]:
     """The ids of each text. No token spans white space, so each distinct word is encoded once."""
     library, known = _known(tokenizer)
-    if len(known) > known_words:
-        known.clear()
     for text in texts:
         found = []
         for part in stretches(text):
-            words = part.split()
+            words = _words(part)
             if new := list(set(words).difference(known)):
+                if len(known) > known_words:
+                    known.clear()
+                    new = list(set(words))
                 encoded = library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded, strict=True))
-            found.append(b"".join(map(known.__getitem__, words)))
+                known.update([(w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded, strict=True)])
+            found.append(b"".join([known[word] for word in words]))
         yield b"".join(found)
 
 
