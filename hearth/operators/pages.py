@@ -484,6 +484,46 @@ def review_requests(claimed: DataFrame, content: DataFrame, hits: DataFrame, tar
     return req.select("request_id", "page_key", F.to_json(payload).alias("payload"))
 
 
+def backlog_states(requests: DataFrame, claims: DataFrame, retry_minutes: int = 15) -> DataFrame:
+    """Every state of each review request: as requested, and after each claim that was taken.
+
+    A claim is taken while its request is pending, available and not out of
+    attempts; others change nothing. The claims of one request are folded in
+    order inside the JVM. ``errors`` lists the request's errors so far.
+    """
+    order = F.struct("claimed_at", "claim_id", "finished_at", "run_id", "error")
+    ordered = claims.dropDuplicates(["claim_id"]).groupBy("request_id").agg(F.sort_array(F.collect_list(order)).alias("claims"))
+    state = "struct<attempts:int,run_id:string,status:string,available_at:timestamp,changed_at:timestamp,errors:array<string>>"
+
+    def first(row: Column) -> Column:
+        values = [F.lit(0), F.lit(None), F.lit("pending"), row["available_at"], row["requested_at"], F.array()]
+        return F.array(F.struct(*values).cast(state))
+
+    def step(states: Column, claim: Column) -> Column:
+        now = F.element_at(states, -1)
+        taken = (now["status"] == "pending") & (now["available_at"] <= claim["claimed_at"]) & (now["attempts"] < F.col("max_attempts"))
+        attempts = now["attempts"] + 1
+        status = (
+            F.when(claim["finished_at"].isNull(), "in_progress")
+            .when(claim["error"].isNull(), "completed")
+            .when(attempts >= F.col("max_attempts"), "failed")
+            .otherwise("pending")
+        )
+        retry = claim["finished_at"] + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(retry_minutes))
+        after = F.struct(
+            attempts, claim["run_id"], status, F.when(status == "pending", retry).otherwise(now["available_at"]),
+            F.coalesce(claim["finished_at"], claim["claimed_at"]),
+            F.when(claim["error"].isNotNull(), F.array_append(now["errors"], claim["error"])).otherwise(now["errors"]),
+        ).cast(state)
+        return F.when(taken, F.array_append(states, after)).otherwise(states)
+
+    row = F.struct("available_at", "requested_at")
+    folded = requests.join(ordered, "request_id", "left").withColumn(
+        "states", F.aggregate(F.coalesce("claims", F.array().cast(ordered.schema["claims"].dataType)), first(row), step)
+    )
+    return folded.select("request_id", F.inline("states"))
+
+
 def settle_backlog(attempts: DataFrame, policy: str = "backoff", max_attempts: int = DEFAULT_MAX_ATTEMPTS, retry_minutes: int = 15) -> DataFrame:
     """Fold attempts on claimed requests, in time order, into each request's backlog row.
 

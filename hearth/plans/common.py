@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.session import run_dir
+from hearth.session import run_dir, shared_dir
 from hearth.sinks.writers import message_id, outbox_append
 
 AS_OF = "2026-04-01 00:00:00"
@@ -45,7 +45,10 @@ class Run:
         id_parts: list[Column | str],
         outbox: str = "outbox",
     ) -> None:
-        """Queue one message per row; ids are deterministic so a replay adds nothing."""
+        """Queue one message per row in the job's outbox, which all its runs share.
+
+        Ids are deterministic, so neither a replay nor a later run adds a message again.
+        """
         key = F.col(subject_key) if isinstance(subject_key, str) else subject_key
         kind = F.lit(message_type) if isinstance(message_type, str) else message_type
         messages = rows.select(
@@ -55,4 +58,4 @@ class Run:
             kind.alias("message_type"),
             F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("body"),
         )
-        outbox_append(self.spark, messages, f"{self.path}/{outbox}")
+        outbox_append(self.spark, messages, f"{shared_dir(self.spark)}/hearth/{outbox}/{self.job}")

@@ -19,6 +19,7 @@ from hearth.plans import advisory as advisory_jobs
 from hearth.plans import feeds as feed_jobs
 from hearth.plans import pages as page_jobs
 from hearth.plans.common import Run, as_of_ts
+from hearth.sinks.versions import StoredTable
 from hearth.sinks.writers import message_id
 from hearth.sources.tables import read_table
 
@@ -227,6 +228,15 @@ def review_backlog_settle(spark: SparkSession, base: str, policy: str = "backoff
     return pages.settle_backlog(walked.filter("is_attempt").select("request_id", "page_key", "attempted_at", "ok", "error"), policy=policy)
 
 
+def review_backlog_state(spark: SparkSession, base: str) -> DataFrame:
+    """Each review request's state after every cycle; the latest states are the stored backlog of the next one."""
+    run = Run(spark, "review_backlog_state")
+    states = run.publish(pages.backlog_states(read_table(spark, base, "review_requests"), read_table(spark, base, "review_claims")))
+    latest = states.groupBy("request_id").agg(F.max_by(F.struct(*[c for c in states.columns if c != "request_id"]), "attempts").alias("s"))
+    StoredTable(spark, "review_backlog").replace(latest.select("request_id", "s.*"))
+    return states.drop("errors")
+
+
 def structured_enrich(spark: SparkSession, base: str) -> DataFrame:
     """Model calls over every page review request that is still open and every advisory group needing review."""
     run = Run(spark, "structured_enrich")
