@@ -143,31 +143,35 @@ HEARTBEAT_SCHEMA = "device_id string, kind string, silent_from timestamp, silent
 
 
 def _heartbeat_state_fn(key, frames, state, timeout_us: int = telemetry.HEARTBEAT_TIMEOUT_SECONDS * 1_000_000):
-    """Keep the device's last contact; emit each completed silence and the new last contact."""
+    """Keep the device's last contact; report a silence while it lasts, and again when it ends."""
     device = key[0]
-    last = state.get[0] if state.exists else None
-    times = sorted({int(pd.Timestamp(t).value // 1000) for pdf in frames for t in pdf["received_at"]})
+    last, told = state.get if state.exists else (None, False)
     rows = []
-    for t in times:
-        if last is not None and t <= last:
-            continue  # a redelivery or an already-seen contact
-        if last is not None and t - last > timeout_us:
-            rows.append((device, "gap", last, t, (t - last) // 1_000_000))
-        last = t
-    if last is not None:
-        state.update((last,))
-        rows.append((device, "last_contact", last, None, None))
+    if state.hasTimedOut:
+        rows.append((device, "silent", last, None, None))
+        state.update((last, True))
+    else:
+        for t in sorted({int(pd.Timestamp(t).value // 1000) for pdf in frames for t in pdf["received_at"]}):
+            if last is not None and t <= last:
+                continue  # a redelivery or an already-seen contact
+            if last is not None and t - last > timeout_us:
+                rows.append((device, "gap", last, t, (t - last) // 1_000_000))
+            last, told = t, False
+        state.update((last, told))
+        if not told:
+            state.setTimeoutTimestamp(max((last + timeout_us) // 1000, state.getCurrentWatermarkMs()) + 1)
     out = pd.DataFrame(rows, columns=["device_id", "kind", "silent_from", "silent_until", "gap_seconds"])
     out["silent_from"] = pd.to_datetime(out["silent_from"], unit="us")
     out["silent_until"] = pd.to_datetime(out["silent_until"], unit="us")
     yield out
 
 
-def heartbeat_events(messages: DataFrame) -> DataFrame:
-    """Per device: completed silences longer than the timeout, and its latest contact."""
-    m = messages.select("device_id", "received_at")
+def heartbeat_events(messages: DataFrame, lateness: str = "1 minute") -> DataFrame:
+    """Silences longer than the timeout: a ``silent`` row once the other devices' messages show
+    that a device has stopped, and a ``gap`` row with both ends when it is heard again."""
+    m = messages.select("device_id", "received_at").withWatermark("received_at", lateness)
     return m.groupBy("device_id").applyInPandasWithState(
-        _heartbeat_state_fn, HEARTBEAT_SCHEMA, "last long", "append", GroupStateTimeout.NoTimeout
+        _heartbeat_state_fn, HEARTBEAT_SCHEMA, "last long, told boolean", "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -176,15 +180,14 @@ def start_heartbeat(messages: DataFrame, out: str, checkpoint: str, every: str |
 
 
 def silences_as_of(events: DataFrame, as_of, timeout_seconds: int = telemetry.HEARTBEAT_TIMEOUT_SECONDS) -> DataFrame:
-    """Read the heartbeat stream's output at a point in time: completed silences plus,
-    for each device, the silence from its last contact to ``as_of`` if longer than the timeout."""
-    gaps = events.filter(F.col("kind") == "gap").select("device_id", "silent_from", "silent_until", "gap_seconds")
-    last = events.filter(F.col("kind") == "last_contact").groupBy("device_id").agg(F.max("silent_from").alias("silent_from"))
+    """The heartbeat stream's silences at a point in time; those without an end last until ``as_of``."""
+    gaps = events.filter("kind = 'gap'").drop("kind")
+    open_ = events.filter("kind = 'silent'").join(gaps, ["device_id", "silent_from"], "left_anti")
     gap = F.unix_micros(as_of) - F.unix_micros("silent_from")
-    trailing = last.filter(gap > timeout_seconds * 1_000_000).select(
+    lasting = open_.filter(gap > timeout_seconds * 1_000_000).select(
         "device_id", "silent_from", as_of.alias("silent_until"), F.floor(gap / 1_000_000).cast("long").alias("gap_seconds")
     )
-    return gaps.unionByName(trailing).dropDuplicates(["device_id", "silent_from"])
+    return gaps.unionByName(lasting).dropDuplicates(["device_id", "silent_from"])
 
 
 def publish_messages(dumps: DataFrame) -> DataFrame:
