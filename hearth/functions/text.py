@@ -13,18 +13,3 @@ WS_CLASS = r"(?U)[\s\x1c-\x1f]"
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
     return F.regexp_replace(col, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
-
-
-def squash_ws(col: Column) -> Column:
-    """Collapse every run of white space to one space and trim the ends."""
-    return strip_ws(F.regexp_replace(col, rf"{WS_CLASS}+", " "))
-
-
-def blank_to_null(col: Column) -> Column:
-    """Null when the text is null or empty."""
-    return F.when(col.isNull() | (col == ""), F.lit(None)).otherwise(col)
-
-
-def half_up(col: Column, places: int) -> Column:
-    """Round half away from zero on the decimal form of the value."""
-    return F.round(col, places)

@@ -9,29 +9,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Display labels for recommendations and risk levels.
-RECOMMENDATION_LABELS = {"upgrade": "Upgrade", "monitor": "Monitor", "dismiss": "Dismiss", "investigate": "Investigate"}
-SEVERITY_LABELS = {"critical": "Critical", "high": "High", "medium": "Medium", "low": "Low"}
-
-
-def _label(c: Column, labels: dict[str, str], default: str = "unknown") -> Column:
-    m = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(F.try_element_at(m, F.lower(F.trim(c))), c, F.lit(default))
-
-
-def advisory_message(due: DataFrame) -> Column:
-    """Text of a new-alert or reminder message for one due advisory alert."""
-    head = F.when(F.col("kind") == "new", F.lit("New security alert")).otherwise(
-        F.format_string("Reminder %d", F.col("reminder_number"))
+def advisory_messages(due: DataFrame, life: DataFrame, assessed: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each due advisory notification with what its message says, and the ``message``.
+
+    Package, ecosystem and CVE are those of the alert; severity, risk and
+    versions those of its newest review.
+    """
+    alert = life.select("alert_id", F.col("package_name").alias("package"), "ecosystem", F.col("cve_id").alias("cve"))
+    review = assessed.select("alert_id", "review_id", "breaking_change_risk", "suggested_version").join(
+        reviews.select("review_id", "current_version").dropDuplicates(["review_id"]), "review_id", "left"
     )
-    return F.format_string(
-        "%s: %s #%s | severity %s | recommendation %s",
-        head,
-        F.coalesce(F.col("repo"), F.lit("unknown")),
-        F.coalesce(F.col("alert_number").cast("string"), F.lit("N/A")),
-        _label(F.col("severity"), SEVERITY_LABELS),
-        _label(F.col("recommendation"), RECOMMENDATION_LABELS),
+    known = lambda name, default: F.coalesce(F.nullif(F.col(name), F.lit("")), F.lit(default)).alias(name)
+    rows = due.join(alert, "alert_id", "left").join(review, "alert_id", "left").select(
+        "alert_id", "repo", "alert_number", "kind", "reminder_number", F.upper(known("severity", "unknown")).alias("severity"),
+        "recommendation", "package", "ecosystem", known("cve", "N/A"), known("current_version", "unknown"),
+        known("suggested_version", "unknown"), "breaking_change_risk",
+    )
+    is_new = F.col("kind") == "new"
+    part = lambda label, name: F.concat(F.lit(f"{label} "), F.col(name))
+    message = F.concat_ws(
+        " | ",
+        F.when(is_new, F.lit("New security alert")).otherwise(F.concat(F.lit("Security reminder #"), F.col("reminder_number"))),
+        part("severity", "severity"), part("package", "package"), part("ecosystem", "ecosystem"), part("in", "repo"),
+        F.when(is_new, F.col("cve")), part("installed", "current_version"), part("fixed in", "suggested_version"),
+        part("breaking risk", "breaking_change_risk"), part("advice:", "recommendation"),
     )
+    return rows.withColumn("message", message)
 
 
 def page_alert_message(rows: DataFrame) -> Column:

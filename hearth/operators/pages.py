@@ -204,20 +204,19 @@ def review_decisions(checked: DataFrame) -> DataFrame:
     )
 
 
-def state_timeline(decided: DataFrame) -> DataFrame:
+def state_timeline(decided: DataFrame, bucket_seconds: int = 7 * 86400) -> DataFrame:
     """Page state right after each verdict with a page status, replayed in (reviewed_at, review_id) order.
 
-    A status change starts a new run; state_changed_at is the run's first
-    review time, and desired_since / undesired_since are that time while the
-    run's status is desired / undesired.
+    A verdict that differs from the one before starts a new state; state_changed_at is its review
+    time, and desired_since / undesired_since are that time while the status is desired / undesired.
+    A page is walked in stretches of time, so one with very many verdicts spreads over tasks.
     """
+    keys, order = ["page_key"], ["reviewed_at", "review_id"]
     r = decided.filter(F.col("page_status").isNotNull())
-    w = Window.partitionBy("page_key").orderBy("reviewed_at", "review_id")
-    r = r.withColumn("previous_status", F.lag("page_status").over(w))
-    changed = F.col("previous_status").isNull() | (F.col("previous_status") != F.col("page_status"))
-    r = r.withColumn("_run", F.sum(changed.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    run_start = F.min("reviewed_at").over(Window.partitionBy("page_key", "_run"))
-    r = r.withColumn("state_changed_at", run_start)
+    r = cumulative(r, keys, order, "reviewed_at", [Cumulative("previous_status", F.col("page_status"))], bucket_seconds)
+    changed = ~F.col("previous_status").eqNullSafe(F.col("page_status"))
+    r = cumulative(r, keys, order, "reviewed_at",
+                   [Cumulative("state_changed_at", F.when(changed, F.col("reviewed_at")), include_current=True)], bucket_seconds)
     return r.select(
         "review_id", "page_key", "fetch_id", "reviewed_at", "previous_status",
         F.col("page_status").alias("current_status"),
@@ -229,8 +228,8 @@ def state_timeline(decided: DataFrame) -> DataFrame:
 
 def apply_verdicts(timeline: DataFrame, fetches: DataFrame) -> DataFrame:
     """Each page's current state: its last timeline row, with the first time it was seen."""
-    w = Window.partitionBy("page_key").orderBy(F.col("reviewed_at").desc(), F.col("review_id").desc())
-    last = timeline.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+    row = F.struct(*[c for c in timeline.columns if c != "page_key"])
+    last = timeline.groupBy("page_key").agg(F.max_by(row, F.struct("reviewed_at", "review_id")).alias("_last")).select("page_key", "_last.*")
     first_seen = fetches.groupBy("page_key").agg(F.min("requested_at").alias("first_seen_at"))
     return last.join(first_seen, "page_key", "left").select(
         "page_key", "current_status",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import advisory, enrich
+from hearth.operators.messages_render import advisory_messages
 from hearth.plans.common import Run, as_of_ts
 from hearth.sources.tables import read_table
 
@@ -89,17 +90,33 @@ def notification_ack(spark: SparkSession, base: str) -> DataFrame:
     return advisory.notification_state(_lifecycle(spark, base), _deliveries(spark, base))
 
 
+def due_messages(spark: SparkSession, base: str, run: Run) -> DataFrame:
+    """The message of every alert due one at the fixed time; the lifecycle is replayed once and stored."""
+    life = run.publish(_lifecycle(spark, base), "alert_lifecycle")
+    reviews = _reviews(spark, base)
+    assessed = advisory.latest_assessment(life, reviews)
+    due = advisory.notifications_due(life, assessed, advisory.notification_state(life, _deliveries(spark, base)), as_of_ts())
+    return run.publish(advisory_messages(due, life, assessed, reviews), "messages")
+
+
+def message_compose(spark: SparkSession, base: str) -> DataFrame:
+    """What every due advisory notification says; each message is stored in the outbox once."""
+    run = Run(spark, "advisory_notifications_due")
+    rows = due_messages(spark, base, run)
+    run.notify(rows, "advisory", "alert_id", F.col("kind"), ["alert_id", "kind", "reminder_number"])
+    return rows.drop("alert_number", "recommendation")
+
+
 def notifications_due(spark: SparkSession, base: str) -> DataFrame:
     """Alerts due a message at the fixed time; one rendered message each goes to the outbox."""
     run = Run(spark, "advisory_notifications_due")
     life = run.publish(_lifecycle(spark, base), "alert_lifecycle")
-    assessed = advisory.latest_assessment(life, _reviews(spark, base))
+    reviews = _reviews(spark, base)
+    assessed = advisory.latest_assessment(life, reviews)
     state = advisory.notification_state(life, _deliveries(spark, base))
     due = run.publish(advisory.notifications_due(life, assessed, state, as_of_ts()), "due")
-    from hearth.operators.messages_render import advisory_message
-
-    rendered = due.select("*", advisory_message(due).alias("text"))
-    run.notify(rendered, "advisory", "alert_id", F.col("kind"), ["alert_id", "kind", "reminder_number"])
+    messages = advisory_messages(due, life, assessed, reviews)
+    run.notify(messages, "advisory", "alert_id", F.col("kind"), ["alert_id", "kind", "reminder_number"])
     return due
 
 

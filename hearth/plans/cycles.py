@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import advisory, delivery, enrich, fetch, pages
-from hearth.operators.messages_render import advisory_message, feed_digest_message, page_alert_message, page_reminder_message
+from hearth.operators.messages_render import feed_digest_message, page_alert_message, page_reminder_message
 from hearth.operators.sequence import Cumulative, cumulative, join_keeping_nulls
 from hearth.plans import advisory as advisory_jobs
 from hearth.plans import feeds as feed_jobs
@@ -113,13 +113,13 @@ def advisory_notification_cycle(spark: SparkSession, base: str, sender: delivery
     """Send due advisory messages, record deliveries, fold them into notification state, summarise."""
     run = Run(spark, "advisory_notification_cycle")
     sender = sender or delivery.RecordingSender()
-    due = advisory_jobs.notifications_due(spark, base)
-    msgs = _messages(due, "advisory_notifications_due", "advisory", "alert_id", F.col("kind"), advisory_message(due),
+    due = advisory_jobs.due_messages(spark, base, run)
+    msgs = _messages(due, "advisory_notifications_due", "advisory", "alert_id", F.col("kind"), F.col("message"),
                      ["alert_id", "kind", "reminder_number"])
     log = read_table(spark, base, "deliveries")
     attempts = run.publish(delivery.deliver(msgs, log, sender, as_of_ts()), "deliveries")
     new_log = log.unionByName(attempts.withColumn("delivery_id", F.xxhash64("message_id", "attempted_at")), allowMissingColumns=True)
-    life = advisory_jobs._lifecycle(spark, base)
+    life = spark.read.parquet(f"{run.path}/alert_lifecycle")
     state = run.publish(advisory.notification_state(life, new_log), "notification_state")
     summary = attempts.agg(
         F.count(F.lit(1)).alias("attempted"),
@@ -286,11 +286,9 @@ def conditional_fetch(spark: SparkSession, base: str, transport: fetch.Transport
 def alert_message_render(spark: SparkSession, base: str) -> DataFrame:
     """Every message a cycle would send now: advisory alerts and reminders, page alerts,
     desired-state reminders and feed digests, each with a deterministic id."""
-    life = advisory_jobs._lifecycle(spark, base)
-    reviews = read_table(spark, base, "advisory_reviews")
     log = read_table(spark, base, "deliveries")
-    due = advisory.notifications_due(life, advisory.latest_assessment(life, reviews), advisory.notification_state(life, log), as_of_ts())
-    adv = _messages(due, "advisory_notifications_due", "advisory", "alert_id", F.col("kind"), advisory_message(due), ["alert_id", "kind", "reminder_number"])
+    due = advisory_jobs.due_messages(spark, base, Run(spark, "alert_message_render"))
+    adv = _messages(due, "advisory_notifications_due", "advisory", "alert_id", F.col("kind"), F.col("message"), ["alert_id", "kind", "reminder_number"])
     decided = page_jobs._decided_reviews(spark, base).filter("alert")
     page_alerts = _messages(decided, "page_review_decide", "page", "page_key", "alert", page_alert_message(decided), ["review_id"])
     applied, timeline, _ = page_jobs._reminder_inputs(spark, base)

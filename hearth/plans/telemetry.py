@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.operators import telemetry
+from hearth.operators import telemetry, ups
 from hearth.plans.common import Run, as_of_ts
 from hearth.sinks.writers import write_points
 from hearth.sources.tables import read_table
@@ -58,6 +58,40 @@ def host_metrics_load(spark: SparkSession, base: str) -> DataFrame:
     return rows
 
 
+def hourly(spark: SparkSession, base: str) -> DataFrame:
+    """All device telemetry per hour, stored by day for dashboards that read a range of time."""
+    polls = ups.complete_polls(ups.parse_status(read_table(spark, base, "ups_dumps")))
+    frames = telemetry.particulate_readings(_frames(spark, base))
+    messages = _messages(spark, base)
+    sensors = telemetry.sensor_readings(messages).select("device_id", F.col("received_at").alias("time"), F.col("message_id").alias("number"), "metric", "value")
+    readings = (
+        telemetry.long_readings(polls, ["battery_level", "battery_run_time", "battery_voltage", "input_voltage", "load_percentage"], "ts", "seq")
+        .unionByName(telemetry.long_readings(frames, ["pm2_5", "pm10"], "ts", "seq"))
+        .unionByName(sensors.filter(~F.isnan("value")))
+        .unionByName(telemetry.long_readings(telemetry.host_metrics(messages), ["cpu_utilization", "ram_gib", "cpu_freq", "cpu_temp"], "received_at", "message_id"))
+    )
+    path = f"{Run(spark, 'telemetry_hourly').path}/hourly"
+    rolled = telemetry.hourly(readings).withColumn("date", F.to_date("hour"))
+    rolled.repartition("date").sortWithinPartitions("hour").write.partitionBy("date").parquet(path)
+    return spark.read.parquet(path).drop("date")
+
+
+# Reference SQL (DuckDB): hourly particulate readings, from the hex digits of each frame.
+PARTICULATE_HOURLY_SQL = r"""
+WITH f AS (SELECT DISTINCT ON (device_id, seq) device_id, ts, seq, model, hex(frame) AS h FROM sensor_frames),
+r AS (
+  SELECT device_id, ts, seq, unnest([
+    {'metric': 'pm2_5', 'value': CASE WHEN model = 'pms5003' THEN ('0x' || substr(h, 13, 4))::INT::DOUBLE ELSE round(('0x' || substr(h, 7, 2) || substr(h, 5, 2))::INT * 0.1, 4) END},
+    {'metric': 'pm10', 'value': CASE WHEN model = 'pms5003' THEN ('0x' || substr(h, 17, 4))::INT::DOUBLE ELSE round(('0x' || substr(h, 11, 2) || substr(h, 9, 2))::INT * 0.1, 4) END}
+  ]) AS m
+  FROM f WHERE (model = 'pms5003' AND length(h) = 64 AND h LIKE '424D%') OR (model = 'sds011' AND length(h) = 20)
+)
+SELECT device_id, m.metric AS metric, date_trunc('hour', ts) AS hour, count(*) AS readings, min(m.value) AS min_value, max(m.value) AS max_value,
+  avg(m.value) AS mean_value, arg_max(m.value, {'t': ts, 's': seq}) AS last_value
+FROM r GROUP BY ALL
+"""
+
+
 def sensor_read_failure_alerts(spark: SparkSession, base: str) -> DataFrame:
     run = Run(spark, "sensor_read_failure_alerts")
     alerts = run.publish(telemetry.read_failure_alerts(_messages(spark, base)))

@@ -40,11 +40,6 @@ def write_quarantine(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write a snapshot table into its own new folder; callers pick a fresh path per version."""
-    df.write.mode("errorifexists").parquet(path)
-
-
 def message_id(*parts: Column | str) -> Column:
     """Deterministic message id: the same subject and event always give the same id."""
     cols = [F.col(p) if isinstance(p, str) else p for p in parts]
