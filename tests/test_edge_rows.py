@@ -112,7 +112,7 @@ def test_alert_groups_without_a_package_reach_the_model(spark):
 def _result(**changes):
     words = {name: "x" for name in (
         "alert_id", "manifest_path", "package", "ecosystem", "cve_summary", "usage_in_codebase", "breaking_change_rationale",
-        "suggested_pr_description", "risk_summary", "reasoning")}
+        "suggested_pr_description", "risk_summary", "reasoning")}
     levels = {"severity": "high", "priority": "low", "breaking_change_risk": "medium", "confidence": "low", "recommendation": "defer"}
     return words | levels | changes
 
@@ -132,7 +132,7 @@ def test_model_replies_are_checked_result_by_result(spark):
         (1, 1, "x", None), (1, 2, "b", None), (2, 0, None, "schema_mismatch"), (3, 0, None, "schema_mismatch"), (4, 0, None, "invalid_json"),
         (5, 0, None, "model_not_approved"), (6, 0, None, "request_failed"), (7, 0, None, "empty_reply"), (8, 0, None, None),
         (9, 0, None, "schema_mismatch"), (10, 0, None, "schema_mismatch"),
-    ]
+    ]
 
 
 def test_recorded_replies(spark, sf001):
