@@ -30,7 +30,7 @@ STOP_WORDS = [
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "en", "que", "est", "pour", "dans", "qui", "sur",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "ein", "eine", "ist", "im", "für", "auf", "dem", "nicht",
     "el", "los", "las", "y", "del", "se", "por", "con", "no", "una", "para", "al", "como", "es", "lo", "su",
-]
+]
 
 
 @dataclass(frozen=True)
