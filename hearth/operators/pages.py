@@ -483,6 +483,17 @@ def review_requests(claimed: DataFrame, content: DataFrame, hits: DataFrame, tar
     return req.select("request_id", "page_key", F.to_json(payload).alias("payload"))
 
 
+def workable(queue: DataFrame, attempts: DataFrame | None, as_of: Column) -> DataFrame:
+    """The queued crawls whose request may be worked on at ``as_of``, given all attempts so far.
+
+    Requests that are completed, out of attempts or waiting for a retry are left out.
+    """
+    if attempts is None:
+        return queue
+    held = settle_backlog(attempts).filter((F.col("status") != "pending") | (F.col("available_at") > as_of))
+    return queue.join(held, "request_id", "left_anti")
+
+
 def backlog_states(requests: DataFrame, claims: DataFrame, retry_minutes: int = 15) -> DataFrame:
     """Every state of each review request: as requested, and after each claim that was taken.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions import jsonv
 from hearth.functions.text import strip_ws
+from hearth.operators.sequence import Cumulative, cumulative
 
 BACKFILL_ENTRIES = 1200
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -81,17 +82,18 @@ def bond_latest_append(usable: DataFrame, n: int = BACKFILL_ENTRIES) -> DataFram
     maximum, the maximum before landing k is the running maximum of the
     backfill and every earlier offer.
     """
-    order = Window.partitionBy("target").orderBy(*_landing_order())
-    ranked = usable.withColumn("_landing", F.row_number().over(order))
-    first = ranked.filter("_landing = 1")
-    later = ranked.filter("_landing > 1")
+    # found by an aggregate, so that no parsed document is sorted or shuffled
+    first_ids = usable.groupBy("target").agg(F.min(F.struct(*_landing_order()))["payload_id"].alias("payload_id")).select("payload_id")
+    first = usable.join(first_ids, "payload_id", "left_semi")
+    later = usable.join(first_ids, "payload_id", "left_anti")
 
     backfill = _first_per_date(bond_entries(first, n), ["series"]).select("series", "date", "rate", "payload_id")
     offers = bond_entries(later, 1).select("series", "date", "rate", "payload_id", "fetched_at")
     start = backfill.groupBy("series").agg(F.max("date").alias("_start_max"))
     offers = offers.join(start, "series", "left")
-    before = Window.partitionBy("series").orderBy("fetched_at", "payload_id").rowsBetween(Window.unboundedPreceding, -1)
-    stored_max = F.greatest(F.col("_start_max"), F.max("date").over(before))
+    offers = cumulative(offers, ["series"], ["fetched_at", "payload_id"], "fetched_at",
+                        [Cumulative("_offered_max", F.col("date"), agg="max")], bucket_seconds=30 * 86400)
+    stored_max = F.greatest(F.col("_start_max"), F.col("_offered_max"))
     appended = offers.withColumn("_max", stored_max).filter(F.col("_max").isNull() | (F.col("date") > F.col("_max")))
     return backfill.unionByName(appended.select("series", "date", "rate", "payload_id"))
 

@@ -141,7 +141,8 @@ def page_review_cycle(spark: SparkSession, base: str, client: enrich.ModelClient
     crawl, decided = page_jobs._decisions(spark, base, run)
     reviews = read_table(spark, base, "page_reviews")
     queue = run.publish(pages.review_queue(decided, reviews), "queue")
-    claimed = run.publish(pages.backlog_topk(queue, as_of_ts(), k), "claimed")
+    log = StoredTable(spark, "page_review_attempts", base)
+    claimed = run.publish(pages.backlog_topk(pages.workable(queue, log.current(), as_of_ts()), as_of_ts(), k), "claimed")
     requests = pages.review_requests(claimed, crawl.content, crawl.hits, crawl.targets)
     replies = run.publish(enrich.validate_replies(enrich.call_model(requests, PAGE_PROMPT, client),
                                                   enrich.PAGE_VERDICT_SCHEMA, enrich.PAGE_VERDICT_DDL), "replies")
@@ -162,7 +163,9 @@ def page_review_cycle(spark: SparkSession, base: str, client: enrich.ModelClient
         F.col("request_id").cast("long").alias("request_id"), "page_key", at.alias("attempted_at"),
         F.col("error").isNull().alias("ok"), "error",
     )
-    pages.settle_backlog(attempts, policy="backoff").write.parquet(f"{run.path}/backlog_settled")
+    # the next run finds these attempts and leaves out requests that are done, waiting or out of attempts
+    attempts = log.append(run.publish(attempts, "attempts"), ["request_id", "attempted_at"])
+    pages.settle_backlog(attempts).write.parquet(f"{run.path}/backlog_settled")
     all_reviews = reviews.unionByName(verdicts.drop("latency_ms"), allowMissingColumns=True)
     timeline = pages.state_timeline(pages.review_decisions(pages.review_checks(all_reviews, read_table(spark, base, "page_fetches", ["fetch_id", "page_key"]))))
     pages.apply_verdicts(timeline, read_table(spark, base, "page_fetches", ["page_key", "requested_at"])).write.parquet(f"{run.path}/page_status")
@@ -233,7 +236,7 @@ def review_backlog_state(spark: SparkSession, base: str) -> DataFrame:
     run = Run(spark, "review_backlog_state")
     states = run.publish(pages.backlog_states(read_table(spark, base, "review_requests"), read_table(spark, base, "review_claims")))
     latest = states.groupBy("request_id").agg(F.max_by(F.struct(*[c for c in states.columns if c != "request_id"]), "attempts").alias("s"))
-    StoredTable(spark, "review_backlog").replace(latest.select("request_id", "s.*"))
+    StoredTable(spark, "review_backlog", base).replace(latest.select("request_id", "s.*"))
     return states.drop("errors")
 
 

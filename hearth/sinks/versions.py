@@ -7,6 +7,7 @@ path change under them.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -18,11 +19,12 @@ from hearth.session import shared_dir
 
 
 class StoredTable:
-    """A named table in the shared folder."""
+    """A named table in the shared folder, one for each ``source`` that jobs read."""
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, source: str = ""):
         self.spark = spark
-        self.path = f"{shared_dir(spark)}/hearth/tables/{name}"
+        of = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+        self.path = f"{shared_dir(spark)}/hearth/tables/{name}/{of}"
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the current version and return it as stored."""

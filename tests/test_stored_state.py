@@ -32,6 +32,11 @@ def test_a_second_run_sends_no_message_again(spark):
     assert spark.read.parquet(f"{shared_dir(spark)}/hearth/outbox/{job}").count() == 5
 
 
+def test_the_next_review_cycle_takes_other_requests(spark, odd):
+    first, second = ({r["request_id"] for r in cycles.page_review_cycle(spark, odd, k=3).collect()} for _ in range(2))
+    assert len(first) == 3 and not first & second
+
+
 def _replayed(requests, claims):
     """Every state of the backlog, claim by claim."""
     wait = datetime.timedelta(minutes=15)
@@ -59,6 +64,6 @@ def test_backlog_replay(spark, odd, sf001):
         got = cycles.review_backlog_state(spark, folder)
         want = _replayed(*(read_table(spark, folder, t).collect() for t in ("review_requests", "review_claims")))
         assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
-        stored = StoredTable(spark, "review_backlog").current()
+        stored = StoredTable(spark, "review_backlog", folder).current()
         assert stored.count() == got.select("request_id").distinct().count()
         assert stored.filter(F.size("errors") > F.col("attempts")).count() == 0
