@@ -33,10 +33,13 @@ WORDS = 5
 #: At a similarity of 0.8, some band of 5 values out of 30 agrees but for 7 pairs in a million.
 BANDS, IN_BAND = 30, 5
 #: Values of a signature, one byte each, and how many are compared at a time.
-VALUES, STEP = 64, 16
+VALUES, STEP = 32, 8
 TOLERANCE = 1e-6
 #: Texts of a candidate group whose links one task counts; others of the group are at hand.
 BLOCK = 20_000
+#: Slots that the texts of all candidate groups are hashed to. The slots in use are broadcast, a few MB
+#: at most, and spare most other texts the shuffle.
+SLOTS = 1 << 18
 
 
 def shingles(texts: list[bytes], words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -217,8 +220,11 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     groups = stored(components(edges).withColumnRenamed("node", "grams").join(sets.select("grams", "one.*", "copies"), "grams"), "similar")
     sizes = groups.groupBy("root").agg(F.floor(F.count("*") / BLOCK).cast("int").alias("last"))
     blocks = groups.join(sizes, "root").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("last"))))
+    slot = F.pmod(F.xxhash64(*KEY), F.lit(SLOTS)).alias("slot")
+    in_use = F.broadcast(groups.select(slot).distinct())
+    members = rows.select("*", slot).join(in_use, "slot", "left_semi").drop("slot")
     links = stored(
-        rows.join(blocks, KEY)
+        members.join(blocks, KEY)
         .withColumn("own", F.pmod(F.xxhash64("grams"), F.col("last") + 1) == F.col("block"))
         .withColumn("task", F.xxhash64("root", "block"))
         .groupBy(F.pmod("task", F.lit(parts)).alias("part"))
