@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions import jsonv
@@ -25,19 +25,20 @@ def intake(payloads: DataFrame, keep_parsed: bool = False) -> DataFrame:
 
     Copies with equal source, target, fetched_at and body are one landing: the
     lowest payload_id is kept and the others are ``duplicate_landing``. The
-    copy check is a window keyed by the landing itself, so the shuffle spreads
-    by content; it never groups a whole source into one task. JSON bodies are
-    parsed once, after that shuffle; with ``keep_parsed`` the parsed document
-    stays as column ``v`` for the loads.
+    copy check groups digests of the bodies, partly before the shuffle, so no
+    body is sorted and no source meets in one task. JSON bodies are parsed
+    once; with ``keep_parsed`` the parsed document stays as column ``v`` for
+    the loads.
     """
-    landing = Window.partitionBy("source", "target", "fetched_at", "body")
     body = F.col("body")
     status = F.col("http_status")
     json_source = ~F.col("source").isin(*NON_JSON_SOURCES)
-    staged = payloads.withColumn("_first", F.min("payload_id").over(landing))
+    landing = payloads.groupBy("source", "target", "fetched_at", F.sha2("body", 256).alias("_digest"))
+    first = landing.agg(F.min("payload_id").alias("payload_id")).select("payload_id", F.lit(True).alias("_first"))
+    staged = payloads.join(first, "payload_id", "left")
     staged = jsonv.materialize(staged, F.when(json_source, jsonv.parsed(body)), "v")
     reason = (
-        F.when(F.col("payload_id") != F.col("_first"), F.lit("duplicate_landing"))
+        F.when(F.col("_first").isNull(), F.lit("duplicate_landing"))
         .when(status.isNull(), F.lit("transport_error"))
         .when(status != 200, F.lit("http_error"))
         .when(body.isNull() | (strip_ws(body) == ""), F.lit("empty_body"))

@@ -27,9 +27,9 @@ def payload_intake(spark: SparkSession, base: str) -> DataFrame:
     """Every landing marked usable or given its first failure reason; failures quarantined."""
     run = Run(spark, "payload_intake")
     raw = _payloads(spark, base)
-    result = run.publish(payloads.intake(raw).select(*payloads.INTAKE_COLUMNS, "body"))
-    run.quarantine(result.filter(~F.col("usable")))
-    return result.select(*payloads.INTAKE_COLUMNS)
+    result = run.publish(payloads.intake(raw).select(*payloads.INTAKE_COLUMNS))
+    run.quarantine(result.filter(~F.col("usable")).join(raw.select("payload_id", "body"), "payload_id"))
+    return result
 
 
 def payload_schema_gate(spark: SparkSession, base: str) -> DataFrame:

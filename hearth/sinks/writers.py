@@ -32,7 +32,8 @@ def write_points(
         F.create_map(*[x for t in tags for x in (F.lit(t), F.col(t).cast("string"))]).alias("tags"),
         *[F.col(name).try_cast(kind).alias(name) for name, kind in fields.items()],
     )
-    points.write.mode("append").partitionBy("measurement", "date").parquet(path)
+    # one task a day, so that a day has few files
+    points.repartition("date").write.mode("append").partitionBy("measurement", "date").parquet(path)
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:
