@@ -35,8 +35,8 @@ BANDS, IN_BAND = 30, 5
 #: Values of a signature, one byte each, and how many are compared at a time.
 VALUES, STEP = 32, 8
 TOLERANCE = 1e-6
-#: Texts of a candidate group whose links one task counts; others of the group are at hand.
-BLOCK = 20_000
+#: Texts in a block of a candidate group. A task compares two blocks, so no group is too large for it.
+BLOCK = 5_000
 #: Slots that the texts of all candidate groups are hashed to. The slots in use are broadcast, a few MB
 #: at most, and spare most other texts the shuffle.
 SLOTS = 1 << 18
@@ -139,8 +139,8 @@ def _candidates(part: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def linked(sets: list[np.ndarray], rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of ``rows``, the positions of all sets that share four fifths with it, itself included.
+def linked(sets: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each set, the positions of all sets that share four fifths with it, itself included.
 
     Sets are kept as their differences from the items that most of them have. Two sets overlap in
     those items, less what either lacks, plus the differences they share;
@@ -162,36 +162,38 @@ def linked(sets: list[np.ndarray], rows: np.ndarray) -> Iterator[tuple[int, np.n
     by_owner = np.argsort(owner, kind="stable")
     differs, owner_start = item[by_owner], np.searchsorted(owner[by_owner], np.arange(len(sets) + 1))
     n_lacks = np.bincount(lacking, minlength=len(sets))
-    for row in rows.tolist():
+    for row in range(len(sets)):
         shared = [holders[item_start[i] : item_start[i + 1]] for i in differs[owner_start[row] : owner_start[row + 1]].tolist()]
         overlap = len(usual) - n_lacks[row] - n_lacks
         if shared:
             overlap = overlap + np.bincount(np.concatenate(shared), minlength=len(sets))
-        yield row, np.flatnonzero(9 * overlap >= 4 * (sizes[row] + sizes))
+        yield np.flatnonzero(9 * overlap >= 4 * (sizes[row] + sizes))
 
 
 def _links(part: pa.Table) -> pa.Table:
-    """The number of links of each text, and one edge to a text it is linked with over others."""
+    """The links of each text within a block or between two, and an edge to a text that links connect it with."""
     group, grams = part["task"].to_numpy(), part["grams"].to_numpy()
     order = np.lexsort((grams, group))
     group, grams = group[order], grams[order]
     # a text may have come twice, for rows that are equal in all
     new = np.r_[True, (np.diff(group) != 0) | (np.diff(grams) != 0)][: len(group)]
     order, group, grams = order[new], group[new], grams[new]
-    copies, own = part["copies"].to_numpy()[order], part["own"].to_numpy()[order]
+    copies, block, other = (part[c].to_numpy()[order] for c in ("copies", "block", "with"))
     content = part["text"].cast(pa.binary()).take(pa.array(order))
     result: dict[str, list] = {"grams": [], "links": [], "other": []}
     first = np.flatnonzero(np.r_[True, np.diff(group) != 0][: len(group)])
     for start, stop in zip(first.tolist(), [*first[1:].tolist(), len(group)], strict=True):
         found, bounds = shingles(content[start:stop].to_pylist())
-        top = np.arange(stop - start)
-        for row, near in linked(np.split(found, bounds[1:-1]), np.flatnonzero(own[start:stop])):
+        top, own = np.arange(stop - start), block[start:stop]
+        between = block[start] != other[start]  # then links within a block are counted elsewhere
+        for row, near in enumerate(linked(np.split(found, bounds[1:-1]))):
             least = top[near].min()
             for old in np.unique(top[near]):
                 top[top == old] = least
-            result["grams"].append(grams[start + row])
-            result["links"].append(int(copies[start + near].sum()) - 1)
-        result["other"] += grams[start + top[np.flatnonzero(own[start:stop])]].tolist()
+            counted = near[own[near] != own[row]] if between else near[near != row]
+            result["links"].append(int(copies[start + counted].sum()) + (0 if between else int(copies[start + row]) - 1))
+        result["grams"] += grams[start:stop].tolist()
+        result["other"] += grams[start + top].tolist()
     return pa.table(result, pa.schema([("grams", pa.int64()), ("links", pa.int64()), ("other", pa.int64())]))
 
 
@@ -219,14 +221,17 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     groups = stored(components(edges).withColumnRenamed("node", "grams").join(sets.select("grams", "one.*", "copies"), "grams"), "similar")
     sizes = groups.groupBy("root").agg(F.floor(F.count("*") / BLOCK).cast("int").alias("last"))
-    blocks = groups.join(sizes, "root").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("last"))))
+    blocks = (
+        groups.join(sizes, "root")
+        .withColumn("block", F.pmod(F.xxhash64("grams"), F.col("last") + 1).cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("last"))))
+        .withColumn("task", F.xxhash64("root", F.least("block", "with"), F.greatest("block", "with")))
+    )
     slot = F.pmod(F.xxhash64(*KEY), F.lit(SLOTS)).alias("slot")
     in_use = F.broadcast(groups.select(slot).distinct())
     members = rows.select("*", slot).join(in_use, "slot", "left_semi").drop("slot")
     links = stored(
         members.join(blocks, KEY)
-        .withColumn("own", F.pmod(F.xxhash64("grams"), F.col("last") + 1) == F.col("block"))
-        .withColumn("task", F.xxhash64("root", "block"))
         .groupBy(F.pmod("task", F.lit(parts)).alias("part"))
         .applyInArrow(_links, "grams long, links long, other long"),
         "similar",
@@ -234,7 +239,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     classes = components(links.select(F.col("grams").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "grams")
     of_set = (
         sets.select("grams", F.col("one.id").alias("least"), "copies")
-        .join(links.select("grams", "links"), "grams", "left")
+        .join(links.groupBy("grams").agg(F.sum("links").alias("links")), "grams", "left")
         .join(classes, "grams", "left")
         .withColumn("root", F.coalesce("root", "grams"))
     )
