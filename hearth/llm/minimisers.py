@@ -11,7 +11,8 @@ they are counted first, and the rest of the text stays where it is.
 
 A minimiser that very many texts share (a licence, a template) is split by
 document into parts of bounded size. Windows that are single in their part
-meet those of the other parts in a second count.
+meet those of the other parts in a second count, where each part also names,
+once, every window that it holds several times.
 """
 
 from __future__ import annotations
@@ -79,8 +80,8 @@ def _minimisers(batches: Iterator[pa.RecordBatch], find: Callable[[list[bytes]],
         yield pa.RecordBatch.from_pydict({"id": ids, "digest": digests, "key": key[new], "n": np.diff(np.r_[new, len(key)])})
 
 
-def _strings(batches: Iterator[pa.RecordBatch], find: Callable[[list[bytes]], Runs]) -> Iterator[pa.RecordBatch]:
-    """The packed strings of the runs whose minimiser is among the shared ones."""
+def _strings(batches: Iterator[pa.RecordBatch], find: Callable[[list[bytes]], Runs], most: int) -> Iterator[pa.RecordBatch]:
+    """The packed strings of the runs whose minimiser is among the shared ones; with over ``most``, it has several parts."""
     for batch in slices(batches):
         found = find(batch["text"].cast(pa.binary()).to_pylist())
         shared, counts = (batch[c].flatten().to_numpy(zero_copy_only=False) for c in ("keys", "counts"))
@@ -93,7 +94,7 @@ def _strings(batches: Iterator[pa.RecordBatch], find: Callable[[list[bytes]], Ru
                 "id": batch["id"].to_numpy()[text],
                 "digest": batch["digest"].to_numpy()[text],
                 "key": found.key[chosen],
-                "parts": counts[first[at[chosen]]] // MOST + 1,
+                "parts": counts[first[at[chosen]]] // most + 1,
                 "start": found.first[chosen],
                 "string": pa.array([found.packed(run) for run in chosen.tolist()], pa.binary()),
             }
@@ -114,7 +115,8 @@ def _repeated(bucket: pa.Table, size: int, classify: Callable[[list[bytes]], Win
     """The repeated stretches of the texts in one bucket, as units from ``start`` to ``stop``.
 
     Equal strings are looked at once. A window that is single in its part of a
-    split minimiser is given with its hash.
+    split minimiser is given with its hash. One that is repeated there is also
+    given once with its hash and no length, for its copies in other parts.
     """
     distinct = bucket["string"].combine_chunks().dictionary_encode()
     of_row = distinct.indices.to_numpy()
@@ -126,7 +128,11 @@ def _repeated(bucket: pa.Table, size: int, classify: Callable[[list[bytes]], Win
     begins, ends = np.flatnonzero(repeated & ~np.r_[False, joined]), np.flatnonzero(repeated & ~np.r_[joined, False])
     parts = np.zeros(len(distinct.dictionary), np.int64)
     np.maximum.at(parts, of_row, bucket["parts"].to_numpy())
-    single = np.flatnonzero(~repeated & (parts[found.string] > 1)) if len(repeated) else begins
+    is_split = parts[found.string] > 1
+    single = np.flatnonzero(~repeated & is_split)
+    elsewhere = np.flatnonzero(repeated & is_split)
+    elsewhere = found.hashes[elsewhere[np.unique(found.same[elsewhere], return_index=True)[1]]]
+    none = np.zeros(len(elsewhere), np.int64)
 
     # stretches and single windows of each distinct string, then of each row with that string
     string = np.r_[found.string[begins], found.string[single]]
@@ -142,11 +148,11 @@ def _repeated(bucket: pa.Table, size: int, classify: Callable[[list[bytes]], Win
     base = bucket["start"].to_numpy()[row]
     return pa.table(
         {
-            "id": bucket["id"].to_numpy()[row],
-            "digest": bucket["digest"].to_numpy()[row],
-            "start": base + start[which],
-            "stop": base + stop[which],
-            "single": pa.array(hashes[which], mask=~is_single[which]),
+            "id": np.r_[bucket["id"].to_numpy()[row], none],
+            "digest": np.r_[bucket["digest"].to_numpy()[row], none],
+            "start": np.r_[base + start[which], none],
+            "stop": np.r_[base + stop[which], none],
+            "single": pa.array(np.r_[hashes[which], elsewhere], mask=np.r_[~is_single[which], none != 0]),
         }
     )
 
@@ -167,8 +173,9 @@ def repeated_spans(
         .groupBy(*KEY)
         .agg(F.collect_list("key").alias("keys"), F.collect_list("n").alias("counts"))
     )
+    most = MOST
     strings = rows.join(shared, KEY).mapInArrow(
-        lambda b: _strings(b, find), "id long, digest long, key long, parts long, start long, string binary"
+        lambda b: _strings(b, find, most), "id long, digest long, key long, parts long, start long, string binary"
     )
     buckets = int(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
     part = F.pmod(F.xxhash64(*KEY), F.col("parts"))
@@ -182,7 +189,7 @@ def repeated_spans(
     group = Window.partitionBy(F.col("single").isNull(), F.coalesce("single", alone))
     return (
         spans.withColumn("times", F.count("*").over(group))
-        .filter("single is null or times > 1")
+        .filter("stop > start and (single is null or times > 1)")
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )

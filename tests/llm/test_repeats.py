@@ -26,6 +26,7 @@ def _covered(texts_, size):
 @pytest.mark.parametrize("most", [20_000, 2])  # the second splits every shared minimiser
 def test_repeated_words(spark, monkeypatch, most):
     monkeypatch.setattr(minimisers, "MOST", most)
+    monkeypatch.setattr(minimisers, "BUCKET_BYTES", 2_000)
     rows = texts()
     split = [(t or "").encode().split() for _, t in rows]
     want = [(len(t), sum(gone), b" ".join(w for w, g in zip(t, gone) if not g).decode()) for t, gone in _covered(split, 12)]
@@ -33,7 +34,10 @@ def test_repeated_words(spark, monkeypatch, most):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
-def test_repeated_bytes(spark):
+@pytest.mark.parametrize("most", [20_000, 2])
+def test_repeated_bytes(spark, monkeypatch, most):
+    monkeypatch.setattr(minimisers, "MOST", most)
+    monkeypatch.setattr(minimisers, "BUCKET_BYTES", 2_000)
     rows = texts(2)
     want = []
     for text, gone in _covered([(t or "").encode() for _, t in rows], 50):
@@ -44,6 +48,14 @@ def test_repeated_bytes(spark):
     assert sorted(got) == sorted(want)
 
 
+def test_a_copy_alone_in_its_part_is_found(spark, monkeypatch):
+    monkeypatch.setattr(minimisers, "MOST", 2)  # three copies make two parts
+    monkeypatch.setattr(minimisers, "BUCKET_BYTES", 100)  # parts lie in different buckets
+    rows = [(3 * i + k, " ".join(f"w{i}x{j}" for j in range(12))) for i in range(30) for k in range(3)]
+    got = repeats.remove_repeats(documents(spark, rows), size=12, gram=4).select("n_removed").collect()
+    assert [r["n_removed"] for r in got] == [12] * len(rows)
+
+
 def _joined(rows):
     """Class and number of links of each row, from all pairs."""
     sets = []
