@@ -13,6 +13,7 @@ an empty result.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,16 +32,23 @@ STOP_WORDS = [
     "der", "die", "das", "und", "den", "von", "zu", "mit", "ein", "eine", "ist", "im", "für", "auf", "dem", "nicht",
     "el", "los", "las", "y", "del", "se", "por", "con", "no", "una", "para", "al", "como", "es", "lo", "su",
 ]
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
+#: What may stand before or after a word without being part of it.
+MARKS = string.punctuation + "¡¿«»‹›“”„‘’‚…–—"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a text only if ``low <= measure <= high`` (an open end is None)."""
+    """Keep a text only if ``low <= measure <= high`` (an open end is None).
+
+    With ``languages``, texts known to be in another one are not judged by it.
+    """
 
     name: str
     measure: str
     low: float | None = None
     high: float | None = None
+    languages: tuple[str, ...] = ()
 
 
 #: Below these the text is rejected whatever the other rules say.
@@ -52,7 +60,7 @@ BASE_RULES = [
 RULES = [
     Rule("word_length", "mean_word_length", low=2, high=15),
     Rule("few_symbols", "symbol_ratio", high=0.05),
-    Rule("stop_words", "stop_word_ratio", low=0.08),
+    Rule("stop_words", "stop_word_ratio", low=0.08, languages=STOP_WORD_LANGUAGES),
     Rule("few_repeated_lines", "dup_line_ratio", high=0.5),
 ]
 
@@ -109,27 +117,37 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
             count(F.size("lines")).alias("n_lines"),
             count(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
             count(_repeated_words(F.col("windows"))).alias("n_repeat_words"),
-            count(F.size(F.filter("words", lambda w: w.isin(STOP_WORDS)))).alias("n_stop_words"),
+            count(F.size(F.filter("words", lambda w: F.lower(F.btrim(w, F.lit(MARKS))).isin(STOP_WORDS)))).alias("n_stop_words"),
         )
     )
 
 
 def compile_rules(rules: list[Rule]) -> Column:
-    """One boolean over the measure columns: true if every rule holds."""
+    """One boolean over the measure columns and ``language``: true if every rule holds."""
     held = F.lit(True)
     for rule in rules:
+        holds = F.lit(True)
         if rule.low is not None:
-            held = held & (F.col(rule.measure) >= rule.low)
+            holds = holds & (F.col(rule.measure) >= rule.low)
         if rule.high is not None:
-            held = held & (F.col(rule.measure) <= rule.high)
+            holds = holds & (F.col(rule.measure) <= rule.high)
+        if rule.languages:
+            holds = holds | F.coalesce(~F.col("language").isin(*rule.languages), F.lit(False))
+        held = held & holds
     return held
 
 
-def judge(docs: DataFrame, text_col: str = "text", rules: list[Rule] = RULES) -> DataFrame:
-    """``docs`` as one struct column ``doc``, with its measures, ``base_failed`` and ``kept``."""
+def judge(docs: DataFrame, text_col: str = "text", rules: list[Rule] = RULES, lang_col: str = "lang") -> DataFrame:
+    """``docs`` as one struct column ``doc``, with its measures, ``language``, ``base_failed`` and ``kept``.
+
+    ``language`` is the first part of a tag such as ``en-GB``; it is null if unknown or if there is no ``lang_col``.
+    """
+    tag = F.col(f"doc.`{lang_col}`") if lang_col in docs.columns else F.lit(None)
+    language = F.nullif(F.lower(F.regexp_extract(tag.cast("string"), "^ *([A-Za-z]*)", 1)), F.lit(""))
     per = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return (
-        with_measures(docs, text_col).withColumn("repeat_ratio", per("n_repeat_words", "n_words"))
+        with_measures(docs, text_col).withColumn("language", language)
+        .withColumn("repeat_ratio", per("n_repeat_words", "n_words"))
         .withColumn("mean_word_length", per("word_chars", "n_words"))
         .withColumn("symbol_ratio", per("n_symbols", "word_chars"))
         .withColumn("stop_word_ratio", per("n_stop_words", "n_words"))

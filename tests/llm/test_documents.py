@@ -6,6 +6,8 @@ import hashlib
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from hearth.llm import cleaning, copies, lines, quality
 from tests.llm.corpora import documents, texts
 
@@ -39,6 +41,14 @@ def test_quality_keeps_prose_and_all_columns(spark):
     assert [r["doc_id"] for r in kept.collect()] == [1]
 
 
+def test_stop_words_count_in_any_case_and_only_where_they_are_known(spark):
+    text = lambda *stops: " ".join(f"{stop} casa{i} verde{i} junto{i} mar{i}" for i in range(20) for stop in stops[i % len(stops) :][:1])
+    rows = [(1, text("De", "Las,", "«Una")), (2, text("THE", "AND")), (3, text("talo")), (4, text("talo")), (5, text("talo"))]
+    languages = F.create_map(*[F.lit(x) for pair in {1: "es", 2: "en-GB", 3: "fi", 4: "es"}.items() for x in pair])
+    docs = documents(spark, rows).withColumn("lang", languages[F.col("doc_id").cast("int")])
+    assert sorted(r["doc_id"] for r in quality.keep_good(docs).collect()) == [1, 2, 3]
+
+
 def _key(line: str) -> str:
     return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
 
