@@ -1,15 +1,15 @@
 """A smoothed n-gram model that scores whole texts.
 
-Learning counts every word of every training document. A word pair gets its own arc where it
-makes up at least ``SHARE`` of all pairs, so there are at most ``1 / SHARE``
-arcs however large the corpus is, and they fit in a broadcast. Word counts have no such bound:
-each group of documents read together gets the counts of the words it holds, and no others.
+Learning counts every word and every word pair of all training documents, so the model grows with
+the corpus. It is never in one place: documents are scored in groups, and each group asks for
+the counts of the words and pairs that it holds. Requests travel as sorted hashes to
+buckets, each a range of hashes, and the answers are the counts in the same order.
 
 The model is an automaton. A state is the word before; from it, an arc leads
-to each frequent successor with that pair's discounted probability, and a
-failure arc with the remaining weight leads to the state without context,
+to each successor seen in training, and a failure arc leads to the state without context,
 where every word has its discounted probability and unknown words share what
-the discount left. A text is read once from left to right, carrying the state.
+the discount left. The more often a state was seen, the less its failure arc weighs. A text is
+read once from left to right, carrying the state.
 
 Defined results: a null or empty text is its end alone; rows with equal ids
 are scored one by one; a null id is a training row; with no training rows all probabilities are those of a model
@@ -18,22 +18,23 @@ that knows no word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.hashing import mixed, word_hashes, word_spans
-from hearth.llm.rows import NO_ID, slices, stored, texts
+from hearth.llm.rows import KEY, NO_ID, stored, texts
 
-#: The least share of all pairs that gives a pair its own arc.
-SHARE = 1e-5
+#: The weight of the state without context, in tokens: a state seen as often trusts its own successors by half.
+PRIOR = 300
 #: Text bytes of a group of documents that one task scores at a time.
 GROUP_BYTES = 8_000_000
+#: Text bytes for each bucket of counts.
+BUCKET_BYTES = 32_000_000
+WORDS, PAIRS = 0, 1
 #: The token at the end of each text.
 END = np.uint64(1)
 
@@ -84,165 +85,110 @@ class Totals:
         return np.where(count > 0, (count - self.discount) / max(self.tokens, 1), unseen)
 
 
-@dataclass(frozen=True)
-class Automaton:
-    """Arcs by the hash of a pair, failure arcs by the hash of a state; both sorted."""
-
-    arcs: np.ndarray
-    arc_scores: np.ndarray
-    states: np.ndarray
-    failures: np.ndarray
-
-    def score(self, words: np.ndarray, before: np.ndarray, alone: np.ndarray) -> np.ndarray:
-        """The log10 probability of each word after the one before; ``alone``: those without context."""
-        has_arc, arc = found(self.arcs, pairs(before, words))
-        fails, state = found(self.states, before)
-        weight = np.where(fails, self.failures[state], 0.0) if len(self.states) else 0.0
-        return np.where(has_arc, self.arc_scores[arc], alone + weight) if len(self.arcs) else alone + weight
-
-
-def found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether and where each wanted key is in the sorted ``keys``."""
-    if not len(keys):
-        return np.zeros(len(wanted), bool), np.zeros(len(wanted), int)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return keys[at] == wanted, at
-
-
-def build(arcs: list, counts: dict[int, int], totals: Totals) -> Automaton:
-    """The automaton of the frequent pairs ``before, word, n``; ``counts`` has those of their words."""
-    before, word = (np.array([row[c] for row in arcs], np.int64) for c in ("before", "word"))
-    n, n_before, n_word = np.array([(row["n"], counts[row["before"]], counts[row["word"]]) for row in arcs], float).reshape(-1, 3).T
-    share = (n - totals.discount) / n_before
-    states, which = np.unique(before.view(np.uint64), return_inverse=True)
-    taken = np.bincount(which, share, len(states))
-    alone = np.bincount(which, totals.probability(n_word), len(states))
-    keys = pairs(before.view(np.uint64), word.view(np.uint64))
-    order = np.argsort(keys)
-    return Automaton(keys[order], np.log10(share)[order], states, np.log10((1 - taken) / (1 - alone)))
-
-
-def _learned(held_out: np.ndarray, firsts: np.ndarray, n_tokens: int) -> np.ndarray:
-    """Whether each token is one of a training document."""
-    return np.repeat(~held_out, np.diff(np.r_[firsts, n_tokens]))
-
+def after(pair: np.ndarray, before: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """The probability of words after a state, by how often the pair and the state were seen and the words' own probability.
 
-def _groups(batches: Iterator[pa.RecordBatch], group_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Documents in groups that share a list of distinct words.
-
-    A row has its text as positions in that list and, so that no row gets large, an even part of the
-    list itself with the training counts.
+    A word without an arc has the failure arc's weight times its own probability; an arc adds the pair's share.
     """
-    task = TaskContext.get().partitionId() << 32
-    for number, batch in enumerate(slices(batches, size=group_bytes)):
-        held_out = batch["held_out"].to_numpy(zero_copy_only=False)
-        words, firsts = tokens(batch["text"].cast(pa.binary()).to_pylist())
-        keys, which = np.unique(words, return_inverse=True)
-        n = np.bincount(which[_learned(held_out, firsts, len(words))], minlength=len(keys))
-        packed = lambda parts, kind: [part.astype(kind).tobytes() for part in parts]
-        yield pa.RecordBatch.from_pydict(
-            {
-                "grp": np.full(len(batch), task + number),
-                "id": batch["id"],
-                "held_out": batch["held_out"],
-                "tokens": packed(np.split(which, firsts[1:]), "<u4"),
-                "words": packed(np.array_split(keys, len(batch)), "<i8"),
-                "counts": packed(np.array_split(n, len(batch)), "<i8"),
-            }
-        )
-
-
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "words"):
-        words, counts = (np.frombuffer(b"".join(batch[c].to_pylist()), "<i8") for c in ("words", "counts"))
-        sizes = [len(part) // 8 for part in batch["words"].to_pylist()]
-        yield pa.RecordBatch.from_pydict({"grp": np.repeat(batch["grp"].to_numpy(), sizes), "word": words, "n": counts})
-
-
-def _frequent_pairs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """How often each two frequent words follow one another in a run of training documents."""
-    for batch in slices(batches, size=GROUP_BYTES):
-        words, firsts = tokens(batch["text"].cast(pa.binary()).to_pylist())
-        known, at = found(frequent, words)
-        start = np.searchsorted(frequent, END)  # every text has an end, so it is always frequent
-        before, before_known = np.r_[start, at[:-1]], np.r_[True, known[:-1]]
-        before[firsts], before_known[firsts] = start, True
-        both = known & before_known
-        keys, n = np.unique(before[both] * len(frequent) + at[both], return_counts=True)
-        before, word = np.divmod(keys, len(frequent))
-        yield pa.RecordBatch.from_pydict(
-            {"before": frequent[before].view(np.int64), "word": frequent[word].view(np.int64), "n": n}
-        )
-
-
-def _scored(rows: pa.Table, counted: pa.Table, automaton: Automaton, totals: Totals) -> pa.Table:
-    """Scores of one group of documents, given the count of each word in its list."""
-    keys = counted["word"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    keys, counts = keys[order], counted["n"].to_numpy()[order]
-    parts = rows["tokens"].to_pylist()
-    lengths = np.array([len(part) // 4 for part in parts])
-    firsts = np.cumsum(lengths) - lengths
-    which = np.frombuffer(b"".join(parts), "<u4")
-    words = keys[which]
-    base = np.log10((counts + 0.5) / (totals.tokens + 0.5 * (totals.distinct + 1)))
-    alone = np.log10(totals.probability(counts))
-    scores = automaton.score(words, context(words, firsts), alone[which])
+    return (pair + PRIOR * alone) / (before + PRIOR)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as all first bytes, all second bytes and so on: neighbours are alike, so they compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(parts: list[bytes]) -> np.ndarray:
+    planes = [np.frombuffer(part, np.uint8).reshape(8, -1).T for part in parts]
+    return np.ascontiguousarray(np.concatenate(planes)).view("<u8").ravel()
+
+
+def _asked(rows: pa.Table, buckets: int) -> pa.Table:
+    """The distinct words and pairs of a group of documents by bucket, and how often its training documents have them."""
+    words, firsts = tokens(rows["text"].cast(pa.binary()).to_pylist())
+    learned = np.repeat(~rows["held_out"].to_numpy(), np.diff(np.r_[firsts, len(words)]))
+    result: dict[str, list] = {"kind": [], "bucket": [], "keys": [], "counts": []}
+    for kind, found in ((WORDS, words), (PAIRS, pairs(context(words, firsts), words))):
+        keys, which = np.unique(found, return_inverse=True)
+        n = np.bincount(which[learned], minlength=len(keys))
+        bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        new = np.flatnonzero(np.diff(bucket)) + 1
+        result["bucket"] += bucket[np.r_[0, new]].tolist()
+        result["kind"] += [kind] * (len(new) + 1)
+        result["keys"] += map(packed, np.split(keys, new))
+        result["counts"] += map(packed, np.split(n, new))
+    return pa.table({"grp": np.full(len(result["kind"]), rows["grp"][0].as_py())} | result)
+
+
+def _answered(asked: pa.Table) -> pa.Table:
+    """The counts over all groups, in the order in which each group asked; the first row also has the bucket's totals."""
+    keys, which = np.unique(unpacked(asked["keys"].to_pylist()), return_inverse=True)
+    n = np.zeros(len(keys), np.int64)
+    np.add.at(n, which, unpacked(asked["counts"].to_pylist()).view(np.int64))
+    ends = np.cumsum([len(part) // 8 for part in asked["keys"].to_pylist()])
+    totals = {"n": n.sum(), "v": (n > 0).sum(), "n1": (n == 1).sum(), "n2": (n == 2).sum()}
+    once = np.arange(len(asked)) == 0
+    answers = {"counts": [packed(part) for part in np.split(n[which], ends[:-1])]}
+    return pa.table({c: asked[c] for c in ("grp", "kind", "bucket")} | answers | {c: once * int(x) for c, x in totals.items()})
+
+
+def _scored(rows: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:
+    """Scores of one group of documents, given the counts of its words and pairs."""
+    words, firsts = tokens(rows["text"].cast(pa.binary()).to_pylist())
+    before = context(words, firsts)
+    answers = answers.sort_by([("kind", "ascending"), ("bucket", "ascending")])
+    kinds, counts = answers["kind"].to_pylist(), answers["counts"].to_pylist()
+    known = lambda kind: unpacked([part for k, part in zip(kinds, counts, strict=True) if k == kind]).view(np.int64)
+    keys, which = np.unique(words, return_inverse=True)
+    n_word = known(WORDS)[which]
+    n_before = known(WORDS)[np.searchsorted(keys, before)]
+    n_pair = known(PAIRS)[np.unique(pairs(before, words), return_inverse=True)[1]]
+    base = np.log10((n_word + 0.5) / (totals.tokens + 0.5 * (totals.distinct + 1)))
+    scores = np.log10(after(n_pair, n_before, totals.probability(n_word)))
     return pa.table(
         {
             "id": rows["id"],
             "held_out": rows["held_out"],
-            "n_tokens": lengths,
-            "n_known": np.add.reduceat((counts > 0)[which].astype(np.int64), firsts),
-            "train_tokens": np.full(len(parts), totals.tokens),
-            "base_score": np.add.reduceat(base[which], firsts),
+            "n_tokens": np.diff(np.r_[firsts, len(words)]),
+            "n_known": np.add.reduceat((n_word > 0).astype(np.int64), firsts),
+            "train_tokens": np.full(len(rows), totals.tokens),
+            "base_score": np.add.reduceat(base, firsts),
             "score": np.add.reduceat(scores, firsts),
         }
     )
 
 
-def score_texts(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", share: float = SHARE, group_bytes: int = GROUP_BYTES
-) -> DataFrame:
+def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every row.
 
     Documents whose id has the remainder 1 under a fifth of its checksum are
     held out of learning; all are scored.
     """
-    spark = docs.sparkSession
     remainder = F.crc32(F.col("id").cast("string").cast("binary")) % 5
-    rows = texts(docs, id_col, text_col).select("id", "text", ((F.col("id") != NO_ID) & (remainder == 1)).alias("held_out"))
-
-    packed = "grp long, id long, held_out boolean, tokens binary, words binary, counts binary"
-    groups = stored(rows.mapInArrow(lambda batches: _groups(batches, group_bytes), packed), "ngram_model")
-    in_groups = groups.select("grp", "words", "counts").mapInArrow(_words, "grp long, word long, n long")
-    # a word comes once a group, so even the commonest has few rows
-    counted = stored(in_groups.withColumn("n", F.sum("n").over(Window.partitionBy("word"))), "ngram_model")
-
-    words = counted.filter("n > 0").groupBy("word").agg(F.first("n").alias("n"))
-    one_if = lambda test: F.coalesce(F.sum(F.when(test, 1)), F.lit(0))
-    total = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), one_if(F.col("n") == 1).alias("n1"), one_if(F.col("n") == 2).alias("n2")
-    ).first()
-    totals = Totals(total["n"], total["v"], total["n1"], total["n2"])
-
-    least = share * totals.tokens
-    frequent = {r["word"]: r["n"] for r in words.filter((F.col("n") >= least) | (F.col("word") == int(END))).collect()}
-    keys = np.sort(np.array([*frequent], np.int64).view(np.uint64))
-    arcs = (
-        rows.filter("not held_out")
-        .mapInArrow(lambda batches: _frequent_pairs(batches, keys), "before long, word long, n long")
-        .groupBy("before", "word")
-        .agg(F.sum("n").alias("n"))
-        .filter(F.col("n") >= max(least, 2))
+    rows = texts(docs, id_col, text_col)
+    size = int(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups, buckets = (max(least, size // most + 1) for most in (group_bytes, BUCKET_BYTES))
+    # ids are hashed too, so copies of one text are spread
+    rows = rows.select(
+        F.pmod(F.xxhash64(*KEY), F.lit(groups)).alias("grp"), "id", "text", ((F.col("id") != NO_ID) & (remainder == 1)).alias("held_out")
+    )
+    asked = rows.groupBy("grp").applyInArrow(
+        lambda rows: _asked(rows, buckets), "grp long, kind long, bucket long, keys binary, counts binary"
+    )
+    answers = stored(
+        asked.groupBy("kind", "bucket").applyInArrow(
+            _answered, "grp long, kind long, bucket long, counts binary, n long, v long, n1 long, n2 long"
+        ),
+        "ngram_model",
     )
-    automaton = spark.sparkContext.broadcast(build(arcs.collect(), frequent, totals))
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "v", "n1", "n2")]
+    totals = Totals(*answers.filter(F.col("kind") == WORDS).agg(*sums).first())
     return (
-        groups.select("grp", "id", "held_out", "tokens")
-        .groupBy("grp")
-        .cogroup(counted.groupBy("grp"))
+        rows.groupBy("grp")
+        .cogroup(answers.select("grp", "kind", "bucket", "counts").groupBy("grp"))
         .applyInArrow(
-            lambda rows, counted: _scored(rows, counted, automaton.value, totals),
+            lambda rows, answers: _scored(rows, answers, totals),
             "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )

@@ -113,7 +113,7 @@ def test_packing_plan_covers_every_rest():
 
 def test_text_scores(spark):
     rows = [(i, t) for i, t in texts() if i is not None] + [(i, "the tree of the house and the tree") for i in range(200, 400)]
-    got = ngram_model.score_texts(documents(spark, rows), share=0.01, group_bytes=3000).collect()
+    got = ngram_model.score_texts(documents(spark, rows), group_bytes=3000).collect()
     tokens = lambda text: [*(text or "").encode().lower().split(), None]
     held_out = lambda i: crc32(str(i).encode()) % 5 == 1
     counts = Counter(t for i, text in rows if not held_out(i) for t in tokens(text))
@@ -124,17 +124,20 @@ def test_text_scores(spark):
     unseen = [r for r in got if r["held_out"]]
     assert sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)
 
+    # every pair counts, however rare
+    follow = lambda text: zip([None, *tokens(text)], tokens(text))
+    seen = Counter(pair for i, text in rows if not held_out(i) for pair in follow(text))
+    totals = ngram_model.Totals(n, v, *(sum(c == k for c in counts.values()) for k in (1, 2)))
+    one = lambda b, w: (seen[b, w] + ngram_model.PRIOR * float(totals.probability(counts[w]))) / (counts[b] + ngram_model.PRIOR)
+    want = sorted((i, round(sum(math.log10(one(b, w)) for b, w in follow(t)), 6)) for i, t in rows)
+    assert sorted((r["id"], round(r["score"], 6)) for r in got) == want
+
 
 def test_automaton_is_a_distribution():
-    counts = {1: 40, 10: 30, 11: 20, 12: 10}
     totals = ngram_model.Totals(tokens=104, distinct=6, once=0, twice=2)
-    rows = [{"before": 10, "word": 11, "n": 15}, {"before": 10, "word": 12, "n": 6}, {"before": 1, "word": 10, "n": 30}]
-    machine = ngram_model.build(rows, counts, totals)
-    seen = np.array([40, 30, 20, 10, 2, 2, 0])
-    words = np.array([1, 10, 11, 12, 13, 14, 15], np.uint64)
-    for state in (1, 10, 12):
-        scores = machine.score(words, np.full(7, state, np.uint64), np.log10(totals.probability(seen)))
-        assert (10**scores).sum() == pytest.approx(1)
+    alone = totals.probability(np.array([40, 30, 20, 10, 2, 2, 0]))
+    for successors in ([1, 0, 20, 6, 2, 1, 0], [10, 30, 0, 0, 0, 0, 0], [1, 0, 0, 1, 0, 0, 0], [0] * 7):
+        assert ngram_model.after(np.array(successors), sum(successors), alone).sum() == pytest.approx(1)
 
 
 def test_empty_tables(spark):
