@@ -74,23 +74,20 @@ def _windows(words: Column) -> Column:
 def _repeated_words(windows: Column) -> Column:
     """Words that lie in a three-word window found at least twice.
 
-    Only texts with a repeated window need positions. There, each becomes one
-    long, the hash above and the position in as many low bits as the text
-    needs, and sorting makes equal windows neighbours.
+    Only texts with a repeated window need positions. There, sorting whole
+    hashes with their positions makes equal windows neighbours.
     """
 
-    def covered(size: Column, packed: Column) -> Column:
+    def covered(placed: Column) -> Column:
         def repeated(x: Column, i: Column) -> Column:
-            same = lambda other: F.coalesce(x.bitwiseXOR(other).between(F.lit(0), size - 1), F.lit(False))
-            return same(F.get(packed, i + 1)) | same(F.get(packed, i - 1))
+            same = lambda other: F.coalesce(x["hash"] == other["hash"], F.lit(False))
+            return same(F.get(placed, i + 1)) | same(F.get(placed, i - 1))
 
-        at = F.transform(F.filter(packed, repeated), lambda x: x.bitwiseAND(size - 1))
+        at = F.transform(F.filter(placed, repeated), lambda x: x["at"])
         return F.size(F.array_distinct(F.flatten(F.transform(at, lambda i: F.array(i, i + 1, i + 2)))))
 
-    left = lambda x, bits: F.call_function("shiftleft", x, bits)
-    packed = lambda bits: F.sort_array(F.transform(windows, lambda h, i: left(h, bits).bitwiseOR(i.cast("long"))))
-    one = F.lit(1).cast("long")
-    several = let(F.length(F.bin(F.size(windows))), lambda bits: let(packed(bits), lambda p: let(left(one, bits), lambda size: covered(size, p))))
+    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    several = let(placed, covered)
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(several)
 
 

@@ -41,6 +41,12 @@ def test_quality_keeps_prose_and_all_columns(spark):
     assert [r["doc_id"] for r in kept.collect()] == [1]
 
 
+def test_windows_are_repeated_only_if_their_whole_hashes_are(spark):
+    hashes = [7, 8, 9, 7, 5, 6, 4, 5 + (1 << 62)]  # made up: the last differs from another in a high bit alone
+    windows = spark.createDataFrame([(hashes,)], "windows array<long>")
+    assert windows.select(quality._repeated_words(F.col("windows"))).first()[0] == 6
+
+
 def test_stop_words_count_in_any_case_and_only_where_they_are_known(spark):
     text = lambda *stops: " ".join(f"{stop} casa{i} verde{i} junto{i} mar{i}" for i in range(20) for stop in stops[i % len(stops) :][:1])
     rows = [(1, text("De", "Las,", "«Una")), (2, text("THE", "AND")), (3, text("talo")), (4, text("talo")), (5, text("talo"))]
