@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import bpe, copies, lines, ngram_model, packing, passages, quality, repeats, similar, token_counts
+from hearth.llm import bpe, copies, lines, ngram_model, packing, passages, phrases, quality, repeats, similar, token_counts
 from hearth.llm.rows import doc_id, documents
 
 
@@ -77,3 +77,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, and how many has each?"""
     found = similar.join_similar(documents(spark, folder))
     return found.select(doc_id(), doc_id("class_id").alias("class_id"), "n_links")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which phrases of each language hold together most?"""
+    return phrases.collocations(documents(spark, folder))
