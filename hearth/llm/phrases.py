@@ -38,8 +38,10 @@ LEAST = 30
 CHUNK_WORDS = 32
 #: A phrase goes if a longer one around it has this percentage of its occurrences.
 CONTAINED = 80
-#: Text bytes of a group of chunks that one task counts at a time, and for each bucket of hashes.
-GROUP_BYTES = 16_000_000
+#: Text bytes of a group of chunks that one task counts at a time: it needs some thirty times as much memory.
+GROUP_BYTES = 5_000_000
+#: Text bytes for each bucket of hashes.
+BUCKET_BYTES = 16_000_000
 
 #: Bytes as they count: A-Z in lower case, a tab as a space, what ends a piece of text as a line feed.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
@@ -53,7 +55,7 @@ def _hashes(strings: pa.Array) -> np.ndarray:
     return _hashed(np.frombuffer(strings.buffers()[2] or b"", np.uint8), ends[:-1], ends[1:])
 
 
-def _hashed(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, run: int = 1 << 18) -> np.ndarray:
+def _hashed(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, run: int = 1 << 16) -> np.ndarray:
     """A 64-bit hash of each stretch, run by run, as hashing takes many times the text's size."""
     runs = [slice(i, i + run) for i in range(0, len(starts), run)]
     cut = lambda r: (byte_values(text[starts[r][0] : ends[r][-1]]), starts[r] - starts[r][0], ends[r] - starts[r][0])
@@ -80,7 +82,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.Recor
 
     ``own`` is the number of words that phrases of this chunk begin at.
     """
-    for batch in slices(batches, size=1 << 22):
+    for batch in slices(batches, size=1 << 21):
         texts = batch["text"].cast(pa.binary()).to_pylist()
         begins, text, starts, ends = _words(np.frombuffer(b"\n".join([*texts, b""]).translate(_PLAIN), np.uint8))
         if not len(starts):
@@ -239,7 +241,8 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"),
     )
     size = int(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    groups = buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // group_bytes + 1)
+    least_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups, buckets = (max(least_parts, size // most + 1) for most in (group_bytes, BUCKET_BYTES))
     chunks = rows.mapInArrow(lambda batches: _chunks(batches, groups), "grp long, lang string, chunk binary, own long, n long")
     asked = chunks.groupBy("grp").applyInArrow(lambda rows: _asked(rows, buckets), "grp long, bucket long, keys binary, counts binary")
     answers = stored(
