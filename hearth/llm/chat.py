@@ -114,10 +114,9 @@ def format_conversations(rows: DataFrame, ranks: str | None = None, block_turns:
     branches = stored(near.select("id", "block", "place", "before").groupBy("block").applyInArrow(_branches, schema), "chat")
 
     shared = rows.sparkSession.sparkContext.broadcast(ranks_file(ranks))
-    encoded = said.mapInArrow(
-        lambda batches: _encoded(batches, shared.value), "id long, turn long, digest binary, ids binary, head int, learned boolean"
-    )
-    # the only step that moves whole conversations
+    schema = "id long, turn long, digest binary, ids binary, head int, learned boolean"
+    encoded = stored(said.mapInArrow(lambda batches: _encoded(batches, shared.value), schema), "chat")
+    # the only step that moves whole conversations; those who read the branches several times share its exchange
     talks = encoded.repartition("id").groupBy("id").agg(in_order("ids", "head", "learned").alias("turns"))
     sizes = "transform(turns, t -> octet_length(t.ids) div 2)"
     starts = f"aggregate({sizes}, array(0L), (a, n) -> a || array(element_at(a, -1) + n))"
