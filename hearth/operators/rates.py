@@ -113,10 +113,11 @@ def _cells(line: Column) -> Column:
     """The trimmed cells of a CSV line. A cell may be quoted; it can then hold commas, and quotes written twice."""
     outside_quotes = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
     unquoted = lambda c: F.replace(F.regexp_extract(c, r'(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"'))
-    return F.transform(
+    quoted = F.transform(
         F.transform(F.split(line, outside_quotes), strip_ws),
         lambda c: strip_ws(F.when(c.startswith('"') & c.endswith('"') & (F.length(c) > 1), unquoted(c)).otherwise(c)),
     )
+    return F.when(line.contains('"'), quoted).otherwise(F.transform(F.split(line, ","), strip_ws))
 
 
 def yield_csv_rows(usable: DataFrame) -> DataFrame:
@@ -129,7 +130,8 @@ def yield_csv_rows(usable: DataFrame) -> DataFrame:
         header.alias("header"),
         F.explode(F.slice(lines, 2, F.size(lines))).alias("line"),
     ).filter(strip_ws(F.col("line")) != "")
-    cells = _cells(F.col("line"))
+    staged = jsonv.materialize(staged, _cells(F.col("line")), "cells")
+    cells = F.col("cells")
 
     def cell(name: str) -> Column:
         idx = F.array_position(F.col("header"), F.lit(name))
@@ -138,7 +140,7 @@ def yield_csv_rows(usable: DataFrame) -> DataFrame:
     parsed = staged.select(
         "payload_id", "curve", "fetched_at",
         F.try_to_date(cell("Date"), "MM/dd/yyyy").alias("date"),
-        *[cell(h).try_cast("double").alias(c) for h, c, _ in TENORS],
+        *[F.when(cell(h).rlike(DECIMAL_TEXT), cell(h).try_cast("double")).alias(c) for h, c, _ in TENORS],
     )
     return parsed.filter(F.col("date").isNotNull())
 

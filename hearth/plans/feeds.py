@@ -7,16 +7,30 @@ alerts to the outbox.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import feeds, payloads
 from hearth.plans.common import Run, as_of_ts
+from hearth.sinks.growing import append_new, sizes
+from hearth.sinks.versions import table_path
 from hearth.sinks.writers import write_points
 from hearth.sources.tables import read_table
 
 PAYLOAD_COLUMNS = ["payload_id", "source", "target", "fetched_at", "http_status", "body"]
 TAILNET_CITY = "Port Alder"
+#: Tables of the feeds that are loaded payload by payload.
+FEED_TABLES = [
+    "weather_current_load",
+    "weather_forecast_load",
+    "air_quality_load",
+    "stock_quote_load",
+    "global_quote_load",
+    "ci_usage_load",
+    "ci_activity_load",
+]
 
 
 def _payloads(spark: SparkSession, base: str) -> DataFrame:
@@ -48,7 +62,7 @@ def _validated_load(spark: SparkSession, base: str, source: str, job: str, flatt
     good, bad = payloads.passing(_payloads(spark, base), source)
     rows = run.publish(flatten(good))
     fields = {c: t for c, t in rows.dtypes if c not in ("payload_id", tag, "fetched_at")}
-    write_points(rows, f"{run.path}/points", measurement, "fetched_at", [tag], fields)
+    write_points(rows, table_path(spark, "points", base), measurement, "fetched_at", [tag], fields, ["payload_id"])
     run.quarantine(bad)
     return run, rows, bad
 
@@ -66,7 +80,7 @@ def weather_forecast_load(spark: SparkSession, base: str) -> DataFrame:
     usable = payloads.usable(_payloads(spark, base), "weather_forecast")
     rows = run.publish(feeds.weather_forecast(usable))
     fields = {c: t for c, t in rows.dtypes if c.startswith("predicted_")}
-    write_points(rows, f"{run.path}/points", "weather_forecast", "fetched_at", ["city"], fields)
+    write_points(rows, table_path(spark, "points", base), "weather_forecast", "fetched_at", ["city"], fields, ["payload_id"])
     run.quarantine(feeds.forecast_rejects(usable))
     return rows
 
@@ -85,8 +99,8 @@ def global_quote_load(spark: SparkSession, base: str) -> DataFrame:
     """Text quote fields as numbers with the percent change from open."""
     run = Run(spark, "global_quote_load")
     rows = run.publish(feeds.global_quote(payloads.usable(_payloads(spark, base), "global_quote")))
-    write_points(rows, f"{run.path}/points", "global_quote", "fetched_at", ["symbol"],
-                 {"open": "double", "price": "double", "change": "double", "change_per": "double"})
+    write_points(rows, table_path(spark, "points", base), "global_quote", "fetched_at", ["symbol"],
+                 {"open": "double", "price": "double", "change": "double", "change_per": "double"}, ["payload_id"])
     return rows
 
 
@@ -95,8 +109,8 @@ def ci_usage_load(spark: SparkSession, base: str) -> DataFrame:
     run = Run(spark, "ci_usage_load")
     good, bad = feeds.ci_usage(payloads.usable(_payloads(spark, base), "ci_usage"))
     rows = run.publish(good)
-    write_points(rows, f"{run.path}/points", "ci_usage", "fetched_at", ["repo"],
-                 {"total_minutes": "double", "paid_minutes": "double", "included_minutes": "double"})
+    write_points(rows, table_path(spark, "points", base), "ci_usage", "fetched_at", ["repo"],
+                 {"total_minutes": "double", "paid_minutes": "double", "included_minutes": "double"}, ["payload_id"])
     run.quarantine(bad)
     return rows
 
@@ -106,12 +120,63 @@ def ci_activity_load(spark: SparkSession, base: str) -> DataFrame:
     run = Run(spark, "ci_activity_load")
     rows = run.publish(feeds.ci_activity(payloads.usable(_payloads(spark, base), "ci_runs")))
     ok = rows.filter(F.col("error").isNull())
-    write_points(ok, f"{run.path}/points", "ci_activity", "fetched_at", ["repo"],
-                 {"total_actions": "double", "latest_name": "string", "latest_status": "string"})
+    write_points(ok, table_path(spark, "points", base), "ci_activity", "fetched_at", ["repo"],
+                 {"total_actions": "double", "latest_name": "string", "latest_status": "string"}, ["payload_id"])
     run.notify(rows.filter(F.col("error").isNotNull()), "feed", "repo", F.col("error"), ["payload_id"])
     return rows
 
 
+def feed_tables(raw: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The rows that landed payloads add to each feed's table, and the payloads that add none, with a reason."""
+    weather, bad_weather = payloads.passing(raw, "weather_current")
+    air, bad_air = payloads.passing(raw, "air_quality")
+    quotes, bad_quotes = payloads.passing(raw, "stock_quote")
+    forecasts = payloads.usable(raw, "weather_forecast")
+    usage, bad_usage = feeds.ci_usage(payloads.usable(raw, "ci_usage"))
+    activity = feeds.ci_activity(payloads.usable(raw, "ci_runs"))
+    tables = {
+        "weather_current_load": feeds.weather_current(weather),
+        "weather_forecast_load": feeds.weather_forecast(forecasts),
+        "air_quality_load": feeds.air_quality(air),
+        "stock_quote_load": feeds.stock_quote(quotes),
+        "global_quote_load": feeds.global_quote(payloads.usable(raw, "global_quote")),
+        "ci_usage_load": usage,
+        "ci_activity_load": activity.filter("error is null"),
+    }
+    rejects = payloads.intake(raw).filter("not usable").select("payload_id", "reason")
+    for bad in (bad_weather, bad_air, bad_quotes, feeds.forecast_rejects(forecasts), bad_usage):
+        rejects = rejects.union(bad.select("payload_id", "reason"))
+    return tables, rejects.union(activity.filter("error is not null").select("payload_id", "error"))
+
+
+def load_month(spark: SparkSession, base: str, month: date, path: str) -> None:
+    """One run: append what the payloads of one UTC month hold to the feeds' tables under ``path``.
+
+    Only that month's payloads and stored rows are read. A second run of the same month adds nothing.
+    """
+    first = F.lit(month).cast("timestamp")
+    raw = _payloads(spark, base).filter((F.col("fetched_at") >= first) & (F.col("fetched_at") < F.add_months(F.lit(month), 1).cast("timestamp")))
+    tables, rejects = feed_tables(raw)
+    for name, rows in (tables | {"quarantine": rejects}).items():
+        append_new(rows.withColumn("month", F.lit(month)), f"{path}/{name}", ["payload_id"], "month")
+
+
+def feed_backfill_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """How many rows did each month's run add to each feed's table, and how many has the table since?
+
+    A backfill fills tables of its own, so that it can be compared with them before readers are sent there.
+    """
+    run = Run(spark, "feed_backfill_monthly")
+    months = _payloads(spark, base).select(F.trunc("fetched_at", "month").alias("month")).distinct().orderBy("month")
+    report, before = [], dict.fromkeys(FEED_TABLES, 0)
+    for (month,) in months.collect():
+        load_month(spark, base, month, f"{run.path}/tables")
+        stored = sizes(spark, {name: f"{run.path}/tables/{name}" for name in FEED_TABLES})
+        report += [(month, name, stored[name] - before[name], stored[name]) for name in FEED_TABLES]
+        before = stored
+    return run.publish(spark.createDataFrame(report, "month date, table_name string, added long, stored long"))
+
+
 def task_age_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Open tasks of each project's newest payload with their ages; replaces the snapshot table.
 
@@ -153,8 +218,8 @@ def tailnet_device_status(spark: SparkSession, base: str) -> DataFrame:
     rows = run.publish(feeds.tailnet_devices(payloads.usable(_payloads(spark, base), "tailnet_devices"), TAILNET_CITY))
     fetched = _payloads(spark, base).select("payload_id", "fetched_at")
     points = rows.join(fetched, "payload_id")
-    write_points(points, f"{run.path}/points", "tailnet_device", "fetched_at", ["tailnet", "device_name"],
-                 {"seconds_since_seen": "long", "heartbeat": "int", "latency_ms": "double"})
+    write_points(points, table_path(spark, "points", base), "tailnet_device", "fetched_at", ["tailnet", "device_name"],
+                 {"seconds_since_seen": "long", "heartbeat": "int", "latency_ms": "double"}, ["payload_id", "device_name", "hostname"])
     run.notify(rows.filter("offline_alert"), "device", "device_name", "device_offline", ["payload_id", "device_name"])
     return rows
 
@@ -248,7 +313,7 @@ SELECT payload_id, repo, fetched_at,
   CASE WHEN count_ok THEN json_extract(body, '$.total_count')::DOUBLE END AS total_actions,
   CASE WHEN has_runs THEN json_extract_string(body, '$.workflow_runs[0].name') END AS latest_name,
   CASE WHEN has_runs THEN json_extract_string(body, '$.workflow_runs[0].status') END AS latest_status,
-  CASE WHEN NOT coalesce(count_ok, false) THEN 'bad_count' WHEN NOT coalesce(has_runs, false) THEN 'no_workflow_runs' END AS error
+  CASE WHEN NOT coalesce(has_runs, false) THEN 'no_workflow_runs' WHEN NOT coalesce(count_ok, false) THEN 'bad_count' END AS error
 FROM v
 """
 

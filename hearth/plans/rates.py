@@ -89,7 +89,7 @@ WITH y AS (
 l AS (SELECT payload_id, target, fetched_at, string_split(body, chr(10)) AS lines FROM y),
 h AS (SELECT *, list_transform(string_split(regexp_replace(lines[1], '\r$', ''), ','), lambda x: trim(x)) AS header FROM l),
 r AS (SELECT payload_id, target, fetched_at, header, unnest(lines[2:]) AS raw FROM h),
-c AS (SELECT payload_id, target, fetched_at, header, string_split(regexp_replace(raw, '\r$', ''), ',') AS cells FROM r WHERE trim(regexp_replace(raw, '\r$', '')) <> ''),
+c AS (SELECT payload_id, target, fetched_at, header, list_transform(string_split(regexp_replace(raw, '\r$', ''), ','), lambda x: regexp_replace(trim(x), '^[+-]?(nan|inf|infinity)$', '', 'i')) AS cells FROM r WHERE trim(regexp_replace(raw, '\r$', '')) <> ''),
 v AS (
   SELECT payload_id, target AS curve, fetched_at,
     try_strptime(trim(cells[list_position(header, 'Date')]), '%m/%d/%Y')::DATE AS date,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import telemetry, ups
 from hearth.plans.common import Run, as_of_ts
+from hearth.sinks.versions import table_path
 from hearth.sinks.writers import write_points
 from hearth.sources.tables import read_table
 
@@ -45,7 +46,7 @@ def sensor_readings_load(spark: SparkSession, base: str) -> DataFrame:
         "metric", ["temperature", "humidity", "barometric_pressure", "co2", "tvoc", "power_usage", "voltage", "current"]
     ).agg(F.first("value"))
     fields = {c: "double" for c in points.columns if c not in ("message_id", "device_id", "kind", "received_at")}
-    write_points(points, f"{run.path}/points", "sensor", "received_at", ["device_id", "kind"], fields)
+    write_points(points, table_path(spark, "points", base), "sensor", "received_at", ["device_id", "kind"], fields, ["message_id"])
     return rows
 
 
@@ -53,8 +54,8 @@ def host_metrics_load(spark: SparkSession, base: str) -> DataFrame:
     """Host samples of both board types, appended as host points tagged by device."""
     run = Run(spark, "host_metrics_load")
     rows = run.publish(telemetry.host_metrics(_messages(spark, base)))
-    write_points(rows, f"{run.path}/points", "host", "received_at", ["device_id"],
-                 {"cpu_utilization": "double", "ram_gib": "double", "cpu_freq": "double", "cpu_temp": "double", "core_count": "int"})
+    write_points(rows, table_path(spark, "points", base), "host", "received_at", ["device_id"],
+                 {"cpu_utilization": "double", "ram_gib": "double", "cpu_freq": "double", "cpu_temp": "double", "core_count": "int"}, ["message_id"])
     return rows
 
 
@@ -72,7 +73,7 @@ def hourly(spark: SparkSession, base: str) -> DataFrame:
     )
     path = f"{Run(spark, 'telemetry_hourly').path}/hourly"
     rolled = telemetry.hourly(readings).withColumn("date", F.to_date("hour"))
-    rolled.repartition("date").sortWithinPartitions("hour").write.partitionBy("date").parquet(path)
+    rolled.hint("rebalance", "date").sortWithinPartitions("date", "hour").write.partitionBy("date").parquet(path)
     return spark.read.parquet(path).drop("date")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import ups
 from hearth.plans.common import Run
+from hearth.sinks.versions import table_path
 from hearth.sinks.writers import write_points, write_quarantine
 from hearth.sources.tables import read_table
 
@@ -33,7 +34,7 @@ def status_load(spark: SparkSession, base: str) -> DataFrame:
     dumps = _dumps(spark, base)
     polls = run.publish(ups.parse_status(dumps), "polls")
     good = ups.complete_polls(polls)
-    write_points(good, f"{run.path}/points", "ups", "ts", ["device_id"], POINT_FIELDS)
+    write_points(good, table_path(spark, "points", base), "ups", "ts", ["device_id"], POINT_FIELDS, ["device_id", "seq"])
     write_quarantine(ups.incomplete_polls(polls, dumps), f"{run.path}/quarantine")
     return good
 
@@ -73,7 +74,7 @@ def alert_monitor(spark: SparkSession, base: str) -> DataFrame:
     run = Run(spark, "ups_alert_monitor")
     dumps = _dumps(spark, base)
     polls = run.publish(ups.parse_status(dumps), "polls")
-    write_points(ups.complete_polls(polls), f"{run.path}/points", "ups", "ts", ["device_id"], POINT_FIELDS)
+    write_points(ups.complete_polls(polls), table_path(spark, "points", base), "ups", "ts", ["device_id"], POINT_FIELDS, ["device_id", "seq"])
     write_quarantine(ups.incomplete_polls(polls, dumps), f"{run.path}/quarantine")
     alerts = run.publish(ups.monitor_alerts(ups.flagged_polls(polls)), "alerts")
     run.notify(alerts, "device", "device_id", F.col("kind"), ["device_id", "seq", "kind"])

@@ -18,13 +18,18 @@ from pyspark.sql.utils import AnalysisException
 from hearth.session import shared_dir
 
 
+def table_path(spark: SparkSession, name: str, source: str = "") -> str:
+    """Where a named table lies in the shared folder, one for each ``source`` that jobs read."""
+    of = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/hearth/tables/{name}/{of}"
+
+
 class StoredTable:
     """A named table in the shared folder, one for each ``source`` that jobs read."""
 
     def __init__(self, spark: SparkSession, name: str, source: str = ""):
         self.spark = spark
-        of = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
-        self.path = f"{shared_dir(spark)}/hearth/tables/{name}/{of}"
+        self.path = table_path(spark, name, source)
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the current version and return it as stored."""

@@ -1,8 +1,7 @@
-"""Sinks: typed time-series points, quarantine tables, snapshot tables and the alert outbox.
+"""Sinks: typed time-series points, quarantine tables and the alert outbox.
 
-All sinks are plain partitioned Parquet writers. Appends only add files;
-snapshot replacement writes a new versioned folder, so a path that a running
-job reads is never overwritten.
+All sinks are plain partitioned Parquet writers that only add files, so a
+path that a running job reads is never overwritten.
 """
 
 from __future__ import annotations
@@ -11,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from hearth.sinks.growing import append_new
+
 
 def write_points(
     df: DataFrame,
@@ -19,21 +20,21 @@ def write_points(
     time_col: str,
     tags: list[str],
     fields: dict[str, str],
+    keys: list[str],
 ) -> None:
-    """Append tagged points of one measurement, partitioned by measurement and UTC date.
+    """Append tagged points of one measurement that are not stored yet, partitioned by measurement and UTC date.
 
     ``fields`` maps a column to its declared type; a value that does not fit
-    the type is written as null rather than as a wrongly typed field.
+    the type is written as null rather than as a wrongly typed field. ``keys`` tell one point from another.
     """
     points = df.select(
-        F.lit(measurement).alias("measurement"),
+        F.md5(F.to_json(F.struct(*keys))).alias("point"),
         F.col(time_col).alias("time"),
         F.to_date(F.col(time_col)).alias("date"),
         F.create_map(*[x for t in tags for x in (F.lit(t), F.col(t).cast("string"))]).alias("tags"),
         *[F.col(name).try_cast(kind).alias(name) for name, kind in fields.items()],
     )
-    # one task a day, so that a day has few files
-    points.repartition("date").write.mode("append").partitionBy("measurement", "date").parquet(path)
+    append_new(points, f"{path}/measurement={measurement}", ["point"], "date", "time")
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+
+from hearth.sinks.growing import append_new
 
 
 def landed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -38,35 +38,11 @@ def to_files(stream: DataFrame, path: str, checkpoint: str, partition_by: list[s
     return _trigger(writer, every).start(path)
 
 
-def idempotent_append(batch: DataFrame, path: str, keys: list[str], partition_col: str | None = None) -> None:
-    """Append rows whose key is not yet stored; a replayed or repeated batch adds nothing.
-
-    Stored keys are the de-duplication state, so no unbounded streaming state
-    is kept. With ``partition_col`` only the stored partitions that the batch
-    touches are read back.
-    """
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates(keys)
-    try:
-        stored = spark.read.parquet(path)
-        if partition_col:
-            touched = [r[0] for r in fresh.select(partition_col).distinct().collect()]
-            stored = stored.filter(F.col(partition_col).isin(touched))
-        fresh = fresh.join(stored.select(*keys), keys, "left_anti").select(*batch.columns)
-    except AnalysisException:
-        pass
-    if partition_col:
-        # one file per touched partition and batch, instead of one per task and partition
-        fresh.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
-    else:
-        fresh.write.mode("append").parquet(path)
-
-
 def keyed_append_stream(
     stream: DataFrame, path: str, checkpoint: str, keys: list[str], partition_col: str | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Start a stream that appends each micro-batch idempotently by ``keys``."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, _id: idempotent_append(df, path, keys, partition_col)
+        lambda df, _id: append_new(df, path, keys, partition_col)
     )
     return _trigger(writer, every).start()

@@ -138,3 +138,10 @@ def test_model_replies_are_checked_result_by_result(spark):
 def test_recorded_replies(spark, sf001):
     rows = advisory.review_replies(spark, sf001)
     assert rows.select("call_id").distinct().count() == read_table(spark, sf001, "advisory_calls").count()
+
+
+def test_only_decimal_cells_are_numbers(spark):
+    body = "Date,1 Mo,2 Mo,3 Mo,4 Mo\n01/05/2026,NaN,Infinity, 1.5 ,2d\n"
+    df = spark.createDataFrame([(1, "c", T, body)], "payload_id long, target string, fetched_at timestamp, body string")
+    row = rates.yield_csv_rows(df).first()
+    assert [row[c] for c in rates.TENOR_COLUMNS[:4]] == [None, None, 1.5, None]

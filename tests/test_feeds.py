@@ -92,9 +92,10 @@ def test_global_quote_change_per(spark):
 def test_ci_activity_errors(spark):
     rows = [("ci_runs", "r", {"total_count": 3, "workflow_runs": [{"name": "build", "status": "queued"}]}),
             ("ci_runs", "r", {"total_count": 3, "workflow_runs": []}),
-            ("ci_runs", "r", {"total_count": "3", "workflow_runs": [{"name": "b", "status": "done"}]})]
+            ("ci_runs", "r", {"total_count": "3", "workflow_runs": [{"name": "b", "status": "done"}]}),
+            ("ci_runs", "r", {"total_count": None, "workflow_runs": None})]
     got = feeds.ci_activity(payloads.usable(landed(spark, rows), "ci_runs")).orderBy("payload_id").collect()
-    assert [(r.total_actions, r.latest_status, r.error) for r in got] == [(3.0, "queued", None), (3.0, None, "no_workflow_runs"), (None, "done", "bad_count")]
+    assert [(r.total_actions, r.latest_status, r.error) for r in got] == [(3.0, "queued", None), (3.0, None, "no_workflow_runs"), (None, "done", "bad_count"), (None, None, "no_workflow_runs")]
 
 
 def test_task_age_uses_newest_payload(spark):

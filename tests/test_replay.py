@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from hearth.sinks.writers import message_id, outbox_append
-from hearth.streaming.io import idempotent_append
+from hearth.sinks.growing import append_new
 
 
 def _scratch(spark) -> str:
@@ -34,9 +34,9 @@ def test_stream_batch_replay_is_idempotent(spark):
     t = datetime.datetime(2026, 3, 1)
     batch = spark.createDataFrame([(1, "temperature", 20.5, t.date()), (1, "humidity", 40.0, t.date()), (1, "humidity", 40.0, t.date())],
                                   "message_id long, metric string, value double, date date")
-    idempotent_append(batch, path, ["message_id", "metric"], "date")
-    idempotent_append(batch, path, ["message_id", "metric"], "date")
+    append_new(batch, path, ["message_id", "metric"], "date")
+    append_new(batch, path, ["message_id", "metric"], "date")
     later = spark.createDataFrame([(2, "co2", 500.0, t.date())], batch.schema)
-    idempotent_append(later, path, ["message_id", "metric"], "date")
+    append_new(later, path, ["message_id", "metric"], "date")
     got = sorted((r.message_id, r.metric) for r in spark.read.parquet(path).collect())
     assert got == [(1, "humidity"), (1, "temperature"), (2, "co2")]
