@@ -239,6 +239,32 @@ def apply_verdicts(timeline: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
+def watch_state(checks: DataFrame, applied: DataFrame, reminders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row for each checked page: its status, checks and reminders.
+
+    A page in its desired state that has changed since awaits reconfirmation.
+    """
+    summaries = reviews.select("page_key", F.col("reviewed_at").alias("last_reviewed_at"), "review_id", "fetch_id", "summary")
+    last = applied.join(summaries.withColumnRenamed("fetch_id", "reviewed_fetch_id"), ["page_key", "last_reviewed_at", "reviewed_fetch_id"], "left")
+    summary = last.groupBy("page_key").agg(F.max_by(F.struct("summary"), "review_id")["summary"].alias("last_review_summary"))
+    status = F.coalesce("current_status", F.lit("unknown"))
+    pages = checks.join(applied, "page_key", "left").join(summary, "page_key", "left").join(reminders, "page_key", "left")
+    return pages.select(
+        "page_key",
+        status.alias("current_status"),
+        "last_checked_at",
+        F.when(F.col("current_status").isNull(), F.col("first_checked_at")).otherwise(F.col("state_changed_at")).alias("state_changed_at"),
+        "desired_since",
+        "undesired_since",
+        "last_reviewed_at",
+        "last_review_summary",
+        F.coalesce("reminder_count", F.lit(0)).cast("int").alias("reminder_count"),
+        "last_reminder_sent_at",
+        "pending_fetch_id",
+        (F.col("pending_fetch_id").isNotNull() & (status == "desired")).alias("pending_reconfirmation"),
+    )
+
+
 # ------------------------------------------------------------------ change detection
 
 

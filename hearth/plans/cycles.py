@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from hearth.operators import advisory, delivery, enrich, fetch, pages
 from hearth.operators.messages_render import feed_digest_message, page_alert_message, page_reminder_message
@@ -19,7 +20,8 @@ from hearth.plans import advisory as advisory_jobs
 from hearth.plans import feeds as feed_jobs
 from hearth.plans import pages as page_jobs
 from hearth.plans.common import Run, as_of_ts
-from hearth.sinks.versions import StoredTable
+from hearth.sinks.growing import append_new
+from hearth.sinks.versions import StoredTable, table_path
 from hearth.sinks.writers import message_id
 from hearth.sources.tables import read_table
 
@@ -28,6 +30,23 @@ PAGE_PROMPT = "Decide whether this page shows its desired state and answer with
 CHANNELS = {"advisory": "#sec-alerts", "page": "#page-watch", "device": "#iot", "feed": "#feeds"}
 
 
+def _delivery_log(spark: SparkSession, base: str) -> DataFrame:
+    """Every attempt so far: the landed ones and those of earlier cycles."""
+    landed = read_table(spark, base, "deliveries")
+    try:
+        return landed.unionByName(spark.read.parquet(table_path(spark, "deliveries", base)), allowMissingColumns=True)
+    except AnalysisException:  # no cycle has sent anything yet
+        return landed
+
+
+def _deliver(run: Run, base: str, messages: DataFrame, log: DataFrame, sender: delivery.Sender) -> tuple[DataFrame, DataFrame]:
+    """Send what the log does not have as delivered. Returns the new attempts, which later cycles find, and the log with them."""
+    attempts = delivery.deliver(messages, log, sender, as_of_ts()).withColumn("delivery_id", F.xxhash64("message_id", "attempted_at"))
+    attempts = run.publish(attempts, "deliveries")
+    append_new(attempts, table_path(run.spark, "deliveries", base), ["delivery_id"])
+    return attempts, log.unionByName(attempts, allowMissingColumns=True)
+
+
 def _messages(rows: DataFrame, job: str, subject_kind: str, subject_key: str, message_type, text, id_parts) -> DataFrame:
     kind = F.lit(message_type) if isinstance(message_type, str) else message_type
     return rows.select(
@@ -116,9 +135,7 @@ def advisory_notification_cycle(spark: SparkSession, base: str, sender: delivery
     due = advisory_jobs.due_messages(spark, base, run)
     msgs = _messages(due, "advisory_notifications_due", "advisory", "alert_id", F.col("kind"), F.col("message"),
                      ["alert_id", "kind", "reminder_number"])
-    log = read_table(spark, base, "deliveries")
-    attempts = run.publish(delivery.deliver(msgs, log, sender, as_of_ts()), "deliveries")
-    new_log = log.unionByName(attempts.withColumn("delivery_id", F.xxhash64("message_id", "attempted_at")), allowMissingColumns=True)
+    attempts, new_log = _deliver(run, base, msgs, _delivery_log(spark, base), sender)
     life = spark.read.parquet(f"{run.path}/alert_lifecycle")
     state = run.publish(advisory.notification_state(life, new_log), "notification_state")
     summary = attempts.agg(
@@ -158,7 +175,7 @@ def page_review_cycle(spark: SparkSession, base: str, client: enrich.ModelClient
     decided_verdicts = pages.review_decisions(pages.review_checks(verdicts, read_table(spark, base, "page_fetches", ["fetch_id", "page_key"])))
     alerts = decided_verdicts.filter("alert")
     msgs = _messages(alerts, "page_review_decide", "page", "page_key", "alert", page_alert_message(alerts), ["review_id"])
-    sent = run.publish(delivery.deliver(msgs, read_table(spark, base, "deliveries"), sender, at), "deliveries")
+    sent, _ = _deliver(run, base, msgs, _delivery_log(spark, base), sender)
     attempts = replies.join(claimed.select(F.col("request_id").cast("string"), "page_key"), "request_id").select(
         F.col("request_id").cast("long").alias("request_id"), "page_key", at.alias("attempted_at"),
         F.col("error").isNull().alias("ok"), "error",
@@ -166,7 +183,10 @@ def page_review_cycle(spark: SparkSession, base: str, client: enrich.ModelClient
     # the next run finds these attempts and leaves out requests that are done, waiting or out of attempts
     attempts = log.append(run.publish(attempts, "attempts"), ["request_id", "attempted_at"])
     pages.settle_backlog(attempts).write.parquet(f"{run.path}/backlog_settled")
-    all_reviews = reviews.unionByName(verdicts.drop("latency_ms"), allowMissingColumns=True)
+    # so do the verdicts: a page's status follows from those of all runs
+    kept = table_path(spark, "page_verdicts", base)
+    append_new(verdicts, kept, ["review_id"])
+    all_reviews = reviews.unionByName(spark.read.schema(verdicts.schema).parquet(kept).drop("latency_ms"), allowMissingColumns=True)
     timeline = pages.state_timeline(pages.review_decisions(pages.review_checks(all_reviews, read_table(spark, base, "page_fetches", ["fetch_id", "page_key"]))))
     pages.apply_verdicts(timeline, read_table(spark, base, "page_fetches", ["page_key", "requested_at"])).write.parquet(f"{run.path}/page_status")
     delivered = sent.filter((F.col("http_status") == 200) & (F.col("response_body") == "ok")).select("subject_key").distinct().withColumn("_sent", F.lit(True))
@@ -189,13 +209,14 @@ def page_reminder_cycle(spark: SparkSession, base: str, sender: delivery.Sender
     """Send due reminders, record deliveries, fold them into reminder state and summarise the run."""
     run = Run(spark, "page_reminder_cycle")
     sender = sender or delivery.RecordingSender()
-    applied, timeline, log = page_jobs._reminder_inputs(spark, base)
+    applied, timeline, _ = page_jobs._reminder_inputs(spark, base)
+    applied, timeline = run.publish(applied, "page_status"), run.publish(timeline, "page_events")
+    log = _delivery_log(spark, base)
     state = pages.reminder_state(applied, timeline, log)
     due = run.publish(pages.reminders_due(applied, page_jobs._targets(spark, base), state, as_of_ts()), "decisions")
     rows = due.filter("due")
     msgs = _messages(rows, "page_reminders_due", "page", "page_key", "desired_reminder", page_reminder_message(rows), ["page_key", "reminder_count"])
-    attempts = run.publish(delivery.deliver(msgs, log, sender, as_of_ts()), "deliveries")
-    new_log = log.unionByName(attempts.withColumn("delivery_id", F.xxhash64("message_id", "attempted_at")), allowMissingColumns=True)
+    attempts, new_log = _deliver(run, base, msgs, log, sender)
     new_state = run.publish(pages.reminder_state(applied, timeline, new_log), "reminder_state")
     sent = attempts.filter((F.col("http_status") == 200) & (F.col("response_body") == "ok")).select(F.col("subject_key").alias("page_key")).withColumn("_sent", F.lit(True))
     result = F.when(F.col("decision") == "no_rule", F.lit("no_rule")).when(~F.col("due"), F.lit("not_due")).when(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import feeds, payloads
 from hearth.plans.common import Run, as_of_ts
+from hearth.sinks.current import CurrentTable
 from hearth.sinks.growing import append_new, sizes
 from hearth.sinks.versions import table_path
 from hearth.sinks.writers import write_points
@@ -178,14 +179,16 @@ def feed_backfill_monthly(spark: SparkSession, base: str) -> DataFrame:
 
 
 def task_age_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """Open tasks of each project's newest payload with their ages; replaces the snapshot table.
+    """Open tasks of each project's newest payload with their ages.
 
-    The snapshot is written whole into a new version folder, so a project whose
-    newest payload has no open task simply has no rows in it.
+    In the stored table, only the projects with a payload are replaced. One whose
+    newest payload has no open task is left without rows.
     """
     run = Run(spark, "task_age_snapshot")
     latest = payloads.latest_per_target(payloads.usable(_payloads(spark, base), "tasks"))
-    return run.publish(feeds.task_age(latest, as_of_ts()), "open_tasks")
+    tasks = run.publish(feeds.task_age(latest, as_of_ts()), "open_tasks")
+    CurrentTable(spark, "open_tasks", "project", base).update(tasks, latest.select(F.col("target").alias("project")))
+    return tasks
 
 
 def rss_item_extract(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hearth.operators import pages
 from hearth.operators.messages_render import page_alert_message, page_reminder_message
 from hearth.plans.common import Run, as_of_ts
+from hearth.sinks.current import CurrentTable
 from hearth.sources.tables import read_table
 
 FETCH_COLUMNS = ["fetch_id", "page_key", "requested_at", "http_status", "final_url", "etag", "last_modified", "html", "error"]
@@ -174,6 +175,22 @@ def page_reminder_ack(spark: SparkSession, base: str) -> DataFrame:
     return pages.reminder_state(applied, timeline, deliveries)
 
 
+def page_watch_current(spark: SparkSession, base: str) -> DataFrame:
+    """The current state of every watched page. Of the stored table, only buckets with a page that changed are written anew."""
+    run = Run(spark, "page_watch_current")
+    _, decided = _decisions(spark, base, run)
+    checks = pages.check_state(decided, _fetches(spark, base), _reviews(spark, base))
+    timeline = run.publish(pages.state_timeline(_decided_reviews(spark, base)), "page_events")
+    applied = run.publish(pages.apply_verdicts(timeline, _fetches(spark, base)), "page_status")
+    reminders = pages.reminder_state(applied, timeline, read_table(spark, base, "deliveries"))
+    state = run.publish(pages.watch_state(checks, applied, reminders, _reviews(spark, base)))
+    stored = CurrentTable(spark, "watched_pages", "page_key", base)
+    before = stored.read(state.schema)
+    gone = before.join(state, "page_key", "left_anti")
+    stored.update(changed := state.exceptAll(before), changed.select("page_key").union(gone.select("page_key")))
+    return state
+
+
 def page_reminders_due(spark: SparkSession, base: str) -> DataFrame:
     """Reminder decisions at the fixed time; one rendered reminder per due page goes to the outbox."""
     run = Run(spark, "page_reminders_due")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime
+import os
 import uuid
 
 from pyspark.sql import functions as F
 
-from hearth.plans import cycles
+from hearth.plans import cycles, pages
 from hearth.plans.common import Run
 from hearth.session import shared_dir
+from hearth.sinks.current import CurrentTable
 from hearth.sinks.versions import StoredTable
 from hearth.sources.tables import read_table
 
@@ -67,3 +69,64 @@ def test_backlog_replay(spark, odd, sf001):
         stored = StoredTable(spark, "review_backlog", folder).current()
         assert stored.count() == got.select("request_id").distinct().count()
         assert stored.filter(F.size("errors") > F.col("attempts")).count() == 0
+
+
+def test_only_news_is_written_to_current_state(spark):
+    table = CurrentTable(spark, uuid.uuid4().hex, "k")
+    read = lambda: sorted(map(tuple, table.read("k string, v long").collect()))
+    rows = lambda *pairs: spark.createDataFrame([*pairs], "k string, v long")
+    assert read() == []
+    table.update(rows(*((f"k{i}", i) for i in range(40)), ("k1", 100)))
+    before = table.where()
+    table.update(rows(("k1", 5)), rows(("k1", 0), ("k2", 0)))  # k2 has no rows any more
+    assert read() == sorted([(f"k{i}", i) for i in range(40) if i not in (1, 2)] + [("k1", 5)])
+    assert 1 <= sum(before[b] != folder for b, folder in table.where().items()) <= 2
+    table.update(rows(), rows(*((f"k{i}", i) for i in range(40))))
+    assert read() == []
+
+
+def test_watched_pages(spark, odd):
+    state = pages.page_watch_current(spark, odd)
+    got = {r["page_key"]: r for r in state.collect()}
+    stored = CurrentTable(spark, "watched_pages", "page_key", odd)
+    assert {r["page_key"]: r for r in stored.read(state.schema).collect()} == got
+    before = stored.where()
+    pages.page_watch_current(spark, odd)  # nothing new: nothing is written
+    assert stored.where() == before
+    checks = {r["page_key"]: r for r in pages.page_check_upsert(spark, odd).collect()}
+    applied = {r["page_key"]: r for r in pages.page_review_apply(spark, odd).collect()}
+    reviews = read_table(spark, odd, "page_reviews").collect()
+    assert set(got) == set(checks)
+    for key, page in got.items():
+        status = applied[key]["current_status"] if key in applied else "unknown"
+        assert page["current_status"] == status
+        assert page["state_changed_at"] == (applied[key]["state_changed_at"] if key in applied else checks[key]["first_checked_at"])
+        assert page["pending_reconfirmation"] is (checks[key]["pending_fetch_id"] is not None and status == "desired")
+        if key in applied:
+            last = max((r for r in reviews if r["page_key"] == key and r["reviewed_at"] == page["last_reviewed_at"]), key=lambda r: r["review_id"])
+            assert page["last_review_summary"] == last["summary"]
+
+
+class CountingSender:
+    """Accepts every message and leaves a file for each."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def send(self, channels, texts):
+        for _ in texts:
+            open(f"{self.folder}/{uuid.uuid4().hex}", "w").close()
+        return [(200, "ok")] * len(texts)
+
+
+def test_cycles_send_each_message_once(spark, odd, tmp_path):
+    base = str(tmp_path / "tables")  # made up: a copy under another name, so that no other test has sent its messages
+    os.symlink(odd, base)
+    for cycle in (cycles.page_reminder_cycle, cycles.advisory_notification_cycle):
+        sent = []
+        folder = tmp_path / cycle.__name__
+        folder.mkdir()
+        for _ in range(2):
+            cycle(spark, base, CountingSender(str(folder))).collect()
+            sent.append(len(os.listdir(folder)))
+        assert sent[0] == sent[1] > 0
