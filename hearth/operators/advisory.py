@@ -88,28 +88,54 @@ def ordered_syncs(syncs: DataFrame) -> DataFrame:
     return s.withColumn("next_complete", nxt)
 
 
-def sightings(fingerprinted: DataFrame, synced: DataFrame) -> DataFrame:
-    """Every (alert, sync) sighting with the lifecycle effect of that sync on the alert."""
+def _known(state: DataFrame, synced: DataFrame) -> DataFrame:
+    """Stored alerts as sightings before the first sync, which may be closed already."""
+    first = F.min(F.struct("rank", "sync_id", F.col("started_at").alias("at")))
+    first = synced.filter("complete").groupBy("repo").agg(first.alias("_first"))
+    closed = F.struct(F.lit(0).alias("rank"), F.lit(None).cast("long").alias("sync_id"), F.col("resolved_at").alias("at"))
+    return state.join(first, "repo", "left").select(
+        *[c for c in NORMALIZED_COLUMNS if c != "sync_id"],
+        "source_fingerprint",
+        F.col("repo").alias("_sync_repo"),
+        F.col("last_seen_open_at").alias("t"),
+        F.lit(0).alias("rank"),
+        F.when(F.col("status") == OPEN, F.col("_first")).otherwise(closed).alias("next_complete"),
+        F.struct(F.col("review_reason").alias("reason"), F.col("last_state_change_at").alias("t")).alias("known_change"),
+        F.col("first_seen_at").alias("known_since"),
+    )
+
+
+def sightings(fingerprinted: DataFrame, synced: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Every (alert, sync) sighting with the lifecycle effect of that sync on the alert.
+
+    ``state`` has the ``lifecycle`` rows that earlier syncs left; each is a sighting of rank 0.
+    """
     seen = fingerprinted.join(
         synced.select("sync_id", F.col("repo").alias("_sync_repo"), "started_at", "rank", "next_complete"),
         "sync_id",
     ).withColumnRenamed("started_at", "t")
+    change, since = F.lit(None), F.col("t")
+    if state is not None:
+        seen = seen.unionByName(_known(state, synced), allowMissingColumns=True)
+        change, since = F.col("known_change"), F.coalesce("known_since", "t")
     w = Window.partitionBy("alert_id").orderBy("rank")
     prev_fp = F.lag("source_fingerprint").over(w)
     prev_next_complete = F.lag("next_complete").over(w)
     first = F.lag("rank").over(w).isNull()
     closed_before = prev_next_complete.isNotNull() & (prev_next_complete["rank"] < F.col("rank"))
     reason = (
-        F.when(first, F.lit("new_alert"))
+        F.when(F.col("rank") == 0, F.lit(None))
+        .when(first, F.lit("new_alert"))
         .when(prev_fp != F.col("source_fingerprint"), F.lit("alert_changed"))
         .when(closed_before, F.lit("reopened_or_seen_open_again"))
     )
-    seen = seen.withColumn("reason", reason)
+    seen = seen.withColumn("reason", reason).withColumn("opens", (F.col("rank") > 0) & (first | closed_before))
+    seen = seen.withColumn("changes", F.coalesce(prev_fp != F.col("source_fingerprint"), F.lit(False)))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seen = seen.withColumn(
-        "last_change", F.last(F.when(F.col("reason").isNotNull(), F.struct(F.col("reason").alias("reason"), F.col("t").alias("t"))), ignorenulls=True).over(upto)
+        "last_change", F.last(F.when(F.col("reason").isNotNull(), F.struct(F.col("reason").alias("reason"), F.col("t").alias("t"))).otherwise(change), ignorenulls=True).over(upto)
     )
-    seen = seen.withColumn("first_seen_at", F.min("t").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    seen = seen.withColumn("first_seen_at", F.min(since).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     seen = seen.withColumn("next_seen_rank", F.lead("rank").over(w))
     # the complete sync that closes the alert after this sighting, if one comes before the next sighting
     closes = F.col("next_complete").isNotNull() & (F.col("next_seen_rank").isNull() | (F.col("next_complete.rank") < F.col("next_seen_rank")))
@@ -135,6 +161,16 @@ def lifecycle(seen: DataFrame) -> DataFrame:
     )
 
 
+def daily_changes(seen: DataFrame, synced: DataFrame) -> DataFrame:
+    """Alerts that each day's syncs of a repository opened, changed and closed; 0 for days with syncs but without news."""
+    day = lambda at: F.to_date(at).alias("day")
+    counts = lambda **c: [F.lit(0).alias(n) if n not in c else c[n].cast("int").alias(n) for n in ("opened", "changed", "closed")]
+    events = synced.select(day("started_at"), "repo", *counts())
+    events = events.union(seen.filter("opens or changes").select(day("t"), F.col("_sync_repo"), *counts(opened=F.col("opens"), changed=F.col("changes"))))
+    closed = seen.filter("closed_by.rank > 0").select(day("closed_by.at"), "_sync_repo", *counts(closed=F.lit(True)))
+    return events.union(closed).groupBy("day", "repo").agg(*[F.sum(n).alias(n) for n in ("opened", "changed", "closed")])
+
+
 def sync_summary(seen: DataFrame, synced: DataFrame, normalized: DataFrame) -> DataFrame:
     """Alerts received and alerts closed by each sync that got a response."""
     received = normalized.groupBy("sync_id").agg(F.countDistinct("alert_id").alias("received"))

@@ -3,14 +3,29 @@ and ``deliveries``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from datetime import UTC, datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from hearth.operators import advisory, enrich
 from hearth.operators.messages_render import advisory_messages
 from hearth.plans.common import Run, as_of_ts
+from hearth.sinks.current import CurrentTable
+from hearth.sinks.growing import append_new
+from hearth.sinks.versions import table_path
 from hearth.sources.tables import read_table
 
+ALERT_STATE = (
+    "alert_id string, repo string, alert_number int, source_state string, package_name string, ecosystem string, manifest_path string, "
+    "scope string, relationship string, severity string, summary string, cve_id string, ghsa_id string, vulnerable_version_range string, "
+    "first_patched_version string, review_group_key string, source_fingerprint string, status string, needs_review boolean, "
+    "review_reason string, first_seen_at timestamp, last_seen_open_at timestamp, last_state_change_at timestamp, "
+    "last_synced_at timestamp, resolved_at timestamp"
+)
 ALERT_COLUMNS = ["sync_id", "repo", "number", "state", "manifest", "dependency", "security_advisory", "security_vulnerability"]
 
 
@@ -61,6 +76,44 @@ def state_sync(spark: SparkSession, base: str) -> DataFrame:
     return life.select(*advisory.LIFECYCLE_COLUMNS)
 
 
+def sync_new(spark: SparkSession, base: str, first: datetime, end: datetime, name: str = "security_alerts") -> DataFrame:
+    """One run: apply the syncs started from ``first`` until ``end`` to the stored alerts, each sync once ever.
+
+    Only their snapshots are read, and only alerts of their repositories are written. Returns what each day brought.
+    """
+    run = Run(spark, name)
+    applied = table_path(spark, f"{name}_syncs", base)
+    syncs = _syncs(spark, base).filter((F.col("started_at") >= F.lit(first)) & (F.col("started_at") < F.lit(end)))
+    try:
+        syncs = syncs.join(spark.read.parquet(applied).select("sync_id"), "sync_id", "left_anti")
+    except AnalysisException:  # the first run
+        pass
+    synced = run.publish(advisory.ordered_syncs(syncs), "syncs")
+    last = syncs.agg(F.max("finished_at")).first()[0] or end
+    # a snapshot is fetched while its sync runs
+    alerts = read_table(spark, base, "advisory_alerts", [*ALERT_COLUMNS, "fetched_at"]).filter(F.col("fetched_at").between(F.lit(first), F.lit(last)))
+    stored = CurrentTable(spark, name, "repo", base)
+    state = stored.read(ALERT_STATE).join(synced.select("repo").distinct(), "repo", "left_semi")
+    seen = run.publish(advisory.sightings(advisory.fingerprint(advisory.normalize(alerts)), synced, state), "sightings")
+    stored.update(advisory.lifecycle(seen).select(*[c.split()[0] for c in ALERT_STATE.split(", ")]))
+    append_new(synced.select("sync_id"), applied, ["sync_id"])
+    return run.publish(advisory.daily_changes(seen, synced), "days")
+
+
+def daily_sync(spark: SparkSession, base: str) -> DataFrame:
+    """What did each day's syncs open, change and close in each repository, and how many alerts were open then?
+
+    However the syncs are split into runs, they leave the same table. Catching up on
+    history takes a month at a time, into a table of its own.
+    """
+    name = f"security_alerts_{uuid.uuid4().hex}"
+    months = _syncs(spark, base).select(F.trunc("started_at", "month").alias("m")).distinct().orderBy("m").collect()
+    midnight = lambda day: datetime(day.year, day.month, 1, tzinfo=UTC)
+    days = [sync_new(spark, base, midnight(m), midnight(m + timedelta(days=31)), name) for (m,) in months]
+    so_far = Window.partitionBy("repo").orderBy("day")
+    return reduce(DataFrame.union, days).withColumn("open_alerts", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+
+
 def sync_summary(spark: SparkSession, base: str) -> DataFrame:
     normalized, synced, seen = _replay(spark, base)
     return advisory.sync_summary(seen, synced, normalized)

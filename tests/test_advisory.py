@@ -5,11 +5,15 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import uuid
+from datetime import UTC, datetime
 
 import pandas as pd
 import pytest
 
 from hearth.operators import advisory
+from hearth.plans import advisory as jobs
+from hearth.sinks.current import CurrentTable
 
 
 def _norm_rows(pdf: pd.DataFrame) -> list[dict]:
@@ -119,3 +123,39 @@ def test_state_sync_matches_loop(spark, frames, sf001):
                 assert a is None or pd.isna(a), (r["alert_id"], col)
             else:
                 assert pd.Timestamp(a).tz_localize(None) == pd.Timestamp(b).tz_localize(None), (r["alert_id"], col)
+
+
+def _stored(spark, base, name):
+    return CurrentTable(spark, name, "repo", base).read(jobs.ALERT_STATE).select(*advisory.LIFECYCLE_COLUMNS)
+
+
+def test_any_split_of_syncs_into_runs_leaves_the_same_alerts(spark, odd):
+    day = lambda month, d: datetime(2026, month, d, tzinfo=UTC)
+    want = sorted(map(str, jobs.state_sync(spark, odd).collect()))
+    for cuts in ([day(1, 1), day(1, 9), day(2, 20), day(2, 21), day(4, 5)], [day(1, 1), day(4, 5)]):
+        name = f"alerts_{uuid.uuid4().hex}"
+        for first, end in zip(cuts, cuts[1:]):
+            jobs.sync_new(spark, odd, first, end, name)
+        assert sorted(map(str, _stored(spark, odd, name).collect())) == want
+    assert jobs.sync_new(spark, odd, day(2, 1), day(4, 5), name).count() == 0  # no sync is applied twice
+    assert sorted(map(str, _stored(spark, odd, name).collect())) == want
+
+
+def test_daily_report(spark, sf001):
+    alerts = _norm_rows(pd.read_parquet(os.path.join(sf001, "advisory_alerts.parquet")))
+    syncs = pd.read_parquet(os.path.join(sf001, "advisory_syncs.parquet"))
+    want: dict[tuple, list] = {}
+    fingerprints: dict[str, str] = {}
+    opened: dict[str, set] = {}
+    for s in syncs[syncs["http_status"].notna()].sort_values(["started_at", "sync_id"]).itertuples():
+        row = want.setdefault((s.started_at.date(), s.repo), [0, 0, 0, 0])
+        now = {r["alert_id"]: _fp(r) for r in alerts if r["sync_id"] == s.sync_id}
+        is_open = opened.setdefault(s.repo, set())
+        row[0] += len(now.keys() - is_open)
+        row[1] += sum(fingerprints.get(a, fp) != fp for a, fp in now.items())
+        row[2] += len(is_open - now.keys()) if s.complete else 0
+        fingerprints |= now
+        opened[s.repo] = set(now) | (set() if s.complete else is_open)
+        row[3] = len(opened[s.repo])
+    got = {(r["day"], r["repo"]): [r["opened"], r["changed"], r["closed"], r["open_alerts"]] for r in jobs.daily_sync(spark, sf001).collect()}
+    assert got == want
