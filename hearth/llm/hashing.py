@@ -16,6 +16,8 @@ from hearth.llm.rows import SPACES
 
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
+#: Other values, for a second hash that is independent of the first.
+_OTHERS = np.random.default_rng(8).integers(1, 1 << 63, 256, np.uint64)
 #: The same values with A-Z read as a-z.
 _LOWER = _BYTES.copy()
 _LOWER[65:91] = _BYTES[97:123]
@@ -56,9 +58,9 @@ def windows(values: np.ndarray, size: int) -> np.ndarray:
     return mixed((sums[size:] - sums[:-size])[:n] * inverse[:n]) if n else np.zeros(0, np.uint64)
 
 
-def byte_values(data: np.ndarray) -> np.ndarray:
+def byte_values(data: np.ndarray, second: bool = False) -> np.ndarray:
     """The random values of bytes, as ``windows`` and ``stretches`` take them."""
-    return _BYTES[data]
+    return (_OTHERS if second else _BYTES)[data]
 
 
 def word_spans(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -74,8 +76,13 @@ def word_spans(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return data, starts, ends, np.searchsorted(starts, bounds)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    return stretches((_LOWER if lower else _BYTES)[data], starts, ends)
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False, run: int = 1 << 17) -> np.ndarray:
+    """The hash of each word, some at a time, as hashing takes many times the text's size."""
+    values, found = _LOWER if lower else _BYTES, [np.zeros(0, np.uint64)]
+    for i in range(0, len(starts), run):
+        first, start, end = starts[i], starts[i : i + run], ends[i : i + run]
+        found.append(stretches(values[data[first : end[-1]]], start - first, end - first))
+    return np.concatenate(found)
 
 
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:

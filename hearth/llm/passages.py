@@ -10,7 +10,7 @@ windows of the full size apart, without comparing any text.
 
 Defined results: null and empty texts have no bytes; matches never cross texts;
 equal texts remove each other whole if they are long enough, also when they share an id; an empty table gives
-an empty result.
+an empty result. Very long texts are hashed in stretches; a task holds some ten times the longest text.
 """
 
 from __future__ import annotations
@@ -22,15 +22,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hearth.llm import hashing
-from hearth.llm.minimisers import Runs, Windows, outside, repeated_spans, runs
+from hearth.llm.minimisers import Runs, Windows, joined, outside, repeated_spans, runs
 from hearth.llm.rows import KEY, slices, texts
 
 SIZE = 200
 GRAM = 48
+#: Windows of a very long text that are hashed at a time.
+STRETCH = 1 << 21
 
 
 def _runs(texts: list[bytes], size: int, gram: int) -> Runs:
     raw = b"".join(texts)
+    if len(texts) == 1 and len(raw) > STRETCH + size:  # windows over the end of a stretch belong to it
+        starts = range(0, len(raw) - size + 1, STRETCH)
+        return joined([(at, _runs([raw[at : at + STRETCH + size - 1]], size, gram)) for at in starts])
     grams = hashing.windows(hashing.byte_values(np.frombuffer(raw, np.uint8)), gram)
     bounds = np.cumsum([0, *map(len, texts)])
     return runs(grams, bounds, size, size - gram + 1, lambda first, last: raw[first : last + size])
@@ -71,7 +76,8 @@ def _windows(strings: list[bytes], size: int) -> Windows:
     at = np.arange(len(string)) - np.repeat(np.cumsum(n) - n, n)
     first = (np.cumsum(lengths) - lengths)[string] + at
     same = numbered(data, size)[first]
-    return Windows(string, at, same, hashing.windows(hashing.byte_values(data), size)[first].view(np.int64))
+    hashes = [hashing.windows(hashing.byte_values(data, second), size)[first].view(np.int64) for second in (False, True)]
+    return Windows(string, at, same, np.stack(hashes, 1))
 
 
 def _left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.llm.hashing import byte_values, mixed, stretches
+from hearth.llm.hashing import mixed, word_hashes
 from hearth.llm.ngram_model import packed, pairs, unpacked
 from hearth.llm.rows import slices, stored
 
@@ -52,14 +52,7 @@ def _hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     strings = strings.cast(pa.large_binary())
     ends = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset :][: len(strings) + 1]
-    return _hashed(np.frombuffer(strings.buffers()[2] or b"", np.uint8), ends[:-1], ends[1:])
-
-
-def _hashed(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, run: int = 1 << 16) -> np.ndarray:
-    """A 64-bit hash of each stretch, run by run, as hashing takes many times the text's size."""
-    runs = [slice(i, i + run) for i in range(0, len(starts), run)]
-    cut = lambda r: (byte_values(text[starts[r][0] : ends[r][-1]]), starts[r] - starts[r][0], ends[r] - starts[r][0])
-    return np.concatenate([np.zeros(0, np.uint64), *(stretches(*cut(r)) for r in runs)])
+    return word_hashes(np.frombuffer(strings.buffers()[2] or b"", np.uint8), ends[:-1], ends[1:], run=1 << 16)
 
 
 def _words(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -88,7 +81,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.Recor
         if not len(starts):
             continue
         firsts = np.searchsorted(begins, np.cumsum([0, *(len(t) + 1 for t in texts)]))
-        hashes = _hashed(text, starts, ends)
+        hashes = word_hashes(text, starts, ends, run=1 << 16)
         cuts = np.flatnonzero(pairs(hashes[:-1], hashes[1:]) % np.uint64(CHUNK_WORDS) == 0)
         cuts = np.union1d(cuts, firsts[:-1][np.diff(firsts) > 0])
         nexts = np.r_[cuts[1:], len(starts)]

@@ -7,7 +7,7 @@ sorting the windows themselves, word for word, counts them exactly.
 Defined results: null and empty texts have no words and stay empty; equal texts
 remove each other whole if they are long enough, also when they share an id;
 what is left of a text is its other words joined by single spaces; an empty
-table gives an empty result.
+table gives an empty result. Of a very long text, a task holds the words and some numbers for each.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hearth.llm.hashing import stretches, windows, word_hashes, word_spans
+from hearth.llm.hashing import byte_values, stretches, windows, word_hashes, word_spans
 from hearth.llm.minimisers import Runs, Windows, outside, repeated_spans, runs
 from hearth.llm.rows import KEY, slices, texts
 
@@ -46,7 +46,8 @@ def _windows(strings: list[bytes], size: int) -> Windows:
     order = np.array(sorted(range(len(content)), key=content.__getitem__), np.int64)
     same = np.zeros(len(order), np.int64)
     same[order] = np.cumsum([i > 0 and content[order[i]] != content[order[i - 1]] for i in range(len(order))])
-    return Windows(string, at, same, stretches(data.astype(np.uint64) + np.uint64(1), begins, stops).view(np.int64))
+    hashes = [stretches(byte_values(data, second), begins, stops).view(np.int64) for second in (False, True)]
+    return Windows(string, at, same, np.stack(hashes, 1))
 
 
 def _left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,6 +56,21 @@ def test_a_copy_alone_in_its_part_is_found(spark, monkeypatch):
     assert [r["n_removed"] for r in got] == [12] * len(rows)
 
 
+def test_texts_that_repeat_themselves_travel_once():
+    for text in (b"a" * 200_000, b"spam " * 40_000):
+        found = passages._runs([text], 200, 48)
+        strings = [found.packed(run) for run in range(len(found.key))]
+        assert sum(map(len, strings)) < 1.1 * len(text) and found.places().sum() > 1
+        found = repeats._runs([text.replace(b"a", b"a ")], 35, 8)
+        assert sum(len(found.packed(run)) for run in range(len(found.key))) < 2.2 * len(text)
+
+
+def test_long_texts_that_repeat_themselves(spark):
+    docs = documents(spark, [(1, "a" * 3_000_000), (2, "spam " * 300_000), (3, "unlike " + "-=" * 90), (4, "x")])
+    assert {r["id"]: r["n_removed"] for r in passages.remove_passages(docs).collect()} == {1: 3_000_000, 2: 1_500_000, 3: 0, 4: 0}
+    assert {r["id"]: r["n_removed"] for r in repeats.remove_repeats(docs).collect()} == {1: 0, 2: 300_000, 3: 0, 4: 0}
+
+
 def _joined(rows):
     """Class and number of links of each row, from all pairs."""
     sets = []
