@@ -7,6 +7,7 @@ alerts to the outbox.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -158,8 +159,13 @@ def load_month(spark: SparkSession, base: str, month: date, path: str) -> None:
     first = F.lit(month).cast("timestamp")
     raw = _payloads(spark, base).filter((F.col("fetched_at") >= first) & (F.col("fetched_at") < F.add_months(F.lit(month), 1).cast("timestamp")))
     tables, rejects = feed_tables(raw)
-    for name, rows in (tables | {"quarantine": rejects}).items():
-        append_new(rows.withColumn("month", F.lit(month)), f"{path}/{name}", ["payload_id"], "month")
+    tables["quarantine"] = rejects
+
+    def append(name: str) -> None:
+        append_new(tables[name].withColumn("month", F.lit(month)), f"{path}/{name}", ["payload_id"], "month", parts=[month])
+
+    with ThreadPoolExecutor(len(tables)) as pool:  # the tables don't depend on each other
+        list(pool.map(append, tables))
 
 
 def feed_backfill_monthly(spark: SparkSession, base: str) -> DataFrame:

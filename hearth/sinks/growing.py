@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def append_new(rows: DataFrame, path: str, keys: list[str], part: str | None = None, order: str | None = None) -> None:
+def append_new(
+    rows: DataFrame, path: str, keys: list[str], part: str | None = None, order: str | None = None, parts: list | None = None
+) -> None:
     """Append the rows whose ``keys`` are not stored yet in their ``part``; of several with equal keys, one.
 
+    ``parts`` are those that ``rows`` has, if the caller knows.
+
     Files are split by size, so a day with most of the rows is written by many tasks, and
     sorted by ``order``, so a range of it is read from the files and row groups that hold it.
     """
@@ -28,7 +32,8 @@ def append_new(rows: DataFrame, path: str, keys: list[str], part: str | None = N
         stored = None
     if stored is not None:
         if part:
-            stored = stored.filter(F.col(part).isin([r[0] for r in rows.select(part).distinct().collect()]))
+            parts = parts or [r[0] for r in rows.select(part).distinct().collect()]
+            stored = stored.filter(F.col(part).isin(parts))
         old = stored.select(*[F.col(k).alias(f"_{k}") for k in keys])
         same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
         fresh = fresh.join(old, same, "left_anti")
