@@ -59,6 +59,10 @@ class RecordingSender:
         return [(200, "ok") for _ in texts]
 
 
+#: The condition that a message arrived.
+DELIVERED = "coalesce(http_status = 200 AND response_body = 'ok', false)"
+
+
 def _send(sender: Sender):
     def run(batches):
         for pdf in batches:
@@ -71,12 +75,17 @@ def _send(sender: Sender):
     return run
 
 
+def send(pending: DataFrame, sender: Sender, attempted_at: Column, time: str = "attempted_at") -> DataFrame:
+    """Send each message once; returns the messages with what came back in place of their text."""
+    attempts = pending.select("message_id", "channel", "text").mapInPandas(_send(sender), ATTEMPT_SCHEMA)
+    return pending.drop("text").join(attempts, "message_id").withColumn(time, attempted_at)
+
+
 def deliver(messages: DataFrame, log: DataFrame, sender: Sender, attempted_at: Column) -> DataFrame:
     """Send messages not yet delivered according to ``log``; returns the new attempt rows.
 
     ``messages`` needs message_id, channel, subject_kind, subject_key, message_type and text.
     """
-    done = log.filter((F.col("http_status") == 200) & (F.col("response_body") == "ok")).select("message_id").distinct()
+    done = log.filter(DELIVERED).select("message_id").distinct()
     pending = messages.dropDuplicates(["message_id"]).join(done, "message_id", "left_anti")
-    attempts = pending.select("message_id", "channel", "text").mapInPandas(_send(sender), ATTEMPT_SCHEMA)
-    return pending.drop("text").join(attempts, "message_id").withColumn("attempted_at", attempted_at)
+    return send(pending, sender, attempted_at)

@@ -34,6 +34,7 @@ REPLY_SCHEMA = T.StructType([
 # Values that replies may use.
 LEVELS = ("critical", "high", "medium", "low")
 CONFIDENCES = ("high", "medium", "low")
+RECOMMENDATIONS = ("apply_immediately", "apply_with_testing", "defer", "skip")
 PAGE_ACTIONS = ("alert", "monitor", "no_action")
 PAGE_STATUSES = ("desired", "undesired", "unknown")
 OPTIONAL_STRING = Node("string", optional=True)
@@ -163,7 +164,7 @@ REVIEW_REPLY_SCHEMA = Node("object", {"results": Node("array", each=Node("object
     )},
     **{name: Node("string", allowed=LEVELS) for name in ("severity", "priority", "breaking_change_risk")},
     "confidence": Node("string", allowed=CONFIDENCES),
-    "recommendation": Node("string", allowed=("apply_immediately", "apply_with_testing", "defer", "skip")),
+    "recommendation": Node("string", allowed=RECOMMENDATIONS),
     "current_version": OPTIONAL_STRING, "suggested_version": OPTIONAL_STRING,
 }))})
 APPROVED_MODELS = ("local-7b", "local-14b")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.functions import html as page_html
+from hearth.operators.record_rules import Holds, Refers, Unique, broken_rules, one_of
 from hearth.operators.sequence import Cumulative, cumulative
 
 PAGE_STATUSES = ("desired", "undesired", "unknown")
@@ -172,24 +173,20 @@ def _status(c: Column) -> Column:
     return F.when(s.isin(*PAGE_STATUSES), s)
 
 
+VERDICT_RULES = [
+    Holds("status_not_allowed", one_of("lower(trim(result_page_status))", PAGE_STATUSES)),
+    Holds("confidence_not_allowed", one_of("confidence", CONFIDENCES)),
+    Holds("action_not_allowed", one_of("recommended_action", ACTIONS)),
+    Holds("null_verdict", "desired_state_found IS NOT NULL"),
+    Unique("duplicate_review_id", ("review_id",)),
+    Refers("unknown_fetch", ("fetch_id", "page_key"), "page_fetches"),
+]
+
+
 def review_checks(reviews: DataFrame, fetches: DataFrame) -> DataFrame:
     """Every distinct verdict row with the reasons it breaks allowed values, keys or references."""
-    rows = reviews.dropDuplicates()
-    variants = F.count(F.lit(1)).over(Window.partitionBy("review_id"))
-    known = fetches.select("fetch_id", "page_key").withColumn("_known", F.lit(True))
-    rows = rows.withColumn("_variants", variants).join(known, ["fetch_id", "page_key"], "left")
-    reasons = F.filter(
-        F.array(
-            F.when(_status(F.col("result_page_status")).isNull(), F.lit("status_not_allowed")),
-            F.when(~F.coalesce(F.col("confidence").isin(*CONFIDENCES), F.lit(False)), F.lit("confidence_not_allowed")),
-            F.when(~F.coalesce(F.col("recommended_action").isin(*ACTIONS), F.lit(False)), F.lit("action_not_allowed")),
-            F.when(F.col("desired_state_found").isNull(), F.lit("null_verdict")),
-            F.when(F.col("_variants") > 1, F.lit("duplicate_review_id")),
-            F.when(F.col("_known").isNull(), F.lit("unknown_fetch")),
-        ),
-        lambda r: r.isNotNull(),
-    )
-    return rows.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
+    checked = broken_rules(reviews, VERDICT_RULES, {"page_fetches": fetches}).withColumnRenamed("broken", "reasons")
+    return checked.withColumn("valid", F.size("reasons") == 0)
 
 
 def review_decisions(checked: DataFrame) -> DataFrame:

@@ -202,7 +202,7 @@ def page_reminders_due(spark: SparkSession, base: str) -> DataFrame:
     return due
 
 
-_VERDICT_CHECKS_SQL = r"""
+VERDICT_CHECKS_SQL = r"""
 r AS (SELECT DISTINCT * FROM page_reviews),
 v AS (SELECT review_id, count(*) AS n FROM r GROUP BY review_id),
 k AS (SELECT DISTINCT fetch_id, page_key FROM page_fetches),
@@ -220,13 +220,13 @@ c AS (
 
 # Reference SQL (DuckDB): verdict rows with the rules they break.
 REVIEW_CHECKS_SQL = r"""
-WITH""" + _VERDICT_CHECKS_SQL + r"""
+WITH""" + VERDICT_CHECKS_SQL + r"""
 SELECT review_id, page_key, fetch_id, len(reasons) = 0 AS valid, reasons FROM c
 """
 
 # Reference SQL (DuckDB): alert flag, event type and page status per usable verdict.
 REVIEW_DECISIONS_SQL = r"""
-WITH""" + _VERDICT_CHECKS_SQL + r"""
+WITH""" + VERDICT_CHECKS_SQL + r"""
 SELECT review_id, page_key, fetch_id,
   coalesce(desired_state_found, false) OR coalesce(recommended_action = 'alert', false) AS alert,
   coalesce(result_event_type, 'alert') AS event_type,
@@ -249,7 +249,7 @@ tl AS (SELECT *, min(reviewed_at) OVER (PARTITION BY page_key, run) AS state_cha
 
 # Reference SQL (DuckDB): page state right after each verdict with a page status.
 STATE_TIMELINE_SQL = r"""
-WITH""" + _VERDICT_CHECKS_SQL + _TIMELINE_SQL + r"""
+WITH""" + VERDICT_CHECKS_SQL + _TIMELINE_SQL + r"""
 SELECT review_id, page_key, reviewed_at, previous_status, s AS current_status, state_changed_at,
   CASE WHEN s = 'desired' THEN state_changed_at END AS desired_since,
   CASE WHEN s = 'undesired' THEN state_changed_at END AS undesired_since
@@ -258,7 +258,7 @@ FROM tl
 
 # Reference SQL (DuckDB): each page's current state from its verdicts.
 VERDICTS_APPLIED_SQL = r"""
-WITH""" + _VERDICT_CHECKS_SQL + _TIMELINE_SQL + r""",
+WITH""" + VERDICT_CHECKS_SQL + _TIMELINE_SQL + r""",
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY page_key ORDER BY reviewed_at DESC, review_id DESC) AS rn FROM tl) WHERE rn = 1),
 seen AS (SELECT page_key, min(requested_at) AS first_seen_at FROM page_fetches GROUP BY page_key)
 SELECT page_key, s AS current_status, fetch_id AS reviewed_fetch_id, reviewed_at AS last_reviewed_at, first_seen_at, state_changed_at,
@@ -300,12 +300,12 @@ rstate AS (
 )"""
 
 # Reference SQL (DuckDB): desired-state reminders delivered since each page last became undesired.
-REMINDER_STATE_SQL = "WITH" + _VERDICT_CHECKS_SQL + _TIMELINE_SQL + _REMINDER_STATE_SQL + r"""
+REMINDER_STATE_SQL = "WITH" + VERDICT_CHECKS_SQL + _TIMELINE_SQL + _REMINDER_STATE_SQL + r"""
 SELECT page_key, last_reminder_sent_at, last_message_type, reminder_count FROM rstate
 """
 
 # Reference SQL (DuckDB): reminder decisions at 2026-04-01 for pages in the desired state.
-REMINDERS_DUE_SQL = "WITH" + _VERDICT_CHECKS_SQL + _TIMELINE_SQL + _REMINDER_STATE_SQL + _RULES_SQL + r""",
+REMINDERS_DUE_SQL = "WITH" + VERDICT_CHECKS_SQL + _TIMELINE_SQL + _REMINDER_STATE_SQL + _RULES_SQL + r""",
 due_rows AS (
   SELECT a.page_key, st.reminder_count, st.last_reminder_sent_at, rule.interval_minutes, rule.max_reminders,
     CASE WHEN rule.page_key IS NULL THEN 'no_rule'

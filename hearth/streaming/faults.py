@@ -8,9 +8,10 @@ between them changes an alert. Copies of a message carry its time and are droppe
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
@@ -72,12 +73,19 @@ def fault_alerts(messages: DataFrame, lateness: str = "1 minute") -> DataFrame:
     return counted.groupBy("device_id").transformWithStateInPandas(FaultCounters(), ALERTS, "append", "eventTime")
 
 
+@contextmanager
+def lists_and_timers(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this context can keep lists and timers; the setting stays in their checkpoints."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def start_fault_alerts(messages: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start the stream. A batch that is written again after a failure adds no alert twice."""
-    conf, name = messages.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    before = conf.get(name)
-    conf.set(name, STATE_STORE)  # read when the stream starts, and kept in its checkpoint
-    try:
+    with lists_and_timers(messages.sparkSession):
         return keyed_append_stream(fault_alerts(messages), out, checkpoint, ["message_id"], every=every)
-    finally:
-        conf.set(name, before)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from hearth.sinks.growing import append_new
 
 
-def landed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def landed(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1) -> DataFrame:
     """A stream of the Parquet files landed under ``path``, oldest file first."""
     return (
         spark.readStream.schema(schema)
@@ -25,7 +25,7 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _trigger(writer, every: str | None):
+def trigger(writer, every: str | None):
     """Catch up on what has landed and stop (``every`` None), or run every ``every`` (e.g. "1 minute")."""
     return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
 
@@ -35,7 +35,7 @@ def to_files(stream: DataFrame, path: str, checkpoint: str, partition_by: list[s
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _trigger(writer, every).start(path)
+    return trigger(writer, every).start(path)
 
 
 def keyed_append_stream(
@@ -45,4 +45,4 @@ def keyed_append_stream(
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, _id: append_new(df, path, keys, partition_col)
     )
-    return _trigger(writer, every).start()
+    return trigger(writer, every).start()

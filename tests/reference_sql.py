@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "ups_dumps", "sensor_frames", "device_messages", "api_payloads", "advisory_alerts", "advisory_syncs",
-    "advisory_reviews", "watch_targets", "page_fetches", "page_reviews", "run_stages", "deliveries",
+    "advisory_reviews", "watch_targets", "page_fetches", "page_reviews", "run_stages", "deliveries", "review_requests", "review_claims",
 ]
 
 
