@@ -1,15 +1,17 @@
 """A smoothed n-gram model that scores whole texts.
 
-Learning counts every word and every word pair of all training documents, so the model grows with
+Learning counts every word, pair and triple of words in all training documents, so the model grows with
 the corpus. It is never in one place: documents are scored in groups, and each group asks for
-the counts of the words and pairs that it holds. Requests travel as sorted hashes to
+the counts of what it holds. Requests travel as sorted hashes to
 buckets, each a range of hashes, and the answers are the counts in the same order.
 
-The model is an automaton. A state is the word before; from it, an arc leads
-to each successor seen in training, and a failure arc leads to the state without context,
-where every word has its discounted probability and unknown words share what
-the discount left. The more often a state was seen, the less its failure arc weighs. A text is
-read once from left to right, carrying the state.
+The model is an automaton. A state is a context: the two words before, the word before, or none. An arc leads from it
+to the next state for each successor seen in training. For all others there is a failure arc to the next shorter context,
+which weighs less the more often the context was seen. Without context, every word has its discounted probability, and unknown
+words share what the discount left. Tokens are read once from left to right, carrying the state. As a state forgets all but two
+tokens, many stretches are read side by side, each two tokens ahead of its start.
+
+A group's arrays take some hundred bytes a token, also if it is one very long text.
 
 Defined results: a null or empty text is its end alone; rows with equal ids
 are scored one by one; a null id is a training row; with no training rows all probabilities are those of a model
@@ -28,13 +30,14 @@ from pyspark.sql import functions as F
 from hearth.llm.hashing import mixed, word_hashes, word_spans
 from hearth.llm.rows import KEY, NO_ID, stored, texts
 
-#: The weight of the state without context, in tokens: a state seen as often trusts its own successors by half.
-PRIOR = 300
+#: The weight of the shorter context, in tokens, for contexts of one and of two words: a context seen as often
+#: trusts its own successors by half.
+PRIORS = (300, 10)
 #: Text bytes of a group of documents that one task scores at a time.
 GROUP_BYTES = 8_000_000
 #: Text bytes for each bucket of counts.
 BUCKET_BYTES = 32_000_000
-WORDS, PAIRS = 0, 1
+WORDS, PAIRS, TRIPLES = 0, 1, 2
 #: The token at the end of each text.
 END = np.uint64(1)
 
@@ -58,13 +61,27 @@ def pairs(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed(before * np.uint64(3) + word)
 
 
-def context(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+def context(words: np.ndarray, firsts: np.ndarray, end: int = END) -> np.ndarray:
     """The token before each one; the first of a text follows an end."""
-    before = np.r_[END, words[:-1]]
-    before[firsts] = END
+    before = np.r_[words[:1], words[:-1]]
+    before[firsts] = end
     return before
 
 
+def grams(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each token, of the pair and of the triple that end with it, and where the triples end.
+
+    The first token of a text ends no triple. Pairs and triples have 56 bits: among a trillion of them, one in 70,000 that is not
+    there is mistaken for another.
+    """
+    two = pairs(context(words, firsts), words)
+    later = np.ones(len(words), bool)
+    later[firsts] = False
+    at = np.flatnonzero(later)
+    short = ~np.uint64(255)
+    return words, two & short, pairs(two[at - 1], words[at]) & short, at
+
+
 @dataclass(frozen=True)
 class Totals:
     """What the counts of all training tokens add up to."""
@@ -85,12 +102,62 @@ class Totals:
         return np.where(count > 0, (count - self.discount) / max(self.tokens, 1), unseen)
 
 
-def after(pair: np.ndarray, before: np.ndarray, alone: np.ndarray) -> np.ndarray:
-    """The probability of words after a state, by how often the pair and the state were seen and the words' own probability.
+class Automaton:
+    """The part of the model that some texts need.
 
-    A word without an arc has the failure arc's weight times its own probability; an arc adds the pair's share.
+    ``counts`` has those of the distinct words, pairs and triples, in the order of their hashes.
+    States are numbered: no context, each word, each pair.
     """
-    return (pair + PRIOR * alone) / (before + PRIOR)
+
+    def __init__(self, words: np.ndarray, firsts: np.ndarray, counts: list[np.ndarray], totals: Totals):
+        hashed, two, three, at = grams(words, firsts)
+        known, self.words = np.unique(hashed, return_inverse=True)
+        _, some2, pair = np.unique(two, return_index=True, return_inverse=True)
+        some3 = at[np.unique(three, return_index=True)[1]]
+        word, end, self.size = self.words, int(np.searchsorted(known, END)), len(known)
+        before, last = context(word, firsts, end)[some2], word[some2]
+        n1, n2, n3 = counts
+        alone = totals.probability(n1)
+        after1 = (n2 + PRIORS[0] * alone[last]) / (n1[before] + PRIORS[0])
+        after2 = (n3 + PRIORS[1] * after1[pair[some3]]) / (n2[pair[some3 - 1]] + PRIORS[1])
+
+        of_word, of_pair = 1 + np.arange(self.size), 1 + self.size + np.arange(len(some2))
+        of_pair_read = np.where(last == end, of_word[end], of_pair)  # each text starts anew
+        self.start = of_word[end]
+        self.failure = np.r_[0, np.zeros(self.size, np.int64), of_word[last]]
+        self.failure_weight = np.log10(np.r_[1, PRIORS[0] / (n1 + PRIORS[0]), PRIORS[1] / (n2 + PRIORS[1])])
+        seen2, seen3 = n2 > 0, n3 > 0
+        arcs = np.r_[of_word - 1, (of_word[before] * self.size + last)[seen2], (of_pair[pair[some3 - 1]] * self.size + word[some3])[seen3]]
+        order = np.argsort(arcs)
+        self.arcs = arcs[order]
+        self.weight = np.log10(np.r_[alone, after1[seen2], after2[seen3]])[order]
+        self.target = np.r_[of_word, of_pair_read[seen2], of_pair_read[pair[some3]][seen3]][order]
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probability of a word in each state, and the state that it leads to."""
+        total, arc = np.zeros(len(state)), np.zeros(len(state), np.int64)
+        left = np.arange(len(state))
+        while len(left):
+            wanted = state[left] * self.size + word[left]
+            found = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            arc[left] = found
+            left = left[self.arcs[found] != wanted]
+            total[left] += self.failure_weight[state[left]]
+            state = state.copy()
+            state[left] = self.failure[state[left]]
+        return total + self.weight[arc], self.target[arc]
+
+    def read(self, stretch: int = 512) -> np.ndarray:
+        """The log10 probability of each token after those before it."""
+        starts = np.arange(0, len(self.words), stretch)
+        end = self.start - 1
+        words = np.r_[end, end, self.words, np.full(stretch, end)]
+        state, scores = np.full(len(starts), self.start), np.empty((len(starts), stretch))
+        for i in range(-2, stretch):
+            weight, state = self.step(state, words[starts + i + 2])
+            if i >= 0:
+                scores[:, i] = weight
+        return scores.ravel()[: len(self.words)]
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -99,18 +166,21 @@ def packed(numbers: np.ndarray) -> bytes:
 
 
 def unpacked(parts: list[bytes]) -> np.ndarray:
-    planes = [np.frombuffer(part, np.uint8).reshape(8, -1).T for part in parts]
+    planes = [np.zeros((0, 8), np.uint8)] + [np.frombuffer(part, np.uint8).reshape(8, -1).T for part in parts]
     return np.ascontiguousarray(np.concatenate(planes)).view("<u8").ravel()
 
 
 def _asked(rows: pa.Table, buckets: int) -> pa.Table:
-    """The distinct words and pairs of a group of documents by bucket, and how often its training documents have them."""
+    """The distinct words, pairs and triples of a group of documents by bucket, and how often its training documents have them."""
     words, firsts = tokens(rows["text"].cast(pa.binary()).to_pylist())
     learned = np.repeat(~rows["held_out"].to_numpy(), np.diff(np.r_[firsts, len(words)]))
     result: dict[str, list] = {"kind": [], "bucket": [], "keys": [], "counts": []}
-    for kind, found in ((WORDS, words), (PAIRS, pairs(context(words, firsts), words))):
-        keys, which = np.unique(found, return_inverse=True)
-        n = np.bincount(which[learned], minlength=len(keys))
+    *found, later = grams(words, firsts)
+    for kind, in_training in ((WORDS, learned), (PAIRS, learned), (TRIPLES, learned[later])):
+        keys, which = np.unique(found[kind], return_inverse=True)
+        if not len(keys):  # no text has two tokens
+            continue
+        n = np.bincount(which[in_training], minlength=len(keys))
         bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         new = np.flatnonzero(np.diff(bucket)) + 1
         result["bucket"] += bucket[np.r_[0, new]].tolist()
@@ -133,18 +203,14 @@ def _answered(asked: pa.Table) -> pa.Table:
 
 
 def _scored(rows: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:
-    """Scores of one group of documents, given the counts of its words and pairs."""
+    """Scores of one group of documents, given the counts of its words, pairs and triples."""
     words, firsts = tokens(rows["text"].cast(pa.binary()).to_pylist())
-    before = context(words, firsts)
     answers = answers.sort_by([("kind", "ascending"), ("bucket", "ascending")])
-    kinds, counts = answers["kind"].to_pylist(), answers["counts"].to_pylist()
-    known = lambda kind: unpacked([part for k, part in zip(kinds, counts, strict=True) if k == kind]).view(np.int64)
-    keys, which = np.unique(words, return_inverse=True)
-    n_word = known(WORDS)[which]
-    n_before = known(WORDS)[np.searchsorted(keys, before)]
-    n_pair = known(PAIRS)[np.unique(pairs(before, words), return_inverse=True)[1]]
+    kinds, parts = answers["kind"].to_pylist(), answers["counts"].to_pylist()
+    counts = [unpacked([part for k, part in zip(kinds, parts, strict=True) if k == kind]).view(np.int64) for kind in (WORDS, PAIRS, TRIPLES)]
+    automaton = Automaton(words, firsts, counts, totals)
+    n_word = counts[WORDS][automaton.words]
     base = np.log10((n_word + 0.5) / (totals.tokens + 0.5 * (totals.distinct + 1)))
-    scores = np.log10(after(n_pair, n_before, totals.probability(n_word)))
     return pa.table(
         {
             "id": rows["id"],
@@ -153,7 +219,7 @@ def _scored(rows: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:
             "n_known": np.add.reduceat((n_word > 0).astype(np.int64), firsts),
             "train_tokens": np.full(len(rows), totals.tokens),
             "base_score": np.add.reduceat(base, firsts),
-            "score": np.add.reduceat(scores, firsts),
+            "score": np.add.reduceat(automaton.read(), firsts),
         }
     )
 

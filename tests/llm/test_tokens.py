@@ -124,20 +124,45 @@ def test_text_scores(spark):
     unseen = [r for r in got if r["held_out"]]
     assert sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)
 
-    # every pair counts, however rare
-    follow = lambda text: zip([None, *tokens(text)], tokens(text))
-    seen = Counter(pair for i, text in rows if not held_out(i) for pair in follow(text))
+    # a plain model with contexts of up to two words, in which every pair and triple counts, however rare
+    seen = Counter()
+    for i, text in rows:
+        if not held_out(i):
+            read = [None, *tokens(text)]
+            seen.update((*zip(read, read[1:]), *zip(read, read[1:], read[2:])))
     totals = ngram_model.Totals(n, v, *(sum(c == k for c in counts.values()) for k in (1, 2)))
-    one = lambda b, w: (seen[b, w] + ngram_model.PRIOR * float(totals.probability(counts[w]))) / (counts[b] + ngram_model.PRIOR)
-    want = sorted((i, round(sum(math.log10(one(b, w)) for b, w in follow(t)), 6)) for i, t in rows)
-    assert sorted((r["id"], round(r["score"], 6)) for r in got) == want
+
+    def chance(before: tuple, word: bytes | None) -> float:
+        if not before:
+            return float(totals.probability(counts[word]))
+        prior = ngram_model.PRIORS[len(before) - 1]
+        often = counts[before[0]] if len(before) == 1 else seen[before]
+        return (seen[*before, word] + prior * chance(before[1:], word)) / (often + prior)
+
+    def score(text: str | None) -> float:
+        read = [None, *tokens(text)]
+        return sum(math.log10(chance(tuple(read[max(i - 2, 0) : i]), read[i])) for i in range(1, len(read)))
+
+    assert sorted((r["id"], round(r["score"], 6)) for r in got) == sorted((i, round(score(t), 6)) for i, t in rows)
 
 
 def test_automaton_is_a_distribution():
-    totals = ngram_model.Totals(tokens=104, distinct=6, once=0, twice=2)
-    alone = totals.probability(np.array([40, 30, 20, 10, 2, 2, 0]))
-    for successors in ([1, 0, 20, 6, 2, 1, 0], [10, 30, 0, 0, 0, 0, 0], [1, 0, 0, 1, 0, 0, 0], [0] * 7):
-        assert ngram_model.after(np.array(successors), sum(successors), alone).sum() == pytest.approx(1)
+    texts = [b"a b a c b a b", b"b b a", b"", b"c a b a"] * 30
+    words, firsts = ngram_model.tokens([*texts, b"new a b"])  # the last one isn't learned
+    learned = np.arange(len(words)) < firsts[-1]
+    *found, later = ngram_model.grams(words, firsts)
+    counts = []
+    for keys, mask in zip(found, (learned, learned, learned[later]), strict=True):
+        known, which = np.unique(keys, return_inverse=True)
+        counts.append(np.bincount(which[mask], minlength=len(known)))
+    totals = ngram_model.Totals(int(counts[0].sum()), 4, 0, 0)
+    automaton = ngram_model.Automaton(words, firsts, counts, totals)
+    every = np.arange(automaton.size)
+    for state in {0, automaton.start, *automaton.target.tolist()}:
+        weights, _ = automaton.step(np.full(automaton.size, state), every)
+        assert (10**weights).sum() == pytest.approx(1)
+    whole = automaton.read(1000)
+    assert all(np.allclose(automaton.read(stretch), whole) for stretch in (1, 2, 3, 50))
 
 
 def test_empty_tables(spark):
