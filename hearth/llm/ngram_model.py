@@ -34,9 +34,9 @@ from hearth.llm.rows import KEY, NO_ID, stored, texts
 #: trusts its own successors by half.
 PRIORS = (300, 10)
 #: Text bytes of a group of documents that one task scores at a time.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 4_000_000
 #: Text bytes for each bucket of counts.
-BUCKET_BYTES = 32_000_000
+BUCKET_BYTES = 10_000_000
 WORDS, PAIRS, TRIPLES = 0, 1, 2
 #: The token at the end of each text.
 END = np.uint64(1)
