@@ -45,21 +45,24 @@ PAGE_VERDICT_SCHEMA = Node("object", {
     "recommended_action": Node("string", allowed=PAGE_ACTIONS), "page_status": Node("string", allowed=PAGE_STATUSES),
     "event_type": STRING,
 })
-ADVISORY_RESULT_SCHEMA = Node("object", {
-    "results": Node("array", each=Node("object", {
-        "manifest_path": STRING, "recommendation": STRING, "priority": Node("string", allowed=LEVELS),
-        "confidence": Node("string", allowed=CONFIDENCES), "breaking_change_risk": Node("string", allowed=LEVELS),
-        "risk_summary": STRING, "suggested_version": OPTIONAL_STRING,
-    })),
+_ADVISORY_RESULT = Node("object", {
+    **{name: STRING for name in (
+        "alert_id", "manifest_path", "package", "ecosystem", "cve_summary", "usage_in_codebase",
+        "breaking_change_rationale", "suggested_pr_description", "risk_summary", "reasoning",
+    )},
+    **{name: Node("string", allowed=LEVELS) for name in ("severity", "priority", "breaking_change_risk")},
+    "confidence": Node("string", allowed=CONFIDENCES), "recommendation": Node("string", allowed=RECOMMENDATIONS),
+    "current_version": OPTIONAL_STRING, "suggested_version": OPTIONAL_STRING,
 })
+ADVISORY_RESULT_SCHEMA = Node("object", {"results": Node("array", each=_ADVISORY_RESULT)})
 PAGE_VERDICT_DDL = (
     "desired_state_found boolean, confidence string, summary string, reasoning string, "
     "recommended_action string, page_status string, event_type string"
 )
-ADVISORY_RESULT_DDL = (
-    "results array<struct<manifest_path string, recommendation string, priority string, confidence string, "
-    "breaking_change_risk string, risk_summary string, suggested_version string>>"
-)
+ADVISORY_RESULT_DDL = "results array<struct<" + ", ".join(f"{name} string" for name in _ADVISORY_RESULT.children) + ">>"
+#: The models that may answer, and the offline stand-ins for them.
+APPROVED_MODELS = ("local-7b", "local-14b")
+RULE_REVIEWER = "rule-reviewer"
 
 
 class ModelClient(Protocol):
@@ -99,7 +102,7 @@ class PageRuleReviewer:
     """Offline stand-in for the page reviewer: a page is in its desired state when one of
     its watch patterns was found. Deterministic, for dry runs and tests."""
 
-    model = "rule-reviewer"
+    model = RULE_REVIEWER
 
     def complete(self, prompts, payloads):
         out = []
@@ -117,19 +120,23 @@ class PageRuleReviewer:
 
 
 class AdvisoryRuleReviewer:
-    """Offline stand-in for the advisory reviewer: upgrade when a patched version exists."""
+    """Offline stand-in for the advisory reviewer: apply a patched version once it is tested, or else wait for one."""
 
-    model = "rule-reviewer"
+    model = RULE_REVIEWER
 
     def complete(self, prompts, payloads):
         out = []
         for payload in payloads:
             req = json.loads(payload)
+            patched, worst = req.get("first_patched_version"), req.get("worst_severity")
+            level = worst if worst in LEVELS else "low"
             results = [{
-                "manifest_path": a.get("manifest_path"),
-                "recommendation": "upgrade" if req.get("first_patched_version") else "monitor",
-                "priority": req.get("worst_severity") or "low", "confidence": "medium",
-                "breaking_change_risk": "low", "risk_summary": "", "suggested_version": req.get("first_patched_version"),
+                "alert_id": a.get("alert_id") or "", "manifest_path": a.get("manifest_path") or "",
+                "package": req.get("package_name") or "", "ecosystem": req.get("ecosystem") or "",
+                "cve_summary": "", "usage_in_codebase": "", "breaking_change_rationale": "", "suggested_pr_description": "",
+                "risk_summary": "", "reasoning": "a patched version exists" if patched else "no patched version yet",
+                "severity": level, "priority": level, "breaking_change_risk": "low", "confidence": "medium",
+                "recommendation": "apply_with_testing" if patched else "defer", "suggested_version": patched,
             } for a in req.get("alerts", [])]
             out.append((json.dumps({"results": results}), None))
         return out
@@ -151,23 +158,15 @@ def _call(client: ModelClient, prompt: str):
     return run
 
 
-def call_model(requests: DataFrame, prompt: str, client: ModelClient) -> DataFrame:
-    """Send each (request_id, payload) row to the model; one reply row per request."""
+def call_model(
+    requests: DataFrame, prompt: str, client: ModelClient, approved: tuple[str, ...] = (*APPROVED_MODELS, RULE_REVIEWER)
+) -> DataFrame:
+    """Send each (request_id, payload) row to the model; one reply row per request. Other than approved models get no data."""
+    if client.model not in approved:
+        raise ValueError(f"model {client.model!r} is not approved")
     return requests.select(F.col("request_id").cast("string"), "payload").mapInPandas(_call(client, prompt), REPLY_SCHEMA)
 
 
-# Full results of an advisory review, one per manifest path.
-REVIEW_REPLY_SCHEMA = Node("object", {"results": Node("array", each=Node("object", {
-    **{name: STRING for name in (
-        "alert_id", "manifest_path", "package", "ecosystem", "cve_summary", "usage_in_codebase",
-        "breaking_change_rationale", "suggested_pr_description", "risk_summary", "reasoning",
-    )},
-    **{name: Node("string", allowed=LEVELS) for name in ("severity", "priority", "breaking_change_risk")},
-    "confidence": Node("string", allowed=CONFIDENCES),
-    "recommendation": Node("string", allowed=RECOMMENDATIONS),
-    "current_version": OPTIONAL_STRING, "suggested_version": OPTIONAL_STRING,
-}))})
-APPROVED_MODELS = ("local-7b", "local-14b")
 RESULT_FIELDS = ["manifest_path", "recommendation", "severity", "priority", "breaking_change_risk", "current_version", "suggested_version"]
 
 
@@ -178,7 +177,7 @@ def reply_results(calls: DataFrame, approved: tuple[str, ...] = APPROVED_MODELS)
     model got wrong once is no base for the other manifests.
     """
     parsed = jsonv.materialize(calls, jsonv.parsed(F.col("reply")), "_v")
-    parsed = jsonv.materialize(parsed, F.size(violations(F.col("_v"), REVIEW_REPLY_SCHEMA)), "_bad")
+    parsed = jsonv.materialize(parsed, F.size(violations(F.col("_v"), ADVISORY_RESULT_SCHEMA)), "_bad")
     error = (
         F.when(~F.coalesce(F.col("model").isin(*approved), F.lit(False)), F.lit("model_not_approved"))
         .when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("request_failed"))

@@ -6,6 +6,7 @@ import datetime
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from hearth.operators import advisory, delivery, enrich, fetch, pages
@@ -109,3 +110,24 @@ def test_delivery_skips_delivered_messages(spark):
     log = spark.createDataFrame([("m3", 200, "ok")], "message_id string, http_status int, response_body string")
     got = {r.message_id: (r.http_status, r.response_body) for r in delivery.deliver(messages, log, _FlakySender(), F.lit(T)).collect()}
     assert got == {"m1": (200, "ok"), "m2": (200, "rate limited")}
+
+
+def test_advisory_replies_have_one_schema(spark):
+    """The offline reviewer's answers pass the check that recorded replies go through; a short answer doesn't."""
+    payload = {"package_name": "p", "ecosystem": "npm", "worst_severity": "high", "first_patched_version": "2.0",
+               "alerts": [{"alert_id": "r#1", "manifest_path": "a"}, {"alert_id": "r#2", "manifest_path": "b"}]}
+    requests = spark.createDataFrame([("1", json.dumps(payload))], "request_id string, payload string")
+    replies = enrich.call_model(requests, "", enrich.AdvisoryRuleReviewer())
+    (row,) = enrich.validate_replies(replies, enrich.ADVISORY_RESULT_SCHEMA, enrich.ADVISORY_RESULT_DDL).collect()
+    assert row.error is None
+    assert [(r.alert_id, r.manifest_path, r.recommendation, r.severity) for r in row.result.results] == [
+        ("r#1", "a", "apply_with_testing", "high"), ("r#2", "b", "apply_with_testing", "high")]
+    short = replies.withColumn("reply", F.lit('{"results": [{"manifest_path": "a", "recommendation": "upgrade"}]}'))
+    assert enrich.validate_replies(short, enrich.ADVISORY_RESULT_SCHEMA, enrich.ADVISORY_RESULT_DDL).first().error == "schema_mismatch"
+
+
+def test_only_approved_models_get_data(spark):
+    client = enrich.HttpModelClient("http://localhost", "someone-elses-model")
+    requests = spark.createDataFrame([("1", "{}")], "request_id string, payload string")
+    with pytest.raises(ValueError, match="not approved"):
+        enrich.call_model(requests, "", client)
