@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from hearth.functions import html
@@ -33,6 +34,20 @@ def test_selector_limits():
     assert reason is None and len(texts) == 10 and all(len(t) == 500 for t in texts)
 
 
+def test_few_pages_of_a_batch_are_held_at_once():
+    # made-up pages for the test
+    html_of = [f"<p class='n'>page {i}</p><button>b{i}</button>" for i in range(250)]
+    batch = pa.RecordBatch.from_pydict({
+        "fetch_id": list(range(250)), "page_key": ["p"] * 250, "final_url": [None] * 250, "html": html_of, "css_selectors": [[".n"], None] * 125,
+    })
+    parts = list(pages._extract_batches([batch]))
+    assert max(part.num_rows for part in parts) == pages.PAGES_AT_ONCE
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [row["fetch_id"] for row in rows] == list(range(250))
+    assert rows[248]["selector_hits"] == [{"selector": ".n", "texts": ["page 248"], "reason": None}]
+    assert rows[249]["selector_hits"] == [] and rows[249]["button_texts"] == ["b249"] and rows[249]["page_text"] == "page 249\nb249"
+
+
 @pytest.fixture(scope="module")
 def replay(spark, sf001):
     d = os.path.dirname(sf001) + "/sf0.01"
