@@ -1,7 +1,7 @@
 """Structured model calls as a batch job, with injected clients.
 
 Each row carries a prompt and a JSON payload. The client runs inside Arrow
-batches (``mapInPandas``); its replies are validated in Spark against a
+batches (``mapInArrow``); its replies are validated in Spark against a
 declared JSON schema, and every failure (transport, empty, not JSON, schema)
 becomes an error row rather than a failed job. Replies are stored before any
 later step uses them, so a retried task never calls the model twice for a
@@ -14,22 +14,18 @@ import json
 import time
 from typing import Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hearth.functions import jsonv
 from hearth.functions.text import strip_ws
 from hearth.operators.payloads import STRING, Node, violations
 
-REPLY_SCHEMA = T.StructType([
-    T.StructField("request_id", T.StringType()),
-    T.StructField("model", T.StringType()),
-    T.StructField("reply", T.StringType()),
-    T.StructField("transport_error", T.StringType()),
-    T.StructField("latency_ms", T.LongType()),
-])
+REPLY_SCHEMA = "request_id string, model string, reply string, transport_error string, latency_ms long"
+_REPLIES = pa.schema({
+    "request_id": pa.string(), "model": pa.string(), "reply": pa.string(), "transport_error": pa.string(), "latency_ms": pa.int64(),
+})
 
 # Values that replies may use.
 LEVELS = ("critical", "high", "medium", "low")
@@ -142,19 +138,26 @@ class AdvisoryRuleReviewer:
         return out
 
 
+# An Arrow batch brings thousands of requests. Only this many are held as Python objects, with their replies.
+REQUESTS_AT_ONCE = 100
+
+
 def _call(client: ModelClient, prompt: str):
     def run(batches):
-        for pdf in batches:
-            start = time.monotonic()
-            replies = client.complete([prompt] * len(pdf), list(pdf["payload"]))
-            per_row = int((time.monotonic() - start) * 1000 / max(len(pdf), 1))
-            yield pd.DataFrame({
-                "request_id": pdf["request_id"].astype(str),
-                "model": client.model,
-                "reply": [r for r, _ in replies],
-                "transport_error": [e for _, e in replies],
-                "latency_ms": per_row,
-            })
+        for batch in batches:
+            for first in range(0, batch.num_rows, REQUESTS_AT_ONCE):
+                requests = batch.slice(first, REQUESTS_AT_ONCE).to_pydict()
+                n = len(requests["payload"])
+                start = time.monotonic()
+                replies = client.complete([prompt] * n, requests["payload"])
+                per_row = int((time.monotonic() - start) * 1000 / n)
+                yield pa.RecordBatch.from_pydict({
+                    "request_id": requests["request_id"],
+                    "model": [client.model] * n,
+                    "reply": [r for r, _ in replies],
+                    "transport_error": [e for _, e in replies],
+                    "latency_ms": [per_row] * n,
+                }, _REPLIES)
     return run
 
 
@@ -164,7 +167,7 @@ def call_model(
     """Send each (request_id, payload) row to the model; one reply row per request. Other than approved models get no data."""
     if client.model not in approved:
         raise ValueError(f"model {client.model!r} is not approved")
-    return requests.select(F.col("request_id").cast("string"), "payload").mapInPandas(_call(client, prompt), REPLY_SCHEMA)
+    return requests.select(F.col("request_id").cast("string"), "payload").mapInArrow(_call(client, prompt), REPLY_SCHEMA)
 
 
 RESULT_FIELDS = ["manifest_path", "recommendation", "severity", "priority", "breaking_change_risk", "current_version", "suggested_version"]

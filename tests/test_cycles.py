@@ -126,6 +126,22 @@ def test_advisory_replies_have_one_schema(spark):
     assert enrich.validate_replies(short, enrich.ADVISORY_RESULT_SCHEMA, enrich.ADVISORY_RESULT_DDL).first().error == "schema_mismatch"
 
 
+class _CountingReviewer:
+    """Answers every request with the number of requests that came with it."""
+
+    model = enrich.RULE_REVIEWER
+
+    def complete(self, prompts, payloads):
+        return [(str(len(payloads)), None)] * len(payloads)
+
+
+def test_model_gets_few_requests_at_once(spark):
+    requests = spark.range(250).select(F.col("id").cast("string").alias("request_id"), F.lit("{}").alias("payload")).coalesce(1)
+    replies = enrich.call_model(requests, "", _CountingReviewer()).collect()
+    assert sorted(int(r.request_id) for r in replies) == list(range(250))
+    assert {int(r.reply) for r in replies} == {enrich.REQUESTS_AT_ONCE, 250 % enrich.REQUESTS_AT_ONCE}
+
+
 def test_only_approved_models_get_data(spark):
     client = enrich.HttpModelClient("http://localhost", "someone-elses-model")
     requests = spark.createDataFrame([("1", "{}")], "request_id string, payload string")
