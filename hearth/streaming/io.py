@@ -42,7 +42,13 @@ def keyed_append_stream(
     stream: DataFrame, path: str, checkpoint: str, keys: list[str], partition_col: str | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Start a stream that appends each micro-batch idempotently by ``keys``."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, _id: append_new(df, path, keys, partition_col)
-    )
+
+    def append(rows: DataFrame, _id: int) -> None:
+        rows.persist()  # read twice, for its partitions and to be stored; the stream's work is done once
+        try:
+            append_new(rows, path, keys, partition_col)
+        finally:
+            rows.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     return trigger(writer, every).start()

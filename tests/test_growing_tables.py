@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearth.plans import feeds
 from hearth.session import shared_dir
 from hearth.sinks.growing import append_new, sizes
+from hearth.streaming import io
 
 
 def _path(spark) -> str:
@@ -61,3 +62,20 @@ def test_a_month_loaded_again_adds_nothing(spark, odd):
     stored = spark.read.parquet(f"{path}/weather_current_load").drop("month")
     whole = feeds.weather_current_load(spark, odd).filter("month(fetched_at) = 2")
     assert sorted(map(str, stored.collect())) == sorted(map(str, whole.select(*stored.columns).collect()))
+
+
+def test_a_stream_computes_each_batch_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for first in (0, 10, 20):
+        spark.range(first, first + 10, 1, 1).selectExpr("id", "id % 2 AS part").write.mode("append").parquet(landing)
+    stream = io.landed(spark, landing, "id long, part long").mapInArrow(counted, "id long, part long")
+    io.run_until_caught_up(io.keyed_append_stream(stream, out, str(tmp_path / "checkpoint"), ["id"], "part"))
+    assert sorted(r.id for r in spark.read.parquet(out).collect()) == list(range(30))
+    assert seen.value == 30
