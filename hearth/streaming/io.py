@@ -9,13 +9,10 @@ from pyspark.sql.types import StructType
 from hearth.sinks.growing import append_new
 
 
-def landed(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files landed under ``path``, oldest file first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def landed(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = 1) -> DataFrame:
+    """A stream of the Parquet files landed under ``path``, oldest file first; without a limit, all new ones are one batch."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
