@@ -80,12 +80,10 @@ def _ups_state_fn(key, frames, state):
     else:
         buffer, counters = {}, [0, 0, 0]
     for pdf in frames:
-        for row in pdf.itertuples(index=False):
-            if row.seq in buffer:
-                continue  # a repeated poll
-            load = None if pd.isna(row.load_percentage) else float(row.load_percentage)
-            status = None if row.ups_status is None or (isinstance(row.ups_status, float) and pd.isna(row.ups_status)) else row.ups_status
-            buffer[row.seq] = [int(pd.Timestamp(row.ts).value // 1000), int(row.seq), load, status]
+        at = pdf["ts"].astype("datetime64[us]").astype("int64")
+        for ts, seq, load, status in zip(at.tolist(), *(pdf[c].tolist() for c in ("seq", "load_percentage", "ups_status"))):
+            if seq not in buffer:  # else a repeated poll
+                buffer[seq] = [ts, seq, None if pd.isna(load) else load, status if isinstance(status, str) else None]
     watermark_us = state.getCurrentWatermarkMs() * 1000
     ready = sorted((r for r in buffer.values() if r[0] < watermark_us), key=lambda r: (r[0], r[1]))
     rest = [r for r in buffer.values() if r[0] >= watermark_us]
