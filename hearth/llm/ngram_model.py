@@ -3,7 +3,8 @@
 Learning counts every word, pair and triple of words in all training documents, so the model grows with
 the corpus. It is never in one place: documents are scored in groups, and each group asks for
 the counts of what it holds. Requests travel as sorted hashes to
-buckets, each a range of hashes, and the answers are the counts in the same order.
+buckets, each a range of hashes, and the answers are the counts in the same order. Nearly all triples are distinct, so
+requests outweigh the texts: hashes are only as long as the corpus needs, and their differences are packed.
 
 The model is an automaton. A state is a context: the two words before, the word before, or none. An arc leads from it
 to the next state for each successor seen in training. For all others there is a failure arc to the next shorter context,
@@ -20,15 +21,17 @@ that knows no word.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.hashing import mixed, word_hashes, word_spans
-from hearth.llm.rows import KEY, NO_ID, stored, texts
+from hearth.llm.rows import KEY, NO_ID, texts
 
 #: The weight of the shorter context, in tokens, for contexts of one and of two words: a context seen as often
 #: trusts its own successors by half.
@@ -38,6 +41,8 @@ GROUP_BYTES = 4_000_000
 #: Text bytes for each bucket of counts.
 BUCKET_BYTES = 10_000_000
 WORDS, PAIRS, TRIPLES = 0, 1, 2
+#: Bits of the hashes of pairs and triples in a small corpus.
+LEAST_BITS = 48
 #: The token at the end of each text.
 END = np.uint64(1)
 
@@ -68,17 +73,24 @@ def context(words: np.ndarray, firsts: np.ndarray, end: int = END) -> np.ndarray
     return before
 
 
-def grams(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hash_bits(size: int) -> int:
+    """How many bits tell the pairs and triples of ``size`` bytes of text apart.
+
+    At most one in 65,000 that is not there is mistaken for another.
+    """
+    return min(max(LEAST_BITS, 16 + size.bit_length()), 64)
+
+
+def grams(words: np.ndarray, firsts: np.ndarray, bits: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The hash of each token, of the pair and of the triple that end with it, and where the triples end.
 
-    The first token of a text ends no triple. Pairs and triples have 56 bits: among a trillion of them, one in 70,000 that is not
-    there is mistaken for another.
+    The first token of a text ends no triple. Of the hashes of pairs and triples, the first ``bits`` bits are kept, the others are 0.
     """
     two = pairs(context(words, firsts), words)
     later = np.ones(len(words), bool)
     later[firsts] = False
     at = np.flatnonzero(later)
-    short = ~np.uint64(255)
+    short = ~np.uint64((1 << (64 - bits)) - 1)
     return words, two & short, pairs(two[at - 1], words[at]) & short, at
 
 
@@ -109,8 +121,8 @@ class Automaton:
     States are numbered: no context, each word, each pair.
     """
 
-    def __init__(self, words: np.ndarray, firsts: np.ndarray, counts: list[np.ndarray], totals: Totals):
-        hashed, two, three, at = grams(words, firsts)
+    def __init__(self, words: np.ndarray, firsts: np.ndarray, counts: list[np.ndarray], totals: Totals, bits: int = 64):
+        hashed, two, three, at = grams(words, firsts, bits)
         known, self.words = np.unique(hashed, return_inverse=True)
         _, some2, pair = np.unique(two, return_index=True, return_inverse=True)
         some3 = at[np.unique(three, return_index=True)[1]]
@@ -161,54 +173,66 @@ class Automaton:
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers as all first bytes, all second bytes and so on: neighbours are alike, so they compress well."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers as all first bytes, all second bytes and so on, compressed: neighbours are alike."""
+    return zlib.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(part: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(part), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def unpacked(parts: list[bytes]) -> np.ndarray:
-    planes = [np.zeros((0, 8), np.uint8)] + [np.frombuffer(part, np.uint8).reshape(8, -1).T for part in parts]
-    return np.ascontiguousarray(np.concatenate(planes)).view("<u8").ravel()
+def packed_keys(keys: np.ndarray, unused: int) -> bytes:
+    """Sorted hashes, whose last ``unused`` bits are 0, as the differences between neighbours."""
+    return packed(np.diff(keys >> np.uint64(unused), prepend=np.uint64(0)))
 
 
-def _asked(rows: pa.Table, buckets: int) -> pa.Table:
-    """The distinct words, pairs and triples of a group of documents by bucket, and how often its training documents have them."""
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *parts])
+
+
+def _asked(rows: pa.Table, buckets: int, bits: int) -> pa.Table:
+    """The distinct words, pairs and triples of a group of documents by bucket, and how often its training documents have them.
+
+    Each bucket of words is asked, also for none: all of them together know the totals.
+    """
     words, firsts = tokens(rows["text"].cast(pa.binary()).to_pylist())
     learned = np.repeat(~rows["held_out"].to_numpy(), np.diff(np.r_[firsts, len(words)]))
     result: dict[str, list] = {"kind": [], "bucket": [], "keys": [], "counts": []}
-    *found, later = grams(words, firsts)
+    *found, later = grams(words, firsts, bits)
     for kind, in_training in ((WORDS, learned), (PAIRS, learned), (TRIPLES, learned[later])):
         keys, which = np.unique(found[kind], return_inverse=True)
-        if not len(keys):  # no text has two tokens
-            continue
         n = np.bincount(which[in_training], minlength=len(keys))
         bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        new = np.flatnonzero(np.diff(bucket)) + 1
-        result["bucket"] += bucket[np.r_[0, new]].tolist()
-        result["kind"] += [kind] * (len(new) + 1)
-        result["keys"] += map(packed, np.split(keys, new))
-        result["counts"] += map(packed, np.split(n, new))
+        wanted = np.arange(buckets) if kind == WORDS else np.unique(bucket)
+        ends = np.searchsorted(bucket, wanted, "right")[:-1]
+        if not len(wanted):  # no text has two tokens
+            continue
+        result["bucket"] += wanted.tolist()
+        result["kind"] += [kind] * len(wanted)
+        result["keys"] += [packed_keys(part, 0 if kind == WORDS else 64 - bits) for part in np.split(keys, ends)]
+        result["counts"] += map(packed, np.split(n, ends))
     return pa.table({"grp": np.full(len(result["kind"]), rows["grp"][0].as_py())} | result)
 
 
 def _answered(asked: pa.Table) -> pa.Table:
-    """The counts over all groups, in the order in which each group asked; the first row also has the bucket's totals."""
-    keys, which = np.unique(unpacked(asked["keys"].to_pylist()), return_inverse=True)
+    """The counts over all groups, in the order in which each group asked, and the bucket's totals."""
+    parts = [np.cumsum(unpacked(part), dtype=np.uint64) for part in asked["keys"].to_pylist()]
+    keys, which = np.unique(_joined(parts), return_inverse=True)
     n = np.zeros(len(keys), np.int64)
-    np.add.at(n, which, unpacked(asked["counts"].to_pylist()).view(np.int64))
-    ends = np.cumsum([len(part) // 8 for part in asked["keys"].to_pylist()])
+    np.add.at(n, which, _joined([unpacked(part) for part in asked["counts"].to_pylist()]).view(np.int64))
     totals = {"n": n.sum(), "v": (n > 0).sum(), "n1": (n == 1).sum(), "n2": (n == 2).sum()}
-    once = np.arange(len(asked)) == 0
-    answers = {"counts": [packed(part) for part in np.split(n[which], ends[:-1])]}
-    return pa.table({c: asked[c] for c in ("grp", "kind", "bucket")} | answers | {c: once * int(x) for c, x in totals.items()})
+    answers = {"counts": [packed(part) for part in np.split(n[which], np.cumsum([*map(len, parts)])[:-1])]}
+    return pa.table({c: asked[c] for c in ("grp", "kind", "bucket")} | answers | {c: np.full(len(asked), x) for c, x in totals.items()})
 
 
-def _scored(rows: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:
+def _scored(rows: pa.Table, answers: pa.Table, bits: int) -> pa.Table:
     """Scores of one group of documents, given the counts of its words, pairs and triples."""
     words, firsts = tokens(rows["text"].cast(pa.binary()).to_pylist())
     answers = answers.sort_by([("kind", "ascending"), ("bucket", "ascending")])
-    kinds, parts = answers["kind"].to_pylist(), answers["counts"].to_pylist()
-    counts = [unpacked([part for k, part in zip(kinds, parts, strict=True) if k == kind]).view(np.int64) for kind in (WORDS, PAIRS, TRIPLES)]
-    automaton = Automaton(words, firsts, counts, totals)
+    of_kind = [answers.filter(pc.equal(answers["kind"], kind)) for kind in (WORDS, PAIRS, TRIPLES)]
+    counts = [_joined([unpacked(part) for part in found["counts"].to_pylist()]).view(np.int64) for found in of_kind]
+    totals = Totals(*(pc.sum(of_kind[WORDS][c]).as_py() for c in ("n", "v", "n1", "n2")))
+    automaton = Automaton(words, firsts, counts, totals, bits)
     n_word = counts[WORDS][automaton.words]
     base = np.log10((n_word + 0.5) / (totals.tokens + 0.5 * (totals.distinct + 1)))
     return pa.table(
@@ -239,22 +263,19 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = rows.select(
         F.pmod(F.xxhash64(*KEY), F.lit(groups)).alias("grp"), "id", "text", ((F.col("id") != NO_ID) & (remainder == 1)).alias("held_out")
     )
+    bits = hash_bits(size)
     asked = rows.groupBy("grp").applyInArrow(
-        lambda rows: _asked(rows, buckets), "grp long, kind long, bucket long, keys binary, counts binary"
+        lambda rows: _asked(rows, buckets, bits), "grp long, kind long, bucket long, keys binary, counts binary"
     )
-    answers = stored(
-        asked.groupBy("kind", "bucket").applyInArrow(
-            _answered, "grp long, kind long, bucket long, counts binary, n long, v long, n1 long, n2 long"
-        ),
-        "ngram_model",
+    answers = asked.groupBy("kind", "bucket").applyInArrow(
+        _answered, "grp long, kind long, bucket long, counts binary, n long, v long, n1 long, n2 long"
     )
-    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "v", "n1", "n2")]
-    totals = Totals(*answers.filter(F.col("kind") == WORDS).agg(*sums).first())
+    # one plan, in which requests and scores read the same shuffled texts
     return (
         rows.groupBy("grp")
-        .cogroup(answers.select("grp", "kind", "bucket", "counts").groupBy("grp"))
+        .cogroup(answers.groupBy("grp"))
         .applyInArrow(
-            lambda rows, answers: _scored(rows, answers, totals),
+            lambda rows, answers: _scored(rows, answers, bits),
             "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )

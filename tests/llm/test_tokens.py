@@ -146,6 +146,20 @@ def test_text_scores(spark):
     assert sorted((r["id"], round(r["score"], 6)) for r in got) == sorted((i, round(score(t), 6)) for i, t in rows)
 
 
+def test_requests_and_scores_read_the_same_shuffled_texts(spark):
+    scored = ngram_model.score_texts(documents(spark, texts()))
+    scored.collect()
+    assert "ReusedExchange" in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_requested_hashes_are_small():
+    bits = ngram_model.hash_bits(10**6)
+    keys = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 500_000, np.uint64) >> np.uint64(64 - bits))
+    part = ngram_model.packed_keys(keys << np.uint64(64 - bits), 64 - bits)
+    assert np.cumsum(ngram_model.unpacked(part)).tolist() == keys.tolist()
+    assert len(part) < 4.2 * len(keys)
+
+
 def test_automaton_is_a_distribution():
     texts = [b"a b a c b a b", b"b b a", b"", b"c a b a"] * 30
     words, firsts = ngram_model.tokens([*texts, b"new a b"])  # the last one isn't learned
