@@ -173,17 +173,26 @@ class Automaton:
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers as all first bytes, all second bytes and so on, compressed: neighbours are alike."""
-    return zlib.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """64-bit numbers as all first bytes, all second bytes and so on: neighbours are alike, so they compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def unpacked(part: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zlib.decompress(part), np.uint8).reshape(8, -1).T).view("<u8").ravel()
+def unpacked(parts: list[bytes]) -> np.ndarray:
+    planes = [np.zeros((0, 8), np.uint8)] + [np.frombuffer(part, np.uint8).reshape(8, -1).T for part in parts]
+    return np.ascontiguousarray(np.concatenate(planes)).view("<u8").ravel()
+
+
+def compressed(numbers: np.ndarray) -> bytes:
+    return zlib.compress(packed(numbers), 1)
+
+
+def decompressed(part: bytes) -> np.ndarray:
+    return unpacked([zlib.decompress(part)])
 
 
 def packed_keys(keys: np.ndarray, unused: int) -> bytes:
     """Sorted hashes, whose last ``unused`` bits are 0, as the differences between neighbours."""
-    return packed(np.diff(keys >> np.uint64(unused), prepend=np.uint64(0)))
+    return compressed(np.diff(keys >> np.uint64(unused), prepend=np.uint64(0)))
 
 
 def _joined(parts: list[np.ndarray]) -> np.ndarray:
@@ -210,18 +219,18 @@ def _asked(rows: pa.Table, buckets: int, bits: int) -> pa.Table:
         result["bucket"] += wanted.tolist()
         result["kind"] += [kind] * len(wanted)
         result["keys"] += [packed_keys(part, 0 if kind == WORDS else 64 - bits) for part in np.split(keys, ends)]
-        result["counts"] += map(packed, np.split(n, ends))
+        result["counts"] += map(compressed, np.split(n, ends))
     return pa.table({"grp": np.full(len(result["kind"]), rows["grp"][0].as_py())} | result)
 
 
 def _answered(asked: pa.Table) -> pa.Table:
     """The counts over all groups, in the order in which each group asked, and the bucket's totals."""
-    parts = [np.cumsum(unpacked(part), dtype=np.uint64) for part in asked["keys"].to_pylist()]
+    parts = [np.cumsum(decompressed(part), dtype=np.uint64) for part in asked["keys"].to_pylist()]
     keys, which = np.unique(_joined(parts), return_inverse=True)
     n = np.zeros(len(keys), np.int64)
-    np.add.at(n, which, _joined([unpacked(part) for part in asked["counts"].to_pylist()]).view(np.int64))
+    np.add.at(n, which, _joined([decompressed(part) for part in asked["counts"].to_pylist()]).view(np.int64))
     totals = {"n": n.sum(), "v": (n > 0).sum(), "n1": (n == 1).sum(), "n2": (n == 2).sum()}
-    answers = {"counts": [packed(part) for part in np.split(n[which], np.cumsum([*map(len, parts)])[:-1])]}
+    answers = {"counts": [compressed(part) for part in np.split(n[which], np.cumsum([*map(len, parts)])[:-1])]}
     return pa.table({c: asked[c] for c in ("grp", "kind", "bucket")} | answers | {c: np.full(len(asked), x) for c, x in totals.items()})
 
 
@@ -230,7 +239,7 @@ def _scored(rows: pa.Table, answers: pa.Table, bits: int) -> pa.Table:
     words, firsts = tokens(rows["text"].cast(pa.binary()).to_pylist())
     answers = answers.sort_by([("kind", "ascending"), ("bucket", "ascending")])
     of_kind = [answers.filter(pc.equal(answers["kind"], kind)) for kind in (WORDS, PAIRS, TRIPLES)]
-    counts = [_joined([unpacked(part) for part in found["counts"].to_pylist()]).view(np.int64) for found in of_kind]
+    counts = [_joined([decompressed(part) for part in found["counts"].to_pylist()]).view(np.int64) for found in of_kind]
     totals = Totals(*(pc.sum(of_kind[WORDS][c]).as_py() for c in ("n", "v", "n1", "n2")))
     automaton = Automaton(words, firsts, counts, totals, bits)
     n_word = counts[WORDS][automaton.words]

@@ -156,7 +156,7 @@ def test_requested_hashes_are_small():
     bits = ngram_model.hash_bits(10**6)
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 500_000, np.uint64) >> np.uint64(64 - bits))
     part = ngram_model.packed_keys(keys << np.uint64(64 - bits), 64 - bits)
-    assert np.cumsum(ngram_model.unpacked(part)).tolist() == keys.tolist()
+    assert np.cumsum(ngram_model.decompressed(part)).tolist() == keys.tolist()
     assert len(part) < 4.2 * len(keys)
 
 
