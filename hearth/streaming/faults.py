@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from hearth.functions import jsonv
-from hearth.operators.telemetry import GAS_FAILURE_PERIOD, PLUG_ERROR_LIMIT, parsed_messages
+from hearth.operators.telemetry import GAS_FAILURE_PERIOD, PLUG_ERROR_LIMIT, on_topics, parsed_messages
 from hearth.streaming.io import keyed_append_stream
 
 ALERTS = "device_id string, fault string, message_id long, received_at timestamp"
+TOPICS = ["sensors/gas/", "power/plug/"]
 #: The counter of failed reads, which a good one sets back; all others only rise.
 READ = "read"
 #: Holds the counters of every device; the default store can't keep lists and timers.
@@ -45,11 +46,14 @@ class FaultCounters(StatefulProcessor):
         passed = timerValues.getCurrentWatermarkInMs() * 1000
         waiting = sorted(tuple(row) for row in self.waiting.get())
         alerts = []
+        # each call to the store is a message to another process, so counters are read and written once, not for each row
+        counts = {fault: n for (fault,), (n,) in self.counts.iterator()}
         for at, _, message_id, fault, failed in (row for row in waiting if row[0] < passed):
-            n = self.counts.getValue((fault,))[0] + 1 if failed and self.counts.containsKey((fault,)) else int(failed)
-            self.counts.updateValue((fault,), (n,))
+            n = counts[fault] = counts.get(fault, 0) + 1 if failed else 0
             if failed and n % (GAS_FAILURE_PERIOD if fault == READ else PLUG_ERROR_LIMIT + 1) == 0:
                 alerts.append((key[0], fault, message_id, at))
+        for fault, n in counts.items():
+            self.counts.updateValue((fault,), (n,))
         rest = [row for row in waiting if row[0] >= passed]
         if rest:
             self.waiting.put(rest)
@@ -65,9 +69,14 @@ class FaultCounters(StatefulProcessor):
 
 def fault_alerts(messages: DataFrame, lateness: str = "1 minute") -> DataFrame:
     """Every fifth failed read in a row, and every 37th device and publish error of a plug."""
-    once = messages.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["message_id"])
-    parsed = parsed_messages(once, ["sensors/gas/", "power/plug/"], distinct=False).filter(F.col("v").isNotNull())
+    # Only messages that may count are remembered, but all move the clock on. Spark would apply a filter that doesn't
+    # look at the time before it reads the clock; no message is as old as the year 1.
+    counting = on_topics(TOPICS) | (F.col("received_at") < F.lit("0001-01-01").cast("timestamp"))
+    once = messages.withWatermark("received_at", lateness).filter(counting).dropDuplicatesWithinWatermark(["message_id"])
     gas = F.col("topic").startswith("sensors/gas/")
+    # a plug's message counts only if its status is "error", which its text then has in it, plainly or with escapes
+    telling = gas | F.col("payload").contains("error") | F.col("payload").contains("\\")
+    parsed = parsed_messages(once.filter(telling), TOPICS, distinct=False).filter(F.col("v").isNotNull())
     fault = F.when(gas, F.lit(READ)).otherwise(F.coalesce(jsonv.text(F.col("v"), "$.error_kind"), F.lit("unknown")))
     counted = parsed.filter(gas | F.col("failed")).select("device_id", "received_at", "seq", "message_id", fault.alias("fault"), "failed")
     return counted.groupBy("device_id").transformWithStateInPandas(FaultCounters(), ALERTS, "append", "eventTime")

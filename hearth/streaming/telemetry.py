@@ -83,7 +83,7 @@ def _ups_state_fn(key, frames, state):
         at = pdf["ts"].astype("datetime64[us]").astype("int64")
         for ts, seq, load, status in zip(at.tolist(), *(pdf[c].tolist() for c in ("seq", "load_percentage", "ups_status"))):
             if seq not in buffer:  # else a repeated poll
-                buffer[seq] = [ts, seq, None if pd.isna(load) else load, status if isinstance(status, str) else None]
+                buffer[seq] = [ts, seq, load if load == load else None, status if isinstance(status, str) else None]
     watermark_us = state.getCurrentWatermarkMs() * 1000
     ready = sorted((r for r in buffer.values() if r[0] < watermark_us), key=lambda r: (r[0], r[1]))
     rest = [r for r in buffer.values() if r[0] >= watermark_us]
@@ -98,7 +98,7 @@ def _ups_state_fn(key, frames, state):
 
 def ups_alerts(dumps: DataFrame, lateness: str = UPS_LATENESS) -> DataFrame:
     """Streaming UPS alerts, equal to the batch monitor once the watermark has passed every poll."""
-    polls = ups.parse_rows(dumps).select("device_id", "ts", "seq", "load_percentage", "ups_status")
+    polls = ups.parse_rows(dumps, only=["load_percentage", "ups_status"])
     return polls.withWatermark("ts", lateness).groupBy("device_id").applyInPandasWithState(
         _ups_state_fn, UPS_ALERT_SCHEMA, UPS_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
